@@ -1,0 +1,45 @@
+"""Reference SQL for the jobs that have a closed-form answer.
+
+Each entry is DuckDB SQL over views named like the tables in the data
+folder.  Tests run the SQL and the Spark job over the same files and compare
+the rows.  Jobs with approximate or open-ended answers have no entry.
+"""
+
+from __future__ import annotations
+
+from .plans import enriched, marts, reports
+
+REFERENCE_SQL = {
+    "enriched_sales": enriched.ENRICHED_SALES_SQL,
+    "valid_sales": enriched.VALID_SALES_SQL,
+    "sales_rejection_summary": enriched.SALES_REJECTION_SUMMARY_SQL,
+    "product_sales": marts.PRODUCT_SALES_SQL,
+    "top_products": marts.TOP_PRODUCTS_SQL,
+    "category_revenue": marts.CATEGORY_REVENUE_SQL,
+    "customer_sales": marts.CUSTOMER_SALES_SQL,
+    "top_customers": marts.TOP_CUSTOMERS_SQL,
+    "customer_country_distribution": marts.CUSTOMER_COUNTRY_DISTRIBUTION_SQL,
+    "time_analysis": marts.TIME_ANALYSIS_SQL,
+    "yoy_analysis": marts.YOY_ANALYSIS_SQL,
+    "store_performance": marts.STORE_PERFORMANCE_SQL,
+    "top_stores": marts.TOP_STORES_SQL,
+    "store_geo_distribution": marts.STORE_GEO_DISTRIBUTION_SQL,
+    "product_quality": marts.PRODUCT_QUALITY_SQL,
+    "top_rated_products": marts.TOP_RATED_PRODUCTS_SQL,
+    "lowest_rated_products": marts.LOWEST_RATED_PRODUCTS_SQL,
+    "most_reviewed_products": marts.MOST_REVIEWED_PRODUCTS_SQL,
+    "rating_sales_correlation": marts.RATING_SALES_CORRELATION_SQL,
+    "rating_quantity_regression": marts.RATING_QUANTITY_REGRESSION_SQL,
+    "yearly_revenue_trend": marts.YEARLY_REVENUE_TREND_SQL,
+    "monthly_category_revenue": marts.MONTHLY_CATEGORY_REVENUE_SQL,
+    "category_yoy_growth": marts.CATEGORY_YOY_GROWTH_SQL,
+    "brand_revenue": marts.BRAND_REVENUE_SQL,
+    "country_pair_revenue": marts.COUNTRY_PAIR_REVENUE_SQL,
+    "top_products_per_category": marts.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "report_top_products": reports.REPORT_TOP_PRODUCTS_SQL,
+    "report_top_categories": reports.REPORT_TOP_CATEGORIES_SQL,
+    "report_top_customers": reports.REPORT_TOP_CUSTOMERS_SQL,
+    "report_top_countries": reports.REPORT_TOP_COUNTRIES_SQL,
+    "report_recent_months": reports.REPORT_RECENT_MONTHS_SQL,
+    "report_correlation": reports.REPORT_CORRELATION_SQL,
+}
