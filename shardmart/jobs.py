@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import enriched, marts, reports
-from .sources.tables import warehouse
+from .model import PRODUCT_LOOKUPS
+from .plans import enriched, marts, normalise, quality, raw_marts, reports
+from .session import scratch_dir
+from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
+                             typed_staging_load)
+from .sources.tables import raw_sales, warehouse
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,3 +158,217 @@ def report_recent_months_job(spark, folder):
 
 def report_correlation_job(spark, folder):
     return reports.report_correlation(rating_sales_correlation_job(spark, folder))
+
+
+# ----------------------------------------------------------- data quality
+
+def check_primary_key_job(spark, folder):
+    return quality.check_primary_key(warehouse(spark, folder))
+
+
+def check_not_null_job(spark, folder):
+    return quality.check_not_null(warehouse(spark, folder))
+
+
+def check_foreign_key_job(spark, folder):
+    return quality.check_foreign_key(warehouse(spark, folder))
+
+
+def check_column_types_job(spark, folder):
+    return quality.check_column_types(warehouse(spark, folder))
+
+
+def warehouse_constraint_audit_job(spark, folder):
+    """Run every constraint check and write the audit table; returns the audit."""
+    audit = quality.warehouse_constraint_audit(warehouse(spark, folder))
+    target = scratch_dir(spark, "constraint-audit")
+    audit.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def product_key_mismatch_audit_job(spark, folder):
+    return quality.product_key_mismatch_audit(warehouse(spark, folder))
+
+
+def country_variant_groups_job(spark, folder):
+    return quality.country_variant_groups(warehouse(spark, folder))
+
+
+def revenue_reconciliation_job(spark, folder):
+    valid = _valid(spark, folder)
+    ps = marts.product_sales(valid)
+    cs = marts.customer_sales(valid)
+    sp = marts.store_performance(valid)
+    built = {
+        "product_sales": ps, "category_revenue": marts.category_revenue(ps),
+        "customer_sales": cs, "customer_country_distribution": marts.customer_country_distribution(cs),
+        "time_analysis": marts.time_analysis(valid), "store_performance": sp,
+        "store_geo_distribution": marts.store_geo_distribution(sp),
+        "product_quality": marts.product_quality(valid),
+    }
+    return quality.revenue_reconciliation(valid, built)
+
+
+# ------------------------------------------------------------- shard rows
+
+def _raw(spark, folder):
+    return raw_sales(spark, folder)
+
+
+def _rows(spark, folder, stride=DEFAULT_STRIDE):
+    """Distinct shard rows with global ids (validated against the stride)."""
+    return global_rows(_raw(spark, folder), stride=stride)
+
+
+def shard_scan_with_offset_job(spark, folder, stride=DEFAULT_STRIDE):
+    """Every shard row with its shard number and global ids; fails if ids break the stride."""
+    return (scan_with_offset(_raw(spark, folder), stride)
+            .select("shard", "id", "sale_customer_id", "sale_seller_id", "sale_product_id", "source_file"))
+
+
+def shard_load_audit_job(spark, folder):
+    return raw_marts.shard_load_audit(_raw(spark, folder))
+
+
+def typed_staging_load_job(spark, folder):
+    """Typed staging table of all shard rows; raises when a date text does not fit."""
+    return typed_staging_load(_raw(spark, folder))
+
+
+def raw_rows_quarantine_job(spark, folder):
+    """Split shard rows into accepted and quarantined tables; returns the classification."""
+    raw = _raw(spark, folder)
+    classified = raw_marts.classify_raw_rows(distinct_rows(raw)).checkpoint()
+    target = scratch_dir(spark, "quarantine")
+    raw_marts.write_quarantine(classified, raw.columns, f"{target}/staging", f"{target}/quarantine")
+    return raw_marts.read_quarantine(spark, f"{target}/staging", f"{target}/quarantine")
+
+
+def dim_countries_job(spark, folder):
+    return normalise.dim_countries(_rows(spark, folder))
+
+
+def dim_cities_job(spark, folder):
+    return normalise.dim_cities(_rows(spark, folder))
+
+
+def dim_stores_job(spark, folder):
+    rows = _rows(spark, folder)
+    return normalise.dim_stores(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
+
+
+def dim_pet_types_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "pet_types")
+
+
+def dim_pet_breeds_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "pet_breeds")
+
+
+def dim_pet_categories_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "pet_categories")
+
+
+def dim_product_names_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_names")
+
+
+def dim_product_categories_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_categories")
+
+
+def dim_product_sizes_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_sizes")
+
+
+def dim_product_colors_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_colors")
+
+
+def dim_product_brands_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_brands")
+
+
+def dim_product_materials_job(spark, folder):
+    return normalise.dim_lookup(_rows(spark, folder), "product_materials")
+
+
+def dim_customers_job(spark, folder):
+    rows = _rows(spark, folder)
+    return normalise.dim_customers(rows, normalise.dim_lookup(rows, "pet_types"),
+                                   normalise.dim_lookup(rows, "pet_breeds"),
+                                   normalise.dim_lookup(rows, "pet_categories"),
+                                   normalise.dim_countries(rows))
+
+
+def dim_sellers_job(spark, folder):
+    rows = _rows(spark, folder)
+    return normalise.dim_sellers(rows, normalise.dim_countries(rows))
+
+
+def dim_suppliers_job(spark, folder):
+    rows = _rows(spark, folder)
+    return normalise.dim_suppliers(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
+
+
+def dim_products_job(spark, folder):
+    rows = _rows(spark, folder)
+    lookups = {lk.table: normalise.value_lookup(rows, lk) for lk in PRODUCT_LOOKUPS}
+    return normalise.dim_products(rows, lookups)
+
+
+def fact_sales_extract_job(spark, folder):
+    return normalise.fact_sales(_rows(spark, folder))
+
+
+def snowflake_decode_consistency_job(spark, folder):
+    rows = _rows(spark, folder).checkpoint()
+    return normalise.decode_consistency(rows, normalise.build_snowflake(rows))
+
+
+def customer_history_scd2_job(spark, folder):
+    return normalise.customer_history_scd2(_rows(spark, folder))
+
+
+def supplier_top_revenue_job(spark, folder):
+    return raw_marts.supplier_top_revenue(distinct_rows(_raw(spark, folder)))
+
+
+def supplier_avg_product_price_job(spark, folder):
+    return raw_marts.supplier_avg_product_price(distinct_rows(_raw(spark, folder)))
+
+
+def supplier_country_sales_job(spark, folder):
+    return raw_marts.supplier_country_sales(distinct_rows(_raw(spark, folder)))
+
+
+def store_top_revenue_job(spark, folder):
+    return raw_marts.store_top_revenue(distinct_rows(_raw(spark, folder)))
+
+
+def store_city_country_sales_job(spark, folder):
+    return raw_marts.store_city_country_sales(distinct_rows(_raw(spark, folder)))
+
+
+def store_avg_sale_job(spark, folder):
+    return raw_marts.store_avg_sale(distinct_rows(_raw(spark, folder)))
+
+
+def pet_category_revenue_job(spark, folder):
+    return raw_marts.pet_category_revenue(_rows(spark, folder))
+
+
+def late_sales_by_delay_job(spark, folder):
+    return raw_marts.late_sales_by_delay(distinct_rows(_raw(spark, folder)))
+
+
+def repeat_customer_attribute_conflicts_job(spark, folder):
+    return raw_marts.repeat_customer_attribute_conflicts(_rows(spark, folder))
+
+
+def raw_valid_sales_job(spark, folder):
+    return raw_marts.raw_valid_sales(_rows(spark, folder))
+
+
+def raw_product_sales_job(spark, folder):
+    return raw_marts.raw_product_sales(raw_valid_sales_job(spark, folder))
