@@ -10,10 +10,13 @@ nothing is collected to the driver except where a job must decide something
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions.measures import money_double
 from .model import PRODUCT_LOOKUPS
-from .plans import enriched, marts, normalise, quality, raw_marts, reports
-from .session import scratch_dir
+from .plans import analytics, enriched, marts, normalise, publish, quality, raw_marts, reports
+from .session import checkpoint_root, scratch_dir
+from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
                              typed_staging_load)
 from .sources.tables import raw_sales, warehouse
@@ -238,8 +241,8 @@ def typed_staging_load_job(spark, folder):
 def raw_rows_quarantine_job(spark, folder):
     """Split shard rows into accepted and quarantined tables; returns the classification."""
     raw = _raw(spark, folder)
-    classified = raw_marts.classify_raw_rows(distinct_rows(raw)).checkpoint()
     target = scratch_dir(spark, "quarantine")
+    classified = raw_marts.classify_raw_rows(distinct_rows(raw)).checkpoint()
     raw_marts.write_quarantine(classified, raw.columns, f"{target}/staging", f"{target}/quarantine")
     return raw_marts.read_quarantine(spark, f"{target}/staging", f"{target}/quarantine")
 
@@ -322,6 +325,7 @@ def fact_sales_extract_job(spark, folder):
 
 
 def snowflake_decode_consistency_job(spark, folder):
+    checkpoint_root(spark)
     rows = _rows(spark, folder).checkpoint()
     return normalise.decode_consistency(rows, normalise.build_snowflake(rows))
 
@@ -372,3 +376,73 @@ def raw_valid_sales_job(spark, folder):
 
 def raw_product_sales_job(spark, folder):
     return raw_marts.raw_product_sales(raw_valid_sales_job(spark, folder))
+
+
+# --------------------------------------------------------------- analytics
+
+def approx_distinct_customers_by_country_job(spark, folder):
+    return analytics.approx_distinct_customers_by_country(_valid(spark, folder))
+
+
+def approx_sale_amount_quantiles_job(spark, folder):
+    return analytics.approx_sale_amount_quantiles(_valid(spark, folder))
+
+
+def approx_top_products_job(spark, folder):
+    return analytics.approx_top_products(_valid(spark, folder))
+
+
+def customer_identity_clusters_job(spark, folder):
+    checkpoint_root(spark)
+    return analytics.customer_identity_clusters(_rows(spark, folder))
+
+
+def customer_segments_job(spark, folder):
+    return analytics.customer_segments(_valid(spark, folder))
+
+
+def monthly_revenue_forecast_job(spark, folder):
+    return analytics.monthly_revenue_forecast(time_analysis_job(spark, folder))
+
+
+# --------------------------------------------------------- whole pipelines
+
+def build_and_publish_marts_job(spark, folder):
+    """Build all sixteen marts and publish them below the checkpoint folder; returns status."""
+    target = scratch_dir(spark, "marts")
+    return publish.build_and_publish(spark, _valid(spark, folder), target)
+
+
+def mart_table_stats_job(spark, folder):
+    """Publish the marts, then list each published mart with rows and stored size."""
+    target = scratch_dir(spark, "marts")
+    status = publish.build_and_publish(spark, _valid(spark, folder), target).collect()
+    written = [row["mart"] for row in status if row["status"] == "written"]
+    return publish.mart_table_stats(spark, target, written)
+
+
+def normalise_shards_to_snowflake_job(spark, folder):
+    """Normalise the shard rows into the seventeen tables, written parents first."""
+    target = scratch_dir(spark, "snowflake")
+    return normalise.write_snowflake(_rows(spark, folder), target)
+
+
+def fact_sales_upsert_job(spark, folder):
+    """Merge the fact built from the shards into the warehouse fact by sale id."""
+    target = warehouse(spark, folder).sales.select(
+        "id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
+        money_double("sale_total_price").alias("sale_total_price")).distinct()
+    source = normalise.fact_sales(_rows(spark, folder)).withColumn(
+        "sale_total_price", F.col("sale_total_price").cast("double"))
+    merged = shard_stream.upsert_by_key(target, source, "id")
+    path = scratch_dir(spark, "sales-merged")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_shard_ingest_job(spark, folder):
+    """Load every shard file into the fact once, in load order, with a load log."""
+    base = scratch_dir(spark, "incremental")
+    shard_stream.incremental_ingest(spark, _raw(spark, folder), f"{base}/sales", f"{base}/load_log",
+                                    run_id="initial")
+    return spark.read.parquet(f"{base}/sales").select(*normalise.FACT_COLUMNS)

@@ -258,3 +258,41 @@ def customer_history_scd2(rows: DataFrame) -> DataFrame:
         F.col("customer_email").alias("email"), F.col("customer_country").alias("country"),
         F.col("customer_postal_code").alias("postal_code"),
         F.col("first_id").alias("first_row_id"), F.col("last_id").alias("last_row_id"), "is_current")
+
+
+def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
+    """Write the seventeen tables to ``target/<table>``, every parent before its children.
+
+    The global rows are checkpointed once; each child is built from its
+    parents as written, so what is stored is exactly what it references.
+    Returns ``(table, rows)`` in write order.
+    """
+    spark = rows.sparkSession
+    rows = rows.checkpoint()
+    written: dict[str, DataFrame] = {}
+
+    def save(name: str, df: DataFrame) -> None:
+        path = f"{target.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written[name] = spark.read.parquet(path)
+
+    save("countries", dim_countries(rows))
+    save("cities", dim_cities(rows))
+    save("stores", dim_stores(rows, written["countries"], written["cities"]))
+    for lk in PET_LOOKUPS:
+        save(lk.table, value_lookup(rows, lk))
+    save("customers", dim_customers(rows, written["pet_types"], written["pet_breeds"],
+                                    written["pet_categories"], written["countries"]))
+    save("sellers", dim_sellers(rows, written["countries"]))
+    save("suppliers", dim_suppliers(rows, written["countries"], written["cities"]))
+    for lk in PRODUCT_LOOKUPS:
+        save(lk.table, value_lookup(rows, lk))
+    save("products", dim_products(rows, {lk.table: written[lk.table] for lk in PRODUCT_LOOKUPS}))
+    save("sales", fact_sales(rows))
+    counts = [written[name].agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table"), F.lit(i).alias("write_order"), "rows")
+              for i, name in enumerate(written, start=1)]
+    out = counts[0]
+    for frame in counts[1:]:
+        out = out.unionByName(frame)
+    return out
