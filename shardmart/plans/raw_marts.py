@@ -128,7 +128,7 @@ def raw_valid_sales(rows: DataFrame) -> DataFrame:
 
 def raw_product_sales(valid: DataFrame) -> DataFrame:
     first = F.min(F.struct("sale_id", "name", "category", "brand")).alias("_first")
-    return valid.groupBy("id").agg(
+    return valid.where(F.col("id").isNotNull()).groupBy("id").agg(
         first, money_sum_decimal("sale_total_price").alias("total_revenue"),
         F.sum("sale_quantity").cast("bigint").alias("total_quantity_sold"),
         F.try_divide(F.sum("rating").cast("double"), F.count("rating")).alias("avg_rating"),

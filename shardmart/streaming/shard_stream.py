@@ -177,3 +177,34 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge ``source`` into ``target``: source rows win whole, other target rows stay."""
     kept = target.join(source.select(key), key, "left_anti")
     return source.unionByName(kept)
+
+
+# ------------------------------------------------------------- whole jobs
+
+def _stream_schema(spark: SparkSession, landing: str) -> T.StructType:
+    return spark.read.parquet(landing).schema
+
+
+def stream_into_fact(spark: SparkSession, landing: str, work: str,
+                     stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """Ingest every landed shard file into ``work/sales``; returns the fact."""
+    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-fact",
+                     fact_ingest_batch(f"{work}/sales", stride))
+    return spark.read.parquet(f"{work}/sales").select(*FACT_COLUMNS)
+
+
+def stream_monthly_revenue(spark: SparkSession, landing: str, work: str,
+                           stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """Keep revenue per sale month up to date from the landed files; returns the current table."""
+    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-monthly",
+                     monthly_revenue_batch(f"{work}/monthly-seen", f"{work}/monthly", stride))
+    return latest_version(spark, f"{work}/monthly").select("year", "month", "revenue", "orders")
+
+
+def stream_product_totals(spark: SparkSession, landing: str, work: str,
+                          stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """Upsert per-product totals from the landed files; returns the current table."""
+    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-products",
+                     product_totals_batch(f"{work}/products-seen", f"{work}/products", stride))
+    return latest_version(spark, f"{work}/products").select(
+        "product_id", "revenue", "quantity", "sales", "last_loaded_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+from decimal import Decimal
 import os
 
 import duckdb
@@ -23,6 +24,8 @@ def _norm(value):
         return None
     if isinstance(value, bool):
         return value
+    if isinstance(value, Decimal):
+        return float(value)
     if isinstance(value, (int, float)):
         if isinstance(value, float) and math.isnan(value):
             return None
