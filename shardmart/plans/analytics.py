@@ -122,9 +122,11 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
     Each round gives every key the smallest label among its nodes and every
     node the smallest label among its keys (two grouped aggregates and one
-    join).  Rounds repeat until no label changes; labels are checkpointed
-    each round so lineage stays short and a lost executor recomputes only
-    one round.
+    join), then lets every node jump to its label's own label (pointer
+    jumping), which halves long chains each round.  Labels only ever
+    decrease and always name a node of the same component, so the loop
+    ends when no label changes.  Labels are checkpointed each round so
+    lineage stays short and a lost executor recomputes only one round.
     """
     links = links.checkpoint()
     labels = nodes.select(F.col("customer"), F.col("customer").alias("label")).checkpoint()
@@ -133,9 +135,15 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
                    .agg(F.min("label").alias("key_label")))
         proposed = (links.join(key_min, "key").groupBy("customer")
                     .agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "customer", "left")
-                   .select("customer", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
+        stepped = (labels.join(proposed, "customer", "left")
+                   .select("customer", "label",
+                           F.least("label", F.coalesce("proposed", "label")).alias("next")))
+        parents = stepped.select(F.col("customer").alias("next"), F.col("next").alias("jump"))
+        updated = (stepped.join(parents, "next", "left")
+                   .select("customer", F.least("next", F.coalesce("jump", "next")).alias("new_label"),
+                           "label")
+                   .select("customer", F.col("new_label").alias("label"),
+                           (F.col("new_label") < F.col("label")).alias("_changed"))
                    .checkpoint())
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
