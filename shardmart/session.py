@@ -55,3 +55,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of input.
+
+    Shuffles start with enough partitions that each holds about
+    ``partition_bytes`` (at least three waves of tasks), and adaptive
+    execution coalesces the small ones and splits skewed join partitions
+    larger than five times the median.  Scan splits follow the same size.
+    """
+    shuffle = max(total_cores * 3, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }

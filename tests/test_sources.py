@@ -51,3 +51,26 @@ def test_jdbc_round_trip_embedded(spark, sf0001):
     jdbc_overwrite(sellers.limit(3), url, "sellers", props)
     assert jdbc_scan(spark, url, "sellers", props).count() == 3
     assert sort_key_table_options("MergeTree()", ("year", "month")) == "ENGINE = MergeTree() ORDER BY (year, month)"
+
+
+def test_select_by_substring_keeps_source_order(spark, sf0001):
+    from shardmart.operators.columns import select_by_substring, strip_prefix
+
+    raw = raw_sales(spark, sf0001)
+    sellers = select_by_substring(raw, ["seller"])
+    assert sellers.columns == [c for c in raw.columns if "seller" in c]
+    renamed = select_by_substring(raw, ["seller"], rename=strip_prefix(sellers.columns, "seller_"))
+    assert renamed.columns[:2] == ["first_name", "last_name"]
+    assert "sale_seller_id" in renamed.columns
+    with_id = select_by_substring(raw, ["store"], extra=["id"])
+    assert with_id.columns[0] == "id" and all("store" in c for c in with_id.columns[1:])
+
+
+def test_cluster_settings_scale_with_input():
+    from shardmart.session import cluster_settings
+
+    small = cluster_settings(10 * 1024 ** 3, 8000)
+    big = cluster_settings(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24000
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
