@@ -133,6 +133,16 @@ def country_pair_revenue_job(spark, folder):
     return marts.country_pair_revenue(_valid(spark, folder))
 
 
+def seller_monthly_revenue_job(spark, folder):
+    """Revenue and orders per seller and month."""
+    return marts.seller_monthly_revenue(_valid(spark, folder))
+
+
+def customer_repeat_rate_job(spark, folder):
+    """Share of buying customers per country who bought in more than one month."""
+    return marts.customer_repeat_rate(_valid(spark, folder))
+
+
 def top_products_per_category_job(spark, folder):
     return marts.top_products_per_category(product_sales_job(spark, folder))
 

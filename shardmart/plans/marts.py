@@ -212,6 +212,22 @@ def country_pair_revenue(valid: DataFrame) -> DataFrame:
             .withColumn("cross_border", ~F.col("customer_country").eqNullSafe(F.col("seller_country"))))
 
 
+def seller_monthly_revenue(valid: DataFrame) -> DataFrame:
+    """Per seller and calendar month: revenue and orders, for each seller's trend."""
+    return valid.groupBy("seller_id", "year", "month").agg(
+        money_sum("sale_total_price").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+
+
+def customer_repeat_rate(valid: DataFrame) -> DataFrame:
+    """Per customer country: buyers, buyers with sales in more than one month, and their share."""
+    per_customer = valid.groupBy("customer_country", "customer_id").agg(
+        F.count_distinct("year", "month").alias("_months"))
+    return (per_customer.groupBy("customer_country")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count_if(F.col("_months") > 1).alias("repeat_buyers"))
+            .withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers")))
+
+
 def top_products_per_category(product_sales_df: DataFrame, k: int = 3) -> DataFrame:
     ranked = top_k_per_group(product_sales_df, ["category"],
                              [F.desc_nulls_last("total_revenue"), F.asc("id")], k,
@@ -362,3 +378,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category
                                    ORDER BY total_revenue DESC NULLS LAST, id) AS rank
       FROM product_sales)
 WHERE rank <= 3""")
+
+SELLER_MONTHLY_REVENUE_SQL = with_valid_sales(f"""
+SELECT seller_id, year, month, {_MONEY_SUM} AS revenue, count(*) AS orders
+FROM valid_sales GROUP BY seller_id, year, month""")
+
+CUSTOMER_REPEAT_RATE_SQL = with_valid_sales("""
+SELECT customer_country, count(*) AS buyers, count(*) FILTER (WHERE months > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE months > 1) / count(*) AS repeat_rate
+FROM (SELECT customer_country, customer_id, count(DISTINCT (year, month)) AS months
+      FROM valid_sales GROUP BY customer_country, customer_id)
+GROUP BY customer_country""")

@@ -111,9 +111,28 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
+class PublishBlocked(RuntimeError):
+    """Raised before anything is written when the constraint audit has failures."""
+
+
+def failed_checks(audit: DataFrame, limit: int = 20) -> list[str]:
+    """Names of failing audit lines (``check table.column``), at most ``limit``."""
+    rows = (audit.where(~F.col("passed")).orderBy("check", "table", "column")
+            .limit(limit).collect())
+    return [f"{r['check']} {r['table']}.{r['column']}" for r in rows]
+
+
 def build_and_publish(spark: SparkSession, valid: DataFrame, target: str,
-                      raise_on_failure: bool = True) -> DataFrame:
-    """Materialise valid sales, build the sixteen marts and publish them."""
+                      raise_on_failure: bool = True, audit: DataFrame | None = None) -> DataFrame:
+    """Materialise valid sales, build the sixteen marts and publish them.
+
+    With ``audit`` (the constraint audit of the warehouse), nothing is
+    published while any check fails.
+    """
+    if audit is not None:
+        failing = failed_checks(audit)
+        if failing:
+            raise PublishBlocked("constraint checks failed: " + "; ".join(failing))
     narrow = valid.checkpoint()
     marts = build_marts(narrow)
     for name in BASE_MARTS:

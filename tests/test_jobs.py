@@ -339,3 +339,11 @@ def test_store_and_supplier_marts_cover_all_rows(spark, sf001):
     assert raw_marts.store_sales(rows).agg(F.sum("sales")).first()[0] == n
     assert raw_marts.supplier_country_sales(rows).agg(F.sum("sales")).first()[0] == n
     assert jobs.late_sales_by_delay_job(spark, sf001).agg(F.sum("sales")).first()[0] == n
+
+
+def test_publish_blocked_by_failing_audit(spark, sf0001):
+    audit = jobs.warehouse_constraint_audit_job(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(publish.PublishBlocked):
+        publish.build_and_publish(spark, jobs.valid_sales_job(spark, sf0001), target, audit=audit)
+    assert not os.listdir(target)

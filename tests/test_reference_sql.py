@@ -41,6 +41,8 @@ CASES = {
     "brand_revenue": marts.BRAND_REVENUE_SQL,
     "country_pair_revenue": marts.COUNTRY_PAIR_REVENUE_SQL,
     "top_products_per_category": marts.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "seller_monthly_revenue": marts.SELLER_MONTHLY_REVENUE_SQL,
+    "customer_repeat_rate": marts.CUSTOMER_REPEAT_RATE_SQL,
     "report_top_products": reports.REPORT_TOP_PRODUCTS_SQL,
     "report_top_categories": reports.REPORT_TOP_CATEGORIES_SQL,
     "report_top_customers": reports.REPORT_TOP_CUSTOMERS_SQL,
