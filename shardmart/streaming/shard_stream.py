@@ -4,30 +4,35 @@ Shard files land in a folder; each new file is one micro-batch
 (``maxFilesPerTrigger=1``), and the file source's own log makes sure a file
 is read once even if it appears again.  Within a micro-batch, exact repeats
 (same file and local id) are dropped, and rows whose global id is already
-stored are skipped, so a repeat that arrives later still counts once.
-
-Every write is keyed by the micro-batch id: ``<table>/batch_id=N`` is
-overwritten as a whole when batch N runs.  After a crash, Spark replays the
-same batch with the same input; the replay computes the same rows from the
-tables as they were before batch N (partitions ``< N``) and overwrites the
-same partition, so nothing is lost or counted twice.
-
-Running totals (months, products) are kept as versions: version N is
-version N-1 merged with batch N's totals.  The current table is the latest
-version; a replay rewrites an identical version.
+stored are skipped, so a repeat that arrives later still counts once.  A
+global id encodes its shard, so that check reads only the stored rows of the
+batch's own shards (partition pruning on ``shard``), not the whole table.
+
+Every write is keyed by the micro-batch id: partitions ``batch_id=N`` are
+replaced as a whole (dynamic partition overwrite) when batch N runs.  After
+a crash, Spark replays the same batch with the same input; the replay
+computes the same rows from what batches before N stored and overwrites the
+same partitions, so nothing is lost or counted twice.
+
+Running totals are versioned per bucket of keys: batch N writes a new
+version only of the buckets its rows touch (the previous version of each
+bucket merged with the batch's totals) and records them in a small
+manifest.  The current table is the latest version of every bucket, so a
+batch costs the size of the buckets it touches, not the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import iso_date
-from ..sources.shards import DEFAULT_STRIDE, with_global_ids
 from ..plans.normalise import FACT_COLUMNS
+from ..sources.shards import DEFAULT_STRIDE, with_global_ids
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -38,46 +43,101 @@ def _has_data(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows of a batch-keyed table written by batches before ``batch_id``."""
-    if not _has_data(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+def _write_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
 
 
 def fresh_rows(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
                stride: int) -> DataFrame:
-    """Rows of the batch not stored before: distinct by file and id, global ids added."""
-    rows = with_global_ids(batch.dropDuplicates(["source_file", "id"]), stride)
-    seen = _before(spark, seen_path, batch_id, T.StructType([T.StructField("id", T.LongType())]))
-    return rows.join(seen.select("id"), "id", "left_anti")
-
+    """Rows of the batch not stored before: distinct by file and id, global ids added.
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    ``seen_path`` holds the ids stored so far, partitioned by shard and
+    batch; only the batch's shards (a handful, collected) are read.
+    """
+    rows = with_global_ids(batch.dropDuplicates(["source_file", "id"]), stride)
+    if not _has_data(spark, seen_path):
+        return rows
+    shards = [r["shard"] for r in rows.select("shard").distinct().collect()]
+    seen = (spark.read.parquet(seen_path)
+            .where(F.col("shard").isin(shards) & (F.col("batch_id") < batch_id)).select("id"))
+    return rows.join(seen, "id", "left_anti")
 
 
 def fact_ingest_batch(fact_path: str, stride: int = DEFAULT_STRIDE) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler appending each new shard row to the sales fact once."""
+    """foreachBatch handler adding each new shard row to the sales fact once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = fresh_rows(spark, batch, fact_path, batch_id, stride)
-        _write_batch(fresh.select(*FACT_COLUMNS), fact_path, batch_id)
+        _write_partitions(fresh.select(*FACT_COLUMNS, "shard").withColumn("batch_id", F.lit(batch_id)),
+                          fact_path, ["shard", "batch_id"])
     return handle
 
 
-def _merge_versions(spark: SparkSession, path: str, batch_id: int, delta: DataFrame, keys: list[str],
-                    sums: list[str], maxes: list[str] = ()) -> None:
-    """Write version ``batch_id`` = version ``batch_id - 1`` merged with ``delta`` by ``keys``."""
-    previous = None
-    if batch_id > 0 and _has_data(spark, path):
-        previous = spark.read.parquet(path).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-    merged = delta if previous is None else previous.unionByName(delta)
-    merged = merged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums],
-                                       *[F.max(c).alias(c) for c in maxes])
-    merged = merged.select(*keys, *[merged[c].cast(delta.schema[c].dataType).alias(c) for c in sums],
-                           *maxes)
-    _write_batch(merged, path, batch_id)
+def _record_seen(fresh: DataFrame, seen_path: str, batch_id: int) -> None:
+    _write_partitions(fresh.select("id", "shard").withColumn("batch_id", F.lit(batch_id)),
+                      seen_path, ["shard", "batch_id"])
+
+
+class VersionedTotals:
+    """Running totals by key, stored as per-bucket versions under ``path``.
+
+    ``path/data/bucket=b/batch_id=N`` holds bucket b as of batch N and
+    ``path/manifest/batch_id=N`` lists the buckets batch N rewrote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sums: Sequence[str],
+                 maxes: Sequence[str] = (), buckets: int = 64):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.keys, self.sums, self.maxes, self.buckets = list(keys), list(sums), list(maxes), buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _latest(self, before: int | None, only: Sequence[int] | None = None) -> list[tuple[int, int]]:
+        manifest = f"{self.path}/manifest"
+        if not _has_data(self.spark, manifest):
+            return []
+        versions = self.spark.read.parquet(manifest)
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        if only is not None:
+            versions = versions.where(F.col("bucket").isin(list(only)))
+        latest = versions.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+        return [(r["bucket"], r["batch_id"]) for r in latest]
+
+    def _read(self, pairs: list[tuple[int, int]]) -> DataFrame | None:
+        if not pairs:
+            return None
+        cond = reduce(lambda a, b: a | b, [(F.col("bucket") == b) & (F.col("batch_id") == v)
+                                           for b, v in pairs])
+        return self.spark.read.parquet(f"{self.path}/data").where(cond).drop("batch_id")
+
+    def merge(self, delta: DataFrame, batch_id: int) -> None:
+        """Write batch ``batch_id``'s versions of the buckets ``delta`` touches."""
+        delta = delta.withColumn("bucket", self._bucket())
+        touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        previous = self._read(self._latest(batch_id, touched))
+        rows = delta if previous is None else previous.unionByName(delta)
+        merged = rows.groupBy("bucket", *self.keys).agg(
+            *[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in self.sums],
+            *[F.max(c).alias(c) for c in self.maxes])
+        _write_partitions(merged.withColumn("batch_id", F.lit(batch_id)), f"{self.path}/data",
+                          ["bucket", "batch_id"])
+        manifest = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        (manifest.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.path}/manifest"))
+
+    def current(self) -> DataFrame:
+        """The latest version of every bucket."""
+        table = self._read(self._latest(None))
+        if table is None:
+            raise ValueError(f"no totals under {self.path}")
+        return table.drop("bucket")
 
 
 def monthly_revenue_batch(seen_path: str, totals_path: str,
@@ -86,31 +146,32 @@ def monthly_revenue_batch(seen_path: str, totals_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = fresh_rows(spark, batch, seen_path, batch_id, stride).checkpoint()
-        _write_batch(fresh.select("id"), seen_path, batch_id)
         parsed = iso_date("sale_date")
         dated = fresh.where(F.year(parsed).between(1901, 2099))
         delta = dated.groupBy(F.year(parsed).cast("int").alias("year"),
                               F.month(parsed).cast("int").alias("month")).agg(
             F.sum(F.col("sale_total_price").cast("decimal(18,2)")).cast("decimal(28,2)").alias("revenue"),
             F.count(F.lit(1)).alias("orders"))
-        _merge_versions(spark, totals_path, batch_id, delta, ["year", "month"], ["revenue", "orders"])
+        VersionedTotals(spark, totals_path, ["year", "month"], ["revenue", "orders"], buckets=1).merge(
+            delta, batch_id)
+        _record_seen(fresh, seen_path, batch_id)
     return handle
 
 
-def product_totals_batch(seen_path: str, totals_path: str,
-                         stride: int = DEFAULT_STRIDE) -> Callable[[DataFrame, int], None]:
+def product_totals_batch(seen_path: str, totals_path: str, stride: int = DEFAULT_STRIDE,
+                         buckets: int = 64) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler upserting per-product running totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = fresh_rows(spark, batch, seen_path, batch_id, stride).checkpoint()
-        _write_batch(fresh.select("id"), seen_path, batch_id)
         delta = (fresh.where(F.col("sale_product_id").isNotNull())
                  .groupBy(F.col("sale_product_id").alias("product_id")).agg(
                      F.sum(F.col("sale_total_price").cast("decimal(18,2)")).cast("decimal(28,2)").alias("revenue"),
                      F.sum("sale_quantity").cast("bigint").alias("quantity"),
                      F.count(F.lit(1)).alias("sales"), F.max("loaded_at").alias("last_loaded_at")))
-        _merge_versions(spark, totals_path, batch_id, delta, ["product_id"],
-                        ["revenue", "quantity", "sales"], ["last_loaded_at"])
+        VersionedTotals(spark, totals_path, ["product_id"], ["revenue", "quantity", "sales"],
+                        ["last_loaded_at"], buckets=buckets).merge(delta, batch_id)
+        _record_seen(fresh, seen_path, batch_id)
     return handle
 
 
@@ -128,13 +189,6 @@ def run_shard_stream(spark: SparkSession, landing: str, schema: T.StructType, ch
     query.awaitTermination()
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a versioned totals table."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("batch_id").alias("v")).first()["v"]
-    return versions.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 # ------------------------------------------------------ incremental batches
 
 LOG_SCHEMA = "source_file string, loaded_at timestamp, run_id string"
@@ -198,7 +252,8 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, work: str,
     """Keep revenue per sale month up to date from the landed files; returns the current table."""
     run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-monthly",
                      monthly_revenue_batch(f"{work}/monthly-seen", f"{work}/monthly", stride))
-    return latest_version(spark, f"{work}/monthly").select("year", "month", "revenue", "orders")
+    totals = VersionedTotals(spark, f"{work}/monthly", ["year", "month"], ["revenue", "orders"], buckets=1)
+    return totals.current().select("year", "month", "revenue", "orders")
 
 
 def stream_product_totals(spark: SparkSession, landing: str, work: str,
@@ -206,5 +261,6 @@ def stream_product_totals(spark: SparkSession, landing: str, work: str,
     """Upsert per-product totals from the landed files; returns the current table."""
     run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-products",
                      product_totals_batch(f"{work}/products-seen", f"{work}/products", stride))
-    return latest_version(spark, f"{work}/products").select(
-        "product_id", "revenue", "quantity", "sales", "last_loaded_at")
+    totals = VersionedTotals(spark, f"{work}/products", ["product_id"], ["revenue", "quantity", "sales"],
+                             ["last_loaded_at"])
+    return totals.current().select("product_id", "revenue", "quantity", "sales", "last_loaded_at")

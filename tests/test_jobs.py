@@ -347,3 +347,16 @@ def test_publish_blocked_by_failing_audit(spark, sf0001):
     with pytest.raises(publish.PublishBlocked):
         publish.build_and_publish(spark, jobs.valid_sales_job(spark, sf0001), target, audit=audit)
     assert not os.listdir(target)
+
+
+def test_versioned_totals_replay_and_buckets(spark):
+    # Made-up per-batch totals for a handful of keys.
+    base = tempfile.mkdtemp(prefix="run-")
+    totals = shard_stream.VersionedTotals(spark, f"{base}/t", ["k"], ["n"], buckets=4)
+    b0 = spark.createDataFrame([(1, 5), (2, 1), (3, 2)], "k long, n long")
+    b1 = spark.createDataFrame([(1, 1), (9, 4)], "k long, n long")
+    totals.merge(b0, 0)
+    totals.merge(b1, 1)
+    totals.merge(b1, 1)  # a replayed batch rewrites the same version
+    got = {r["k"]: r["n"] for r in totals.current().collect()}
+    assert got == {1: 6, 2: 1, 3: 2, 9: 4}
