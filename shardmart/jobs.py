@@ -46,90 +46,112 @@ def sales_rejection_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------- marts
 
 def product_sales_job(spark, folder):
+    """Per product: revenue, units, mean rating and review count summed per sale."""
     return marts.product_sales(_valid(spark, folder))
 
 
 def top_products_job(spark, folder):
+    """The ten products with the most units sold."""
     return marts.top_products(product_sales_job(spark, folder))
 
 
 def category_revenue_job(spark, folder):
+    """Per category: revenue and the unweighted mean of its products' ratings."""
     return marts.category_revenue(product_sales_job(spark, folder))
 
 
 def customer_sales_job(spark, folder):
+    """Per buying customer with their country: spend, purchases, mean order value."""
     return marts.customer_sales(_valid(spark, folder))
 
 
 def top_customers_job(spark, folder):
+    """The ten customers who spent the most."""
     return marts.top_customers(customer_sales_job(spark, folder))
 
 
 def customer_country_distribution_job(spark, folder):
+    """Per customer country: buying customers and their spending."""
     return marts.customer_country_distribution(customer_sales_job(spark, folder))
 
 
 def time_analysis_job(spark, folder):
+    """Per calendar month with sales: revenue, orders, mean order value."""
     return marts.time_analysis(_valid(spark, folder))
 
 
 def yoy_analysis_job(spark, folder):
+    """Monthly revenue beside the same month of the latest earlier year, with growth."""
     return marts.yoy_analysis(time_analysis_job(spark, folder))
 
 
 def store_performance_job(spark, folder):
+    """Per seller (the fact has no store key) with the seller's country."""
     return marts.store_performance(_valid(spark, folder))
 
 
 def top_stores_job(spark, folder):
+    """The five sellers with the highest revenue."""
     return marts.top_stores(store_performance_job(spark, folder))
 
 
 def store_geo_distribution_job(spark, folder):
+    """Per seller country: summed seller revenue and orders."""
     return marts.store_geo_distribution(store_performance_job(spark, folder))
 
 
 def product_quality_job(spark, folder):
+    """Per product with its rating and reviews: revenue, units, revenue per rating."""
     return marts.product_quality(_valid(spark, folder))
 
 
 def top_rated_products_job(spark, folder):
+    """The ten highest-rated products."""
     return marts.top_rated_products(product_quality_job(spark, folder))
 
 
 def lowest_rated_products_job(spark, folder):
+    """The ten lowest-rated products, unrated first."""
     return marts.lowest_rated_products(product_quality_job(spark, folder))
 
 
 def most_reviewed_products_job(spark, folder):
+    """The ten products with the most reviews."""
     return marts.most_reviewed_products(product_quality_job(spark, folder))
 
 
 def rating_sales_correlation_job(spark, folder):
+    """Pearson correlation of rating and units across products; 0.0 when undefined."""
     return marts.rating_sales_correlation(product_quality_job(spark, folder))
 
 
 def rating_quantity_regression_job(spark, folder):
+    """Least-squares line of units on rating across products, with r squared."""
     return marts.rating_quantity_regression(product_quality_job(spark, folder))
 
 
 def yearly_revenue_trend_job(spark, folder):
+    """Per year: revenue, orders and growth over the latest earlier year."""
     return marts.yearly_revenue_trend(_valid(spark, folder))
 
 
 def monthly_category_revenue_job(spark, folder):
+    """Revenue, units and orders per category and month."""
     return marts.monthly_category_revenue(_valid(spark, folder))
 
 
 def category_yoy_growth_job(spark, folder):
+    """Per category and year: revenue and growth over the category's previous year."""
     return marts.category_yoy_growth(_valid(spark, folder))
 
 
 def brand_revenue_job(spark, folder):
+    """Per brand: revenue, units and products sold."""
     return marts.brand_revenue(product_sales_job(spark, folder))
 
 
 def country_pair_revenue_job(spark, folder):
+    """Revenue per customer country and seller country, flagging cross-border pairs."""
     return marts.country_pair_revenue(_valid(spark, folder))
 
 
@@ -144,50 +166,61 @@ def customer_repeat_rate_job(spark, folder):
 
 
 def top_products_per_category_job(spark, folder):
+    """The three highest-revenue products of each category."""
     return marts.top_products_per_category(product_sales_job(spark, folder))
 
 
 # ----------------------------------------------------------------- reports
 
 def report_top_products_job(spark, folder):
+    """Report: among the ten best sellers by units, the five with most revenue."""
     return reports.report_top_products(top_products_job(spark, folder))
 
 
 def report_top_categories_job(spark, folder):
+    """Report: the five categories with the highest rounded revenue."""
     return reports.report_top_categories(category_revenue_job(spark, folder))
 
 
 def report_top_customers_job(spark, folder):
+    """Report: the five top customers by spending."""
     return reports.report_top_customers(top_customers_job(spark, folder))
 
 
 def report_top_countries_job(spark, folder):
+    """Report: the five seller countries with the highest rounded revenue."""
     return reports.report_top_countries(store_geo_distribution_job(spark, folder))
 
 
 def report_recent_months_job(spark, folder):
+    """Report: the five latest months with revenue and orders."""
     return reports.report_recent_months(time_analysis_job(spark, folder))
 
 
 def report_correlation_job(spark, folder):
+    """Report: the rating-to-sales correlation to three places."""
     return reports.report_correlation(rating_sales_correlation_job(spark, folder))
 
 
 # ----------------------------------------------------------- data quality
 
 def check_primary_key_job(spark, folder):
+    """Warehouse keys occurring more than once in their table."""
     return quality.check_primary_key(warehouse(spark, folder))
 
 
 def check_not_null_job(spark, folder):
+    """NULL counts of every required warehouse column."""
     return quality.check_not_null(warehouse(spark, folder))
 
 
 def check_foreign_key_job(spark, folder):
+    """Child values with no parent row in the warehouse."""
     return quality.check_foreign_key(warehouse(spark, folder))
 
 
 def check_column_types_job(spark, folder):
+    """Values breaking declared text lengths, 32-bit integers or date text."""
     return quality.check_column_types(warehouse(spark, folder))
 
 
@@ -200,14 +233,17 @@ def warehouse_constraint_audit_job(spark, folder):
 
 
 def product_key_mismatch_audit_job(spark, folder):
+    """Products whose product_id differs from the key sales join on."""
     return quality.product_key_mismatch_audit(warehouse(spark, folder))
 
 
 def country_variant_groups_job(spark, folder):
+    """Country names equal up to case and surrounding white space."""
     return quality.country_variant_groups(warehouse(spark, folder))
 
 
 def revenue_reconciliation_job(spark, folder):
+    """Revenue total of each mart against the total of valid sales."""
     valid = _valid(spark, folder)
     ps = marts.product_sales(valid)
     cs = marts.customer_sales(valid)
@@ -240,6 +276,7 @@ def shard_scan_with_offset_job(spark, folder, stride=DEFAULT_STRIDE):
 
 
 def shard_load_audit_job(spark, folder):
+    """Per shard file: rows, repeats, largest local id, stride fit, load time."""
     return raw_marts.shard_load_audit(_raw(spark, folder))
 
 
@@ -258,55 +295,68 @@ def raw_rows_quarantine_job(spark, folder):
 
 
 def dim_countries_job(spark, folder):
+    """Country lookup from four country columns, numbered column by column."""
     return normalise.dim_countries(_rows(spark, folder))
 
 
 def dim_cities_job(spark, folder):
+    """City lookup from store and supplier cities, numbered column by column."""
     return normalise.dim_cities(_rows(spark, folder))
 
 
 def dim_stores_job(spark, folder):
+    """Store dimension: each distinct seven-column store with country and city ids."""
     rows = _rows(spark, folder)
     return normalise.dim_stores(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
 
 
 def dim_pet_types_job(spark, folder):
+    """Pet type lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "pet_types")
 
 
 def dim_pet_breeds_job(spark, folder):
+    """Pet breed lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "pet_breeds")
 
 
 def dim_pet_categories_job(spark, folder):
+    """Pet category lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "pet_categories")
 
 
 def dim_product_names_job(spark, folder):
+    """Product name lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_names")
 
 
 def dim_product_categories_job(spark, folder):
+    """Product category lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_categories")
 
 
 def dim_product_sizes_job(spark, folder):
+    """Product size lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_sizes")
 
 
 def dim_product_colors_job(spark, folder):
+    """Product color lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_colors")
 
 
 def dim_product_brands_job(spark, folder):
+    """Product brand lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_brands")
 
 
 def dim_product_materials_job(spark, folder):
+    """Product material lookup, NULL a member, by first appearance."""
     return normalise.dim_lookup(_rows(spark, folder), "product_materials")
 
 
 def dim_customers_job(spark, folder):
+    """Customer dimension: first row per global customer id, with pet and country ids."""
     rows = _rows(spark, folder)
     return normalise.dim_customers(rows, normalise.dim_lookup(rows, "pet_types"),
                                    normalise.dim_lookup(rows, "pet_breeds"),
@@ -315,103 +365,126 @@ def dim_customers_job(spark, folder):
 
 
 def dim_sellers_job(spark, folder):
+    """Seller dimension: first row per global seller id, with country id."""
     rows = _rows(spark, folder)
     return normalise.dim_sellers(rows, normalise.dim_countries(rows))
 
 
 def dim_suppliers_job(spark, folder):
+    """Supplier table: one row per distinct shard row, numbered by row order."""
     rows = _rows(spark, folder)
     return normalise.dim_suppliers(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
 
 
 def dim_products_job(spark, folder):
+    """Product dimension: first row per global product id, with six lookup ids."""
     rows = _rows(spark, folder)
     lookups = {lk.table: normalise.value_lookup(rows, lk) for lk in PRODUCT_LOOKUPS}
     return normalise.dim_products(rows, lookups)
 
 
 def fact_sales_extract_job(spark, folder):
+    """Sales fact: one row per distinct shard row with global ids."""
     return normalise.fact_sales(_rows(spark, folder))
 
 
 def snowflake_decode_consistency_job(spark, folder):
+    """Per raw column, rows whose value rebuilt from the snowflake differs."""
     checkpoint_root(spark)
     rows = _rows(spark, folder).checkpoint()
     return normalise.decode_consistency(rows, normalise.build_snowflake(rows))
 
 
 def customer_history_scd2_job(spark, folder):
+    """Version history of each customer's attributes across their rows."""
     return normalise.customer_history_scd2(_rows(spark, folder))
 
 
 def supplier_top_revenue_job(spark, folder):
+    """The five suppliers whose products brought the most revenue."""
     return raw_marts.supplier_top_revenue(distinct_rows(_raw(spark, folder)))
 
 
 def supplier_avg_product_price_job(spark, folder):
+    """Per supplier: mean product price and distinct products."""
     return raw_marts.supplier_avg_product_price(distinct_rows(_raw(spark, folder)))
 
 
 def supplier_country_sales_job(spark, folder):
+    """Sales, revenue and units by supplier country."""
     return raw_marts.supplier_country_sales(distinct_rows(_raw(spark, folder)))
 
 
 def store_top_revenue_job(spark, folder):
+    """The five real stores with the most revenue."""
     return raw_marts.store_top_revenue(distinct_rows(_raw(spark, folder)))
 
 
 def store_city_country_sales_job(spark, folder):
+    """Sales, revenue and stores by store country and city."""
     return raw_marts.store_city_country_sales(distinct_rows(_raw(spark, folder)))
 
 
 def store_avg_sale_job(spark, folder):
+    """Per real store: sales and mean sale amount."""
     return raw_marts.store_avg_sale(distinct_rows(_raw(spark, folder)))
 
 
 def pet_category_revenue_job(spark, folder):
+    """Per pet category: sales, revenue and distinct buyers."""
     return raw_marts.pet_category_revenue(_rows(spark, folder))
 
 
 def late_sales_by_delay_job(spark, folder):
+    """Sales and revenue by days between sale and file load."""
     return raw_marts.late_sales_by_delay(distinct_rows(_raw(spark, folder)))
 
 
 def repeat_customer_attribute_conflicts_job(spark, folder):
+    """Customers whose rows disagree on their attributes."""
     return raw_marts.repeat_customer_attribute_conflicts(_rows(spark, folder))
 
 
 def raw_valid_sales_job(spark, folder):
+    """The marts' input projected straight from shard rows."""
     return raw_marts.raw_valid_sales(_rows(spark, folder))
 
 
 def raw_product_sales_job(spark, folder):
+    """The product mart computed from shard rows."""
     return raw_marts.raw_product_sales(raw_valid_sales_job(spark, folder))
 
 
 # --------------------------------------------------------------- analytics
 
 def approx_distinct_customers_by_country_job(spark, folder):
+    """Estimated distinct buyers per customer country."""
     return analytics.approx_distinct_customers_by_country(_valid(spark, folder))
 
 
 def approx_sale_amount_quantiles_job(spark, folder):
+    """Approximate median, 90th and 99th percentile of sale amount per category."""
     return analytics.approx_sale_amount_quantiles(_valid(spark, folder))
 
 
 def approx_top_products_job(spark, folder):
+    """Products holding at least one percent of valid sales, with approximate counts."""
     return analytics.approx_top_products(_valid(spark, folder))
 
 
 def customer_identity_clusters_job(spark, folder):
+    """Global customers of the same person, linked by email or name and postcode."""
     checkpoint_root(spark)
     return analytics.customer_identity_clusters(_rows(spark, folder))
 
 
 def customer_segments_job(spark, folder):
+    """Recency, frequency and spend scores with a marketing segment per buyer."""
     return analytics.customer_segments(_valid(spark, folder))
 
 
 def monthly_revenue_forecast_job(spark, folder):
+    """Next twelve months of revenue from trend and monthly seasonality."""
     return analytics.monthly_revenue_forecast(time_analysis_job(spark, folder))
 
 
