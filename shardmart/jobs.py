@@ -499,9 +499,8 @@ def build_and_publish_marts_job(spark, folder):
 def mart_table_stats_job(spark, folder):
     """Publish the marts, then list each published mart with rows and stored size."""
     target = scratch_dir(spark, "marts")
-    status = publish.build_and_publish(spark, _valid(spark, folder), target).collect()
-    written = [row["mart"] for row in status if row["status"] == "written"]
-    return publish.mart_table_stats(spark, target, written)
+    publish.build_and_publish(spark, _valid(spark, folder), target)
+    return publish.mart_table_stats(spark, target)
 
 
 def normalise_shards_to_snowflake_job(spark, folder):
@@ -528,4 +527,4 @@ def incremental_shard_ingest_job(spark, folder):
     base = scratch_dir(spark, "incremental")
     shard_stream.incremental_ingest(spark, _raw(spark, folder), f"{base}/sales", f"{base}/load_log",
                                     run_id="initial")
-    return spark.read.parquet(f"{base}/sales").select(*normalise.FACT_COLUMNS)
+    return shard_stream.read_ingested_fact(spark, f"{base}/sales", f"{base}/load_log")

@@ -263,9 +263,10 @@ def customer_history_scd2(rows: DataFrame) -> DataFrame:
 def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
     """Write the seventeen tables to ``target/<table>``, every parent before its children.
 
-    The global rows are checkpointed once; each child is built from its
-    parents as written, so what is stored is exactly what it references.
-    Returns ``(table, rows)`` in write order.
+    ``target`` must not hold the tables yet (nothing is overwritten).  The
+    global rows are checkpointed once; each child is built from its parents
+    as written, so what is stored is exactly what it references.  Returns
+    ``(table, write_order, rows)``.
     """
     spark = rows.sparkSession
     rows = rows.checkpoint()
@@ -273,7 +274,7 @@ def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
 
     def save(name: str, df: DataFrame) -> None:
         path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written[name] = spark.read.parquet(path)
 
     save("countries", dim_countries(rows))

@@ -5,11 +5,16 @@ publish step materialises ``valid_sales`` once (a reliable checkpoint in the
 shared checkpoint folder, so a lost executor does not replay the joins) and
 keeps the five base marts cached while their derived marts are written.
 
-Each mart is written whole to ``<target>/<mart>``, ordered by its sort key:
-range-partitioned on the key and sorted within each file, so readers can
-skip files by key range.  Empty marts are skipped (an earlier copy stays),
-a failing mart is recorded and does not stop the others, and the job ends
-with an error if any mart failed.
+Each publish writes a mart whole to a new version folder
+``<target>/<mart>/version=<publish id>``, ordered by its sort key
+(range-partitioned on the key and sorted within each file, so readers can
+skip files by key range), and then appends one line to
+``<target>/_published``.  That line is the commit: readers take the latest
+committed version, so a mart is replaced atomically, a failed write leaves
+the previous version current, and nothing earlier is deleted.  Empty marts
+are skipped (the earlier version stays current), a failing mart is recorded
+and does not stop the others, and the job ends with an error if any mart
+failed.
 """
 
 from __future__ import annotations
@@ -64,7 +69,7 @@ def build_marts(valid: DataFrame) -> dict[str, DataFrame]:
 
 
 def sorted_write(df: DataFrame, sort_key: tuple[str, ...], path: str, files: int | None = None) -> None:
-    """Write ``df`` whole to ``path`` (replacing it), ordered by ``sort_key``."""
+    """Write ``df`` whole to the new folder ``path``, ordered by ``sort_key``."""
     missing = [c for c in sort_key if c not in df.columns]
     if missing:
         raise ValueError(f"sort key {missing} not in columns {df.columns}")
@@ -72,7 +77,7 @@ def sorted_write(df: DataFrame, sort_key: tuple[str, ...], path: str, files: int
     if sort_key:
         parts = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         out = df.repartitionByRange(int(parts), *sort_key).sortWithinPartitions(*sort_key)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 class PublishError(RuntimeError):
@@ -87,23 +92,38 @@ class PublishError(RuntimeError):
 STATUS_SCHEMA = "mart string, status string, row_count bigint, error string"
 
 
+COMMITS = "_published"
+COMMIT_SCHEMA = "mart string, version string, row_count bigint, published_at timestamp"
+
+
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
                   raise_on_failure: bool = True) -> DataFrame:
-    """Write each non-empty mart; return one status row per mart.
+    """Write each non-empty mart as a new version; return one status row per mart.
 
     ``row_count`` is counted on the written files (a footer-only scan), so
     it is exactly what was published.
     """
+    import time
+    import uuid
+    from datetime import datetime, timezone
+
+    # Versions sort by creation time (nanoseconds), then by a random suffix.
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    base = target.rstrip("/")
     status: list[tuple] = []
     for name, df in marts.items():
         try:
             if df.isEmpty():
                 status.append((name, "skipped_empty", 0, None))
                 continue
-            path = f"{target.rstrip('/')}/{name}"
+            path = f"{base}/{name}/version={version}"
             sorted_write(df, MART_SORT_KEYS.get(name, ()), path,
                          files=1 if name not in BASE_MARTS else None)
-            status.append((name, "written", spark.read.parquet(path).count(), None))
+            rows = spark.read.parquet(path).count()
+            commit = spark.createDataFrame([(name, version, rows, datetime.now(timezone.utc))],
+                                           COMMIT_SCHEMA)
+            commit.coalesce(1).write.mode("append").parquet(f"{base}/{COMMITS}")
+            status.append((name, "written", rows, None))
         except Exception as exc:  # one failing mart must not stop the others
             status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
     if raise_on_failure and any(s[1] == "failed" for s in status):
@@ -111,6 +131,20 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
+def current_versions(spark: SparkSession, target: str) -> DataFrame:
+    """The latest committed version of each published mart."""
+    commits = spark.read.parquet(f"{target.rstrip('/')}/{COMMITS}")
+    return commits.groupBy("mart").agg(F.max("version").alias("version"))
+
+
+def read_published(spark: SparkSession, target: str, mart: str) -> DataFrame:
+    """The current version of one published mart."""
+    row = current_versions(spark, target).where(F.col("mart") == mart).first()
+    if row is None:
+        raise ValueError(f"mart {mart} has not been published under {target}")
+    return spark.read.parquet(f"{target.rstrip('/')}/{mart}/version={row['version']}")
+
+
 class PublishBlocked(RuntimeError):
     """Raised before anything is written when the constraint audit has failures."""
 
@@ -144,15 +178,17 @@ def build_and_publish(spark: SparkSession, valid: DataFrame, target: str,
             marts[name].unpersist()
 
 
-def mart_table_stats(spark: SparkSession, target: str, names: list[str]) -> DataFrame:
-    """Published marts with row count and stored size, largest first.
+def mart_table_stats(spark: SparkSession, target: str) -> DataFrame:
+    """Published marts (current versions) with row count and stored size, largest first.
 
     Sizes come from the scan metadata of each mart's files (one row per
-    file), so nothing but the listing reaches the driver.
+    file), so nothing but the commit list reaches the driver.
     """
     frames = []
-    for name in names:
-        files = (spark.read.parquet(f"{target.rstrip('/')}/{name}")
+    base = target.rstrip("/")
+    for row in current_versions(spark, target).orderBy("mart").collect():
+        name = row["mart"]
+        files = (spark.read.parquet(f"{base}/{name}/version={row['version']}")
                  .select(F.col("_metadata.file_path").alias("path"),
                          F.col("_metadata.file_size").alias("size")))
         per_file = files.groupBy("path").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))

@@ -191,7 +191,7 @@ def run_shard_stream(spark: SparkSession, landing: str, schema: T.StructType, ch
 
 # ------------------------------------------------------ incremental batches
 
-LOG_SCHEMA = "source_file string, loaded_at timestamp, run_id string"
+LOG_SCHEMA = "source_file string, loaded_at timestamp, commit_id string"
 
 
 def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_path: str,
@@ -200,10 +200,12 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_
     """Load shard files not yet in the load log into the fact; return files loaded.
 
     Files go in ``loaded_at`` order, ``files_per_commit`` at a time.  Each
-    commit writes the files' rows into their shard partitions of the fact
-    with dynamic partition overwrite (a file is wholly present or absent,
-    and re-loading it replaces rather than duplicates it), and only then
-    records the files in the log.  A restart after a stop skips logged files.
+    commit appends the files' rows to the fact under a new
+    ``commit_id=<run>-<n>`` folder and then appends the files to the load
+    log; the log line is the commit.  Readers (:func:`read_ingested_fact`)
+    take only logged commits, so a commit stopped half-way is invisible and
+    its files are loaded again on restart; logged files are skipped.  Nothing
+    is overwritten or deleted.
     """
     loaded = 0
     commits = 0
@@ -216,17 +218,24 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_
         n = batch_files.count()
         if n == 0:
             break
+        commit_id = f"{run_id}-{commits:06d}"
         rows = with_global_ids(raw.join(batch_files.select("source_file"), "source_file", "left_semi")
                                .dropDuplicates(["source_file", "id"]), stride)
-        (rows.select(*FACT_COLUMNS, "shard").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(fact_path))
-        (batch_files.withColumn("run_id", F.lit(run_id)).select("source_file", "loaded_at", "run_id")
+        (rows.select(*FACT_COLUMNS, "shard").withColumn("commit_id", F.lit(commit_id))
+         .write.mode("append").partitionBy("commit_id").parquet(fact_path))
+        (batch_files.withColumn("commit_id", F.lit(commit_id)).select("source_file", "loaded_at", "commit_id")
          .write.mode("append").parquet(log_path))
         loaded += n
         commits += 1
     return loaded
 
 
+def read_ingested_fact(spark: SparkSession, fact_path: str, log_path: str) -> DataFrame:
+    """The fact as committed: rows of commits recorded in the load log."""
+    committed = spark.read.parquet(log_path).select("commit_id").distinct()
+    return spark.read.parquet(fact_path).join(committed, "commit_id", "left_semi").select(*FACT_COLUMNS)
+
+
 def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge ``source`` into ``target``: source rows win whole, other target rows stay."""
     kept = target.join(source.select(key), key, "left_anti")

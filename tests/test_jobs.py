@@ -286,9 +286,17 @@ def test_publish_reports_each_mart(spark, sf001):
     assert status["broken_mart"][1] == "failed"
     assert status["product_sales"][1] == "written"
     assert status["product_sales"][2] == jobs.product_sales_job(spark, sf001).count()
-    stats = publish.mart_table_stats(spark, target, ["product_sales", "top_products"]).toPandas()
-    assert list(stats["table"]) == ["product_sales", "top_products"]
+    stats = publish.mart_table_stats(spark, target).toPandas()
+    assert "product_sales" in set(stats["table"]) and "broken_mart" not in set(stats["table"])
     assert stats["size"].str.match(r"^\d+\.\d\d (B|KiB|MiB)$").all()
+    first = publish.read_published(spark, target, "top_products")
+    # A second publish with an empty top_products keeps the earlier version current.
+    again = {"top_products": built["top_products"].where(F.lit(False)),
+             "product_sales": built["product_sales"]}
+    status2 = {row["mart"]: row["status"] for row in publish.publish_marts(spark, again, target).collect()}
+    assert status2 == {"top_products": "skipped_empty", "product_sales": "written"}
+    kept = publish.read_published(spark, target, "top_products")
+    assert kept.exceptAll(first).count() == 0 and kept.count() == 10
 
 
 def test_build_and_publish_marts_job(spark, sf0001):
@@ -304,11 +312,16 @@ def test_incremental_ingest_restarts_without_loss(spark, sf001):
     fact, log = f"{base}/sales", f"{base}/log"
     first = shard_stream.incremental_ingest(spark, raw, fact, log, "a", files_per_commit=3, max_commits=1)
     assert first == 3
+    # A commit whose rows were written but whose log line was not (a stop
+    # between the two writes) stays invisible to readers.
+    orphan = (jobs.fact_sales_extract_job(spark, sf001).limit(5).withColumn("shard", F.lit(0))
+              .withColumn("commit_id", F.lit("lost-000000")))
+    orphan.write.mode("append").partitionBy("commit_id").parquet(fact)
     rest = shard_stream.incremental_ingest(spark, raw, fact, log, "b", files_per_commit=2)
     assert rest == raw.select("source_file").distinct().count() - 3
     again = shard_stream.incremental_ingest(spark, raw, fact, log, "c")
     assert again == 0
-    loaded = spark.read.parquet(fact).select(*normalise.FACT_COLUMNS)
+    loaded = shard_stream.read_ingested_fact(spark, fact, log)
     expected = jobs.fact_sales_extract_job(spark, sf001)
     assert loaded.count() == expected.count()
     assert loaded.exceptAll(expected).count() == 0
