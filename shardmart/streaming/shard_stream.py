@@ -8,21 +8,22 @@ stored are skipped, so a repeat that arrives later still counts once.  A
 global id encodes its shard, so that check reads only the stored rows of the
 batch's own shards (partition pruning on ``shard``), not the whole table.
 
-Every write is keyed by the micro-batch id: partitions ``batch_id=N`` are
-replaced as a whole (dynamic partition overwrite) when batch N runs.  After
-a crash, Spark replays the same batch with the same input; the replay
-computes the same rows from what batches before N stored and overwrites the
-same partitions, so nothing is lost or counted twice.
+Storage is append-only.  A micro-batch writes its rows under a fresh
+``attempt`` folder and then appends a line to the table's commit log; the
+line is the commit.  Readers see, per batch, the first committed attempt
+only, so a batch stopped half-way is invisible, and a batch replayed after
+a crash that had already committed is skipped.  Nothing is overwritten or
+deleted.
 
 Running totals are versioned per bucket of keys: batch N writes a new
 version only of the buckets its rows touch (the previous version of each
-bucket merged with the batch's totals) and records them in a small
-manifest.  The current table is the latest version of every bucket, so a
-batch costs the size of the buckets it touches, not the whole table.
+bucket merged with the batch's totals), so a batch costs the size of the
+buckets it touches, not the whole table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -43,79 +44,143 @@ def _has_data(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _write_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+class BatchTable:
+    """A table written one micro-batch at a time, append-only.
 
+    Rows live in ``path/data/<partition columns>/batch_id=N/attempt=A`` and
+    ``path/commits`` holds one ``(batch_id, attempt, part)`` line per
+    committed write.  ``part`` lets one batch commit several partitions
+    (e.g. buckets) separately.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_cols: Sequence[str] = ()):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.partition_cols = list(partition_cols)
+
+    @property
+    def data(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def commits(self) -> DataFrame | None:
+        if not _has_data(self.spark, self.commits_path):
+            return None
+        return self.spark.read.parquet(self.commits_path)
+
+    def committed(self, batch_id: int) -> bool:
+        log = self.commits()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def write(self, df: DataFrame, batch_id: int, parts: Sequence[int] = (0,)) -> None:
+        """Append the batch's rows under a new attempt, then commit them."""
+        attempt = uuid.uuid4().hex
+        (df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy(*self.partition_cols, "batch_id", "attempt")
+         .parquet(self.data))
+        log = self.spark.createDataFrame([(batch_id, attempt, int(p)) for p in parts],
+                                         "batch_id long, attempt string, part int")
+        log.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def first_commits(self, before: int | None = None) -> DataFrame | None:
+        """``(batch_id, attempt, part)`` of the first committed attempt of each batch."""
+        log = self.commits()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        first = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        return log.join(first, ["batch_id", "attempt"], "inner")
+
+    def read(self, before: int | None = None, where=None) -> DataFrame | None:
+        """Committed rows of batches before ``before`` (all when None)."""
+        firsts = self.first_commits(before)
+        if firsts is None or not _has_data(self.spark, self.data):
+            return None
+        rows = self.spark.read.parquet(self.data)
+        if where is not None:
+            rows = rows.where(where)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        keys = firsts.select("batch_id", "attempt").distinct()
+        return rows.join(keys, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
-def fresh_rows(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
+
+def fresh_rows(spark: SparkSession, batch: DataFrame, seen: BatchTable, batch_id: int,
                stride: int) -> DataFrame:
     """Rows of the batch not stored before: distinct by file and id, global ids added.
 
-    ``seen_path`` holds the ids stored so far, partitioned by shard and
-    batch; only the batch's shards (a handful, collected) are read.
+    ``seen`` holds the ids stored so far, partitioned by shard; only the
+    batch's shards (a handful, collected) are read.
     """
     rows = with_global_ids(batch.dropDuplicates(["source_file", "id"]), stride)
-    if not _has_data(spark, seen_path):
-        return rows
     shards = [r["shard"] for r in rows.select("shard").distinct().collect()]
-    seen = (spark.read.parquet(seen_path)
-            .where(F.col("shard").isin(shards) & (F.col("batch_id") < batch_id)).select("id"))
-    return rows.join(seen, "id", "left_anti")
+    stored = seen.read(before=batch_id, where=F.col("shard").isin(shards)) if shards else None
+    if stored is None:
+        return rows
+    return rows.join(stored.select("id"), "id", "left_anti")
+
+
+def fact_table(spark: SparkSession, fact_path: str) -> BatchTable:
+    return BatchTable(spark, fact_path, ["shard"])
 
 
 def fact_ingest_batch(fact_path: str, stride: int = DEFAULT_STRIDE) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler adding each new shard row to the sales fact once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = fresh_rows(spark, batch, fact_path, batch_id, stride)
-        _write_partitions(fresh.select(*FACT_COLUMNS, "shard").withColumn("batch_id", F.lit(batch_id)),
-                          fact_path, ["shard", "batch_id"])
+        fact = fact_table(batch.sparkSession, fact_path)
+        if fact.committed(batch_id):
+            return
+        fresh = fresh_rows(batch.sparkSession, batch, fact, batch_id, stride)
+        fact.write(fresh.select(*FACT_COLUMNS, "shard"), batch_id)
     return handle
 
 
-def _record_seen(fresh: DataFrame, seen_path: str, batch_id: int) -> None:
-    _write_partitions(fresh.select("id", "shard").withColumn("batch_id", F.lit(batch_id)),
-                      seen_path, ["shard", "batch_id"])
+def _record_seen(seen: BatchTable, fresh: DataFrame, batch_id: int) -> None:
+    if not seen.committed(batch_id):
+        seen.write(fresh.select("id", "shard"), batch_id)
 
 
 class VersionedTotals:
     """Running totals by key, stored as per-bucket versions under ``path``.
 
-    ``path/data/bucket=b/batch_id=N`` holds bucket b as of batch N and
-    ``path/manifest/batch_id=N`` lists the buckets batch N rewrote.
+    Each batch writes new versions of the buckets it touches and commits one
+    line per bucket; the current table is the latest committed version of
+    every bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sums: Sequence[str],
                  maxes: Sequence[str] = (), buckets: int = 64):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.spark = spark
+        self.table = BatchTable(spark, path, ["bucket"])
         self.keys, self.sums, self.maxes, self.buckets = list(keys), list(sums), list(maxes), buckets
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _latest(self, before: int | None, only: Sequence[int] | None = None) -> list[tuple[int, int]]:
-        manifest = f"{self.path}/manifest"
-        if not _has_data(self.spark, manifest):
+    def _latest(self, before: int | None, only: Sequence[int] | None = None) -> list[tuple]:
+        firsts = self.table.first_commits(before)
+        if firsts is None:
             return []
-        versions = self.spark.read.parquet(manifest)
-        if before is not None:
-            versions = versions.where(F.col("batch_id") < before)
         if only is not None:
-            versions = versions.where(F.col("bucket").isin(list(only)))
-        latest = versions.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
-        return [(r["bucket"], r["batch_id"]) for r in latest]
+            firsts = firsts.where(F.col("part").isin(list(only)))
+        newest = firsts.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+        rows = firsts.join(newest, ["part", "batch_id"]).collect()
+        return [(r["part"], r["batch_id"], r["attempt"]) for r in rows]
 
-    def _read(self, pairs: list[tuple[int, int]]) -> DataFrame | None:
-        if not pairs:
+    def _read(self, versions: list[tuple]) -> DataFrame | None:
+        if not versions:
             return None
         cond = reduce(lambda a, b: a | b, [(F.col("bucket") == b) & (F.col("batch_id") == v)
-                                           for b, v in pairs])
-        return self.spark.read.parquet(f"{self.path}/data").where(cond).drop("batch_id")
+                                           & (F.col("attempt") == a) for b, v, a in versions])
+        return self.spark.read.parquet(self.table.data).where(cond).drop("batch_id", "attempt")
 
     def merge(self, delta: DataFrame, batch_id: int) -> None:
         """Write batch ``batch_id``'s versions of the buckets ``delta`` touches."""
+        if self.table.committed(batch_id):
+            return
         delta = delta.withColumn("bucket", self._bucket())
         touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
         if not touched:
@@ -125,18 +190,13 @@ class VersionedTotals:
         merged = rows.groupBy("bucket", *self.keys).agg(
             *[F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in self.sums],
             *[F.max(c).alias(c) for c in self.maxes])
-        _write_partitions(merged.withColumn("batch_id", F.lit(batch_id)), f"{self.path}/data",
-                          ["bucket", "batch_id"])
-        manifest = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
-        (manifest.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{self.path}/manifest"))
+        self.table.write(merged, batch_id, parts=touched)
 
     def current(self) -> DataFrame:
-        """The latest version of every bucket."""
+        """The latest committed version of every bucket."""
         table = self._read(self._latest(None))
         if table is None:
-            raise ValueError(f"no totals under {self.path}")
+            raise ValueError(f"no totals under {self.table.path}")
         return table.drop("bucket")
 
 
@@ -145,7 +205,8 @@ def monthly_revenue_batch(seen_path: str, totals_path: str,
     """foreachBatch handler keeping revenue and orders per sale month up to date."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = fresh_rows(spark, batch, seen_path, batch_id, stride).checkpoint()
+        seen = BatchTable(spark, seen_path, ["shard"])
+        fresh = fresh_rows(spark, batch, seen, batch_id, stride).checkpoint()
         parsed = iso_date("sale_date")
         dated = fresh.where(F.year(parsed).between(1901, 2099))
         delta = dated.groupBy(F.year(parsed).cast("int").alias("year"),
@@ -154,7 +215,7 @@ def monthly_revenue_batch(seen_path: str, totals_path: str,
             F.count(F.lit(1)).alias("orders"))
         VersionedTotals(spark, totals_path, ["year", "month"], ["revenue", "orders"], buckets=1).merge(
             delta, batch_id)
-        _record_seen(fresh, seen_path, batch_id)
+        _record_seen(seen, fresh, batch_id)
     return handle
 
 
@@ -163,7 +224,8 @@ def product_totals_batch(seen_path: str, totals_path: str, stride: int = DEFAULT
     """foreachBatch handler upserting per-product running totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = fresh_rows(spark, batch, seen_path, batch_id, stride).checkpoint()
+        seen = BatchTable(spark, seen_path, ["shard"])
+        fresh = fresh_rows(spark, batch, seen, batch_id, stride).checkpoint()
         delta = (fresh.where(F.col("sale_product_id").isNotNull())
                  .groupBy(F.col("sale_product_id").alias("product_id")).agg(
                      F.sum(F.col("sale_total_price").cast("decimal(18,2)")).cast("decimal(28,2)").alias("revenue"),
@@ -171,7 +233,7 @@ def product_totals_batch(seen_path: str, totals_path: str, stride: int = DEFAULT
                      F.count(F.lit(1)).alias("sales"), F.max("loaded_at").alias("last_loaded_at")))
         VersionedTotals(spark, totals_path, ["product_id"], ["revenue", "quantity", "sales"],
                         ["last_loaded_at"], buckets=buckets).merge(delta, batch_id)
-        _record_seen(fresh, seen_path, batch_id)
+        _record_seen(seen, fresh, batch_id)
     return handle
 
 
@@ -253,7 +315,7 @@ def stream_into_fact(spark: SparkSession, landing: str, work: str,
     """Ingest every landed shard file into ``work/sales``; returns the fact."""
     run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-fact",
                      fact_ingest_batch(f"{work}/sales", stride))
-    return spark.read.parquet(f"{work}/sales").select(*FACT_COLUMNS)
+    return fact_table(spark, f"{work}/sales").read().select(*FACT_COLUMNS)
 
 
 def stream_monthly_revenue(spark: SparkSession, landing: str, work: str,
