@@ -228,7 +228,7 @@ def warehouse_constraint_audit_job(spark, folder):
     """Run every constraint check and write the audit table; returns the audit."""
     audit = quality.warehouse_constraint_audit(warehouse(spark, folder))
     target = scratch_dir(spark, "constraint-audit")
-    audit.write.mode("overwrite").parquet(target)
+    audit.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -518,7 +518,7 @@ def fact_sales_upsert_job(spark, folder):
         "sale_total_price", F.col("sale_total_price").cast("double"))
     merged = shard_stream.upsert_by_key(target, source, "id")
     path = scratch_dir(spark, "sales-merged")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -201,9 +201,9 @@ def write_quarantine(classified: DataFrame, raw_columns, staging_path: str,
                      quarantine_path: str) -> None:
     """Accepted rows go to the staging table, the others with their reasons to quarantine."""
     (classified.where(F.col("accepted")).select(*raw_columns)
-     .write.mode("overwrite").parquet(staging_path))
+     .write.mode("errorifexists").parquet(staging_path))
     (classified.where(~F.col("accepted")).select(*raw_columns, "reasons")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode("errorifexists").parquet(quarantine_path))
 
 
 def read_quarantine(spark, staging_path: str, quarantine_path: str) -> DataFrame:
