@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.measures import money_double
-from .model import PRODUCT_LOOKUPS
+from .model import PET_LOOKUPS, PRODUCT_LOOKUPS
 from .plans import analytics, enriched, marts, normalise, publish, quality, raw_marts, reports
 from .session import checkpoint_root, scratch_dir
 from .streaming import shard_stream
@@ -357,10 +357,10 @@ def dim_product_materials_job(spark, folder):
 
 def dim_customers_job(spark, folder):
     """Customer dimension: first row per global customer id, with pet and country ids."""
+    checkpoint_root(spark)
     rows = _rows(spark, folder)
-    return normalise.dim_customers(rows, normalise.dim_lookup(rows, "pet_types"),
-                                   normalise.dim_lookup(rows, "pet_breeds"),
-                                   normalise.dim_lookup(rows, "pet_categories"),
+    pets = normalise.all_value_lookups(rows, PET_LOOKUPS)
+    return normalise.dim_customers(rows, pets["pet_types"], pets["pet_breeds"], pets["pet_categories"],
                                    normalise.dim_countries(rows))
 
 
@@ -378,9 +378,9 @@ def dim_suppliers_job(spark, folder):
 
 def dim_products_job(spark, folder):
     """Product dimension: first row per global product id, with six lookup ids."""
+    checkpoint_root(spark)
     rows = _rows(spark, folder)
-    lookups = {lk.table: normalise.value_lookup(rows, lk) for lk in PRODUCT_LOOKUPS}
-    return normalise.dim_products(rows, lookups)
+    return normalise.dim_products(rows, normalise.all_value_lookups(rows, PRODUCT_LOOKUPS))
 
 
 def fact_sales_extract_job(spark, folder):

@@ -29,17 +29,21 @@ DEFAULT_BUCKET_WIDTH = 1 << 22
 
 
 def dense_ids(df: DataFrame, order_cols: Sequence[str], id_col: str,
-              bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+              bucket_width: int = DEFAULT_BUCKET_WIDTH,
+              partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``id_col`` = 1..n following ``order_cols`` (which must be distinct per row).
 
     The last order column must be an integer; leading order columns (if any)
-    are used as-is for bucketing.
+    are used as-is for bucketing.  With ``partition_cols``, numbering starts
+    again at 1 in each partition (several lookups numbered in one pass).
     """
     *lead, last = order_cols
-    bucket_cols = [*lead, "_bucket"]
+    part = list(partition_cols)
+    bucket_cols = [*part, *lead, "_bucket"]
     with_bucket = df.withColumn("_bucket", F.floor(F.col(last) / F.lit(bucket_width)))
     counts = with_bucket.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    running = (Window.partitionBy(*part).orderBy(*lead, "_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*bucket_cols,
                             F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*bucket_cols).orderBy(*order_cols)
@@ -81,3 +85,18 @@ def stacked_first_appearance(df: DataFrame, source_cols: Sequence[str], order_co
               .select(value_name, F.col("_first._pos").alias("_pos"),
                       F.col(f"_first.{order_col}").alias("_row")))
     return dense_ids(firsts, ["_pos", "_row"], id_name).select(value_name, id_name)
+
+
+def build_lookups(df: DataFrame, sources: Sequence[str], order_col: str) -> DataFrame:
+    """Several one-column lookups in one pass: ``(source, value, id)``.
+
+    The source columns are stacked as text under their column name, the
+    first appearance of each ``(source, value)`` is one hash aggregate over
+    the stack, and every source is numbered from 1 in the same numbering
+    pass.  NULL is a member of each lookup in which it occurs.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).cast("string").alias("value"))
+                      for c in sources])
+    stacked = df.select(order_col, F.inline(pairs))
+    firsts = stacked.groupBy("source", "value").agg(F.min(order_col).alias("_first"))
+    return dense_ids(firsts, ["_first"], "id", partition_cols=["source"]).select("source", "value", "id")

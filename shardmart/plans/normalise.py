@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS, Lookup
-from ..operators.ids import build_lookup, dense_ids, stacked_first_appearance
+from ..operators.ids import build_lookup, build_lookups, dense_ids, stacked_first_appearance
 from ..operators.runs import consecutive_runs
 
 STORE_COLUMNS = ("store_name", "store_location", "store_state", "store_phone", "store_email",
@@ -49,6 +49,19 @@ def _lookup(name: str) -> Lookup:
     raise KeyError(name)
 
 
+def all_value_lookups(rows: DataFrame, lookups) -> dict[str, DataFrame]:
+    """Several pet or product lookups built in one pass over the rows.
+
+    The combined lookup is checkpointed (it is small: distinct values), so
+    each table below is a cheap filter of it.
+    """
+    combined = build_lookups(rows, [lk.source for lk in lookups], "id").checkpoint()
+    return {lk.table: combined.where(F.col("source") == lk.source)
+            .select(F.col("value").cast(rows.schema[lk.source].dataType).alias(lk.value),
+                    F.col("id").alias(lk.key))
+            for lk in lookups}
+
+
 def dim_lookup(rows: DataFrame, table: str) -> DataFrame:
     """Build the pet or product lookup named ``table`` (e.g. ``product_names``)."""
     return value_lookup(rows, _lookup(table))
@@ -163,8 +176,8 @@ def build_snowflake(rows: DataFrame) -> dict[str, DataFrame]:
     """All seventeen tables as lazy plans over the global rows."""
     countries = dim_countries(rows)
     cities = dim_cities(rows)
-    pets = {lk.table: value_lookup(rows, lk) for lk in PET_LOOKUPS}
-    products = {lk.table: value_lookup(rows, lk) for lk in PRODUCT_LOOKUPS}
+    pets = all_value_lookups(rows, PET_LOOKUPS)
+    products = all_value_lookups(rows, PRODUCT_LOOKUPS)
     tables = {
         "countries": countries,
         "cities": cities,
@@ -280,14 +293,14 @@ def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
     save("countries", dim_countries(rows))
     save("cities", dim_cities(rows))
     save("stores", dim_stores(rows, written["countries"], written["cities"]))
-    for lk in PET_LOOKUPS:
-        save(lk.table, value_lookup(rows, lk))
+    for table, lookup in all_value_lookups(rows, PET_LOOKUPS).items():
+        save(table, lookup)
     save("customers", dim_customers(rows, written["pet_types"], written["pet_breeds"],
                                     written["pet_categories"], written["countries"]))
     save("sellers", dim_sellers(rows, written["countries"]))
     save("suppliers", dim_suppliers(rows, written["countries"], written["cities"]))
-    for lk in PRODUCT_LOOKUPS:
-        save(lk.table, value_lookup(rows, lk))
+    for table, lookup in all_value_lookups(rows, PRODUCT_LOOKUPS).items():
+        save(table, lookup)
     save("products", dim_products(rows, {lk.table: written[lk.table] for lk in PRODUCT_LOOKUPS}))
     save("sales", fact_sales(rows))
     counts = [written[name].agg(F.count(F.lit(1)).alias("rows"))

@@ -171,3 +171,46 @@ SELECT supplier_name AS name, supplier_contact AS contact, supplier_email AS ema
        CAST(row_number() OVER (ORDER BY rows.id) AS BIGINT) AS id
 FROM rows LEFT JOIN countries co ON rows.supplier_country = co.country
           LEFT JOIN cities ci ON rows.supplier_city = ci.city"""
+
+
+def _lookup_cte(name: str, source: str, value: str, key: str) -> str:
+    return (f"{name} AS (SELECT {source} AS {value}, CAST(row_number() OVER (ORDER BY min(id)) AS BIGINT) AS {key} "
+            f"FROM rows GROUP BY {source})")
+
+
+DIM_CUSTOMERS_SQL = f"""WITH {GLOBAL_ROWS},
+countries AS ({_COUNTRIES}),
+{_lookup_cte("pt", "customer_pet_type", "type", "pet_type_id")},
+{_lookup_cte("pb", "customer_pet_breed", "breed", "pet_breed_id")},
+{_lookup_cte("pc", "pet_category", "category", "pet_category_id")},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_customer_id ORDER BY id) AS rn
+                     FROM rows WHERE sale_customer_id IS NOT NULL) WHERE rn = 1)
+SELECT customer_first_name AS first_name, customer_last_name AS last_name, customer_age AS age,
+       customer_email AS email, customer_postal_code AS postal_code, customer_pet_name AS pet_name,
+       sale_customer_id AS id, pt.pet_type_id, pb.pet_breed_id, pc.pet_category_id, co.country_id
+FROM f LEFT JOIN pt ON f.customer_pet_type IS NOT DISTINCT FROM pt.type
+       LEFT JOIN pb ON f.customer_pet_breed IS NOT DISTINCT FROM pb.breed
+       LEFT JOIN pc ON f.pet_category IS NOT DISTINCT FROM pc.category
+       LEFT JOIN countries co ON f.customer_country = co.country"""
+
+DIM_PRODUCTS_SQL = f"""WITH {GLOBAL_ROWS},
+{_lookup_cte("pn", "product_name", "name", "product_name_id")},
+{_lookup_cte("pca", "product_category", "category", "product_category_id")},
+{_lookup_cte("ps", "product_size", "size", "product_size_id")},
+{_lookup_cte("pco", "product_color", "color", "product_color_id")},
+{_lookup_cte("pb", "product_brand", "brand", "product_brand_id")},
+{_lookup_cte("pm", "product_material", "material", "product_material_id")},
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_product_id ORDER BY id) AS rn
+                     FROM rows WHERE sale_product_id IS NOT NULL) WHERE rn = 1)
+SELECT product_price AS price, product_quantity AS quantity, sale_product_id AS product_id,
+       product_weight AS weight, product_description AS description, product_rating AS rating,
+       product_reviews AS reviews, product_release_date AS release_date,
+       product_expiry_date AS expiry_date, pn.product_name_id, pca.product_category_id,
+       ps.product_size_id, pco.product_color_id, pb.product_brand_id, pm.product_material_id,
+       sale_product_id AS id
+FROM f LEFT JOIN pn ON f.product_name IS NOT DISTINCT FROM pn.name
+       LEFT JOIN pca ON f.product_category IS NOT DISTINCT FROM pca.category
+       LEFT JOIN ps ON f.product_size IS NOT DISTINCT FROM ps.size
+       LEFT JOIN pco ON f.product_color IS NOT DISTINCT FROM pco.color
+       LEFT JOIN pb ON f.product_brand IS NOT DISTINCT FROM pb.brand
+       LEFT JOIN pm ON f.product_material IS NOT DISTINCT FROM pm.material"""

@@ -81,6 +81,8 @@ CASES = {
     "dim_stores": raw_marts_sql.DIM_STORES_SQL,
     "dim_sellers": raw_marts_sql.DIM_SELLERS_SQL,
     "dim_suppliers": raw_marts_sql.DIM_SUPPLIERS_SQL,
+    "dim_customers": raw_marts_sql.DIM_CUSTOMERS_SQL,
+    "dim_products": raw_marts_sql.DIM_PRODUCTS_SQL,
 }
 
 ORDERED = {"report_top_products", "report_recent_months"}
