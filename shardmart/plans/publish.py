@@ -8,10 +8,11 @@ keeps the five base marts cached while their derived marts are written.
 Each publish writes a mart whole to a new version folder
 ``<target>/<mart>/version=<publish id>``, ordered by its sort key
 (range-partitioned on the key and sorted within each file, so readers can
-skip files by key range), and then appends one line to
-``<target>/_published``.  That line is the commit: readers take the latest
-committed version, so a mart is replaced atomically, a failed write leaves
-the previous version current, and nothing earlier is deleted.  Empty marts
+skip files by key range).  When all marts are written, one line per written
+mart is appended to ``<target>/_published``; that append is the commit.
+Readers take the latest committed version, so the published set changes
+at once, a stopped or failed write leaves the previous version current, and
+nothing earlier is deleted.  Empty marts
 are skipped (the earlier version stays current), a failing mart is recorded
 and does not stop the others, and the job ends with an error if any mart
 failed.
@@ -111,6 +112,7 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     base = target.rstrip("/")
     status: list[tuple] = []
+    commits: list[tuple] = []
     for name, df in marts.items():
         try:
             if df.isEmpty():
@@ -120,12 +122,14 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
             sorted_write(df, MART_SORT_KEYS.get(name, ()), path,
                          files=1 if name not in BASE_MARTS else None)
             rows = spark.read.parquet(path).count()
-            commit = spark.createDataFrame([(name, version, rows, datetime.now(timezone.utc))],
-                                           COMMIT_SCHEMA)
-            commit.coalesce(1).write.mode("append").parquet(f"{base}/{COMMITS}")
+            commits.append((name, version, rows, datetime.now(timezone.utc)))
             status.append((name, "written", rows, None))
         except Exception as exc:  # one failing mart must not stop the others
             status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+    if commits:
+        # One commit for all marts written: readers switch to the new set at once.
+        (spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{base}/{COMMITS}"))
     if raise_on_failure and any(s[1] == "failed" for s in status):
         raise PublishError(status)
     return spark.createDataFrame(status, STATUS_SCHEMA)
