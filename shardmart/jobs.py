@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.measures import money_double
 from .model import PET_LOOKUPS, PRODUCT_LOOKUPS
 from .plans import analytics, enriched, marts, normalise, publish, quality, raw_marts, reports
-from .session import checkpoint_root, scratch_dir
+from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
                              typed_staging_load)
@@ -289,7 +289,7 @@ def raw_rows_quarantine_job(spark, folder):
     """Split shard rows into accepted and quarantined tables; returns the classification."""
     raw = _raw(spark, folder)
     target = scratch_dir(spark, "quarantine")
-    classified = raw_marts.classify_raw_rows(distinct_rows(raw)).checkpoint()
+    classified = materialize(raw_marts.classify_raw_rows(distinct_rows(raw)), "classified-rows")
     raw_marts.write_quarantine(classified, raw.columns, f"{target}/staging", f"{target}/quarantine")
     return raw_marts.read_quarantine(spark, f"{target}/staging", f"{target}/quarantine")
 
@@ -391,7 +391,7 @@ def fact_sales_extract_job(spark, folder):
 def snowflake_decode_consistency_job(spark, folder):
     """Per raw column, rows whose value rebuilt from the snowflake differs."""
     checkpoint_root(spark)
-    rows = _rows(spark, folder).checkpoint()
+    rows = materialize(_rows(spark, folder), "shard-rows")
     return normalise.decode_consistency(rows, normalise.build_snowflake(rows))
 
 

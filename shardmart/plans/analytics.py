@@ -12,7 +12,7 @@ Sketches keep memory per group bounded however many rows a group has:
 
 Customer identity clusters are connected components found by repeated
 min-label propagation over a customer-to-identity-key graph, with lineage
-cut by checkpoints between rounds.
+cut by writing the labels of each round.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import money_sum
+from ..session import materialize
 
 # ------------------------------------------------------ approximate distinct
 
@@ -125,11 +126,11 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     join), then lets every node jump to its label's own label (pointer
     jumping), which halves long chains each round.  Labels only ever
     decrease and always name a node of the same component, so the loop
-    ends when no label changes.  Labels are checkpointed each round so
+    ends when no label changes.  Labels are written each round so
     lineage stays short and a lost executor recomputes only one round.
     """
-    links = links.checkpoint()
-    labels = nodes.select(F.col("customer"), F.col("customer").alias("label")).checkpoint()
+    links = materialize(links, "identity-links")
+    labels = materialize(nodes.select(F.col("customer"), F.col("customer").alias("label")), "labels")
     for _ in range(max_rounds):
         key_min = (links.join(labels, "customer").groupBy("key")
                    .agg(F.min("label").alias("key_label")))
@@ -139,12 +140,11 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
                    .select("customer", "label",
                            F.least("label", F.coalesce("proposed", "label")).alias("next")))
         parents = stepped.select(F.col("customer").alias("next"), F.col("next").alias("jump"))
-        updated = (stepped.join(parents, "next", "left")
-                   .select("customer", F.least("next", F.coalesce("jump", "next")).alias("new_label"),
-                           "label")
-                   .select("customer", F.col("new_label").alias("label"),
-                           (F.col("new_label") < F.col("label")).alias("_changed"))
-                   .checkpoint())
+        updated = materialize(
+            stepped.join(parents, "next", "left")
+            .select("customer", F.least("next", F.coalesce("jump", "next")).alias("new_label"), "label")
+            .select("customer", F.col("new_label").alias("label"),
+                    (F.col("new_label") < F.col("label")).alias("_changed")), "labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

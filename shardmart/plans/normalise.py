@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS, Lookup
 from ..operators.ids import build_lookup, build_lookups, dense_ids, stacked_first_appearance
 from ..operators.runs import consecutive_runs
+from ..session import materialize
 
 STORE_COLUMNS = ("store_name", "store_location", "store_state", "store_phone", "store_email",
                  "store_country", "store_city")
@@ -52,10 +53,10 @@ def _lookup(name: str) -> Lookup:
 def all_value_lookups(rows: DataFrame, lookups) -> dict[str, DataFrame]:
     """Several pet or product lookups built in one pass over the rows.
 
-    The combined lookup is checkpointed (it is small: distinct values), so
-    each table below is a cheap filter of it.
+    The combined lookup is materialised once (it is small: distinct values),
+    so each table below is a cheap filter of it.
     """
-    combined = build_lookups(rows, [lk.source for lk in lookups], "id").checkpoint()
+    combined = materialize(build_lookups(rows, [lk.source for lk in lookups], "id"), "lookups")
     return {lk.table: combined.where(F.col("source") == lk.source)
             .select(F.col("value").cast(rows.schema[lk.source].dataType).alias(lk.value),
                     F.col("id").alias(lk.key))
@@ -277,12 +278,12 @@ def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
     """Write the seventeen tables to ``target/<table>``, every parent before its children.
 
     ``target`` must not hold the tables yet (nothing is overwritten).  The
-    global rows are checkpointed once; each child is built from its parents
+    global rows are materialised once; each child is built from its parents
     as written, so what is stored is exactly what it references.  Returns
     ``(table, write_order, rows)``.
     """
     spark = rows.sparkSession
-    rows = rows.checkpoint()
+    rows = materialize(rows, "shard-rows")
     written: dict[str, DataFrame] = {}
 
     def save(name: str, df: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Building and publishing the marts, and profiling what was published.
 
 ``build_marts`` defines all sixteen marts over one ``valid_sales``.  The
-publish step materialises ``valid_sales`` once (a reliable checkpoint in the
+publish step materialises ``valid_sales`` once (a Parquet table in the
 shared checkpoint folder, so a lost executor does not replay the joins) and
 keeps the five base marts cached while their derived marts are written.
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.measures import readable_size
+from ..session import materialize
 from . import marts as m
 
 # Sort key of each published mart (checked against its columns on write).
@@ -171,7 +172,7 @@ def build_and_publish(spark: SparkSession, valid: DataFrame, target: str,
         failing = failed_checks(audit)
         if failing:
             raise PublishBlocked("constraint checks failed: " + "; ".join(failing))
-    narrow = valid.checkpoint()
+    narrow = materialize(valid, "valid-sales")
     marts = build_marts(narrow)
     for name in BASE_MARTS:
         marts[name].persist()

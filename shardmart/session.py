@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the engine's plans: adaptive execution re-plans joins and
 # coalesces partitions at runtime, and splits skewed join partitions.
@@ -77,3 +77,16 @@ def cluster_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
     }
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan a single
+    time (a checkpoint of an uncached plan computes it twice), stores it
+    columnar and compressed, and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

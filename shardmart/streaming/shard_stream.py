@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import iso_date
 from ..plans.normalise import FACT_COLUMNS
+from ..session import materialize
 from ..sources.shards import DEFAULT_STRIDE, with_global_ids
 
 
@@ -206,7 +207,7 @@ def monthly_revenue_batch(seen_path: str, totals_path: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = BatchTable(spark, seen_path, ["shard"])
-        fresh = fresh_rows(spark, batch, seen, batch_id, stride).checkpoint()
+        fresh = materialize(fresh_rows(spark, batch, seen, batch_id, stride), "fresh-rows")
         parsed = iso_date("sale_date")
         dated = fresh.where(F.year(parsed).between(1901, 2099))
         delta = dated.groupBy(F.year(parsed).cast("int").alias("year"),
@@ -225,7 +226,7 @@ def product_totals_batch(seen_path: str, totals_path: str, stride: int = DEFAULT
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = BatchTable(spark, seen_path, ["shard"])
-        fresh = fresh_rows(spark, batch, seen, batch_id, stride).checkpoint()
+        fresh = materialize(fresh_rows(spark, batch, seen, batch_id, stride), "fresh-rows")
         delta = (fresh.where(F.col("sale_product_id").isNotNull())
                  .groupBy(F.col("sale_product_id").alias("product_id")).agg(
                      F.sum(F.col("sale_total_price").cast("decimal(18,2)")).cast("decimal(28,2)").alias("revenue"),
@@ -276,7 +277,8 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_
                   else spark.createDataFrame([], "source_file string"))
         pending = (raw.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
                    .join(logged, "source_file", "left_anti"))
-        batch_files = pending.orderBy("loaded_at", "source_file").limit(files_per_commit).checkpoint()
+        batch_files = materialize(pending.orderBy("loaded_at", "source_file").limit(files_per_commit),
+                                  "pending-files")
         n = batch_files.count()
         if n == 0:
             break
