@@ -9,10 +9,10 @@ decimal sum of the two-place prices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import is_bad_date_text, iso_date, utc_date
+from ..functions.dates import iso_date, utc_date
 from ..functions.measures import money_mean, money_sum_decimal
 from ..sources.shards import LOCAL_ID_COLUMNS, REFERENCE_STRIDE, shard_number
 from .normalise import STORE_COLUMNS
@@ -158,24 +158,38 @@ QUARANTINE_RULES = ("bad_sale_date", "date_out_of_range", "no_customer_country",
                     "no_seller_country", "name_too_long", "local_id_over_stride", "changed_customer")
 
 
-def classify_raw_rows(rows: DataFrame, stride: int = REFERENCE_STRIDE,
-                      name_limit: int = 50) -> DataFrame:
-    """Distinct raw rows (local ids) with ``accepted`` and the rules each row breaks.
+def changed_customer_flags(rows: DataFrame) -> DataFrame:
+    """``(source_file, id, changed)``: an earlier row of the same file and customer has another email.
 
-    "changed customer" compares a row's email with the earlier rows of the
-    same file and customer id; that window is bounded by the file size.
+    Within a (file, customer) group let ``v1`` be the first row's email and
+    ``p2`` the first row whose email differs from ``v1`` (NULLs compared as
+    values).  Before ``p2`` every row carries ``v1``, so a row there has a
+    differing earlier row exactly when it is not the first row and its email
+    is not ``v1``; from ``p2`` on, two different emails lie behind every row,
+    so one of them differs.  Both ``v1`` and ``p2`` are grouped aggregates
+    (partial, so a group holding a third of all rows is combined map-side),
+    instead of a window that would hold a whole group in one task.
     """
+    group = ["source_file", "sale_customer_id"]
+    keyed = rows.where(F.col("sale_customer_id").isNotNull()).select(*group, "id", "customer_email")
+    first = keyed.groupBy(*group).agg(F.min(F.struct("id", "customer_email")).alias("_first")).select(
+        *group, F.col("_first.id").alias("_p1"), F.col("_first.customer_email").alias("_v1"))
+    with_first = keyed.join(first, group, "inner")
+    differs = ~F.col("customer_email").eqNullSafe(F.col("_v1"))
+    second = with_first.where(differs).groupBy(*group).agg(F.min("id").alias("_p2"))
+    flagged = with_first.join(second, group, "left")
+    changed = ((F.col("_p2").isNotNull() & (F.col("id") > F.col("_p2")))
+               | ((F.col("id") > F.col("_p1")) & differs))
+    return flagged.select("source_file", "id", changed.alias("changed"))
+
+
+def classify_raw_rows(rows: DataFrame, stride: int = REFERENCE_STRIDE,
+                      name_limit: int = 50) -> DataFrame:
+    """Distinct raw rows (local ids) with ``accepted`` and the rules each row breaks."""
     parsed = iso_date("sale_date")
     year = F.year(parsed)
-    earlier = (Window.partitionBy("source_file", "sale_customer_id").orderBy("id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    email = F.col("customer_email")
-    prev_min = F.min(email).over(earlier)
-    prev_max = F.max(email).over(earlier)
-    prev_nulls = F.count(F.when(email.isNull(), 1)).over(earlier)
-    changed = (F.col("sale_customer_id").isNotNull()
-               & ((prev_min.isNotNull() & (email.isNull() | (prev_min != email) | (prev_max != email)))
-                  | ((prev_nulls > 0) & email.isNotNull())))
+    rows = rows.join(changed_customer_flags(rows), ["source_file", "id"], "left")
+    changed = F.coalesce(F.col("changed"), F.lit(False))
     too_long = F.lit(False)
     for c in ("customer_first_name", "customer_last_name", "seller_first_name", "seller_last_name"):
         too_long = too_long | F.coalesce(F.char_length(c) > name_limit, F.lit(False))
@@ -193,7 +207,7 @@ def classify_raw_rows(rows: DataFrame, stride: int = REFERENCE_STRIDE,
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
                        lambda x: x.isNotNull())
-    return (rows.withColumn("reasons", reasons)
+    return (rows.withColumn("reasons", reasons).drop("changed")
             .withColumn("accepted", F.size("reasons") == 0))
 
 

@@ -373,3 +373,15 @@ def test_versioned_totals_replay_and_buckets(spark):
     totals.merge(b1, 1)  # a replayed batch rewrites the same version
     got = {r["k"]: r["n"] for r in totals.current().collect()}
     assert got == {1: 6, 2: 1, 3: 2, 9: 4}
+
+
+def test_changed_customer_flags_made_up_rows(spark):
+    # Made-up rows: two customers of one file with emails changing and NULL.
+    rows = spark.createDataFrame(
+        [("f", 1, 1, "a"), ("f", 2, 1, "a"), ("f", 3, 1, None), ("f", 4, 1, "a"), ("f", 5, 1, "b"),
+         ("f", 6, 2, None), ("f", 7, 2, None), ("f", 8, 2, "x"), ("g", 1, 1, "z")],
+        "source_file string, id long, sale_customer_id long, customer_email string")
+    got = {(r["source_file"], r["id"]): r["changed"]
+           for r in raw_marts.changed_customer_flags(rows).collect()}
+    assert got == {("f", 1): False, ("f", 2): False, ("f", 3): True, ("f", 4): True, ("f", 5): True,
+                   ("f", 6): False, ("f", 7): False, ("f", 8): True, ("g", 1): False}
