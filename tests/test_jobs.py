@@ -14,7 +14,7 @@ from shardmart import jobs
 from shardmart.operators.ids import dense_ids
 from shardmart.operators.runs import consecutive_runs
 from shardmart.operators.topk import top_k_per_group
-from shardmart.plans import analytics, marts, normalise, publish, raw_marts
+from shardmart.plans import analytics, marts, publish, raw_marts
 from shardmart.sources.shards import (StagingLoadError, StrideError, distinct_rows, global_rows,
                                       scan_with_offset, typed_staging_load)
 from shardmart.sources.tables import raw_sales
