@@ -6,10 +6,12 @@ lookups), customer, seller and both countries, and parses the sale date.
 the input of every mart.
 
 Plan shape: each fact and dimension is de-duplicated on its key first (the
-export repeats rows), the fixed-size lookups are broadcast, and the entity
-joins are left to the planner: sort-merge joins on the join keys at scale,
-with adaptive execution splitting the hot product and seller keys and
-turning small sides into broadcasts at runtime.  The date filter of
+export repeats rows), and the fixed-size lookups are broadcast.  The fact
+meets product, customer and seller through ``operators.joins``: keys
+holding more than a small share of the sales (one seller can hold a tenth)
+join through a broadcast of just their dimension rows, and the rest take a
+shuffled join that adaptive execution may still turn into a broadcast at
+runtime.  The date filter of
 ``valid_sales`` only reads ``sale_date`` so Catalyst runs it on the fact
 before any join.
 """
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import in_valid_year_range, iso_date, month_or_default, year_or_default
 from ..functions.measures import money_double, money_sum, rating_double
 from ..model import PRODUCT_LOOKUPS, product_lookup_table
+from ..operators import joins
+from ..operators.joins import hot_keys, split_hot_join
 from ..sources.tables import Warehouse
 
 ENRICHED_COLUMNS = (
@@ -94,10 +98,11 @@ def _join_dimensions(sales: DataFrame, wh: Warehouse) -> DataFrame:
     customers = customers.join(customer_countries, "customer_country_id", "inner")
     sellers = sellers.join(seller_countries, "seller_country_id", "inner")
     products = decoded_products(wh)
-    joined = (sales
-              .join(products, sales["sale_product_id"] == products["id"], "inner")
-              .join(customers, sales["sale_customer_id"] == customers["customer_id"], "inner")
-              .join(sellers, sales["sale_seller_id"] == sellers["seller_id"], "inner"))
+    keys = ["sale_product_id", "sale_customer_id", "sale_seller_id"]
+    hot = hot_keys(wh.sales.select(*keys), keys, min_rows=joins.HOT_KEY_ROWS)
+    joined = split_hot_join(sales, products, "sale_product_id", "id", hot["sale_product_id"])
+    joined = split_hot_join(joined, customers, "sale_customer_id", "customer_id", hot["sale_customer_id"])
+    joined = split_hot_join(joined, sellers, "sale_seller_id", "seller_id", hot["sale_seller_id"])
     return joined.select(*ENRICHED_COLUMNS)
 
 

@@ -385,3 +385,19 @@ def test_changed_customer_flags_made_up_rows(spark):
            for r in raw_marts.changed_customer_flags(rows).collect()}
     assert got == {("f", 1): False, ("f", 2): False, ("f", 3): True, ("f", 4): True, ("f", 5): True,
                    ("f", 6): False, ("f", 7): False, ("f", 8): True, ("g", 1): False}
+
+
+def test_split_hot_join_matches_plain_join(spark, sf001):
+    from shardmart.operators.joins import hot_keys, split_hot_join
+
+    sales = spark.read.parquet(os.path.join(sf001, "wh_sales.parquet")).select(
+        "id", "sale_seller_id", "sale_product_id").distinct()
+    sellers = spark.read.parquet(os.path.join(sf001, "wh_sellers.parquet")).select(
+        F.col("id").alias("seller_id"), "country_id").distinct()
+    hot = hot_keys(sales, ["sale_seller_id", "sale_product_id"], min_rows=50, max_keys=3)
+    assert 0 < len(hot["sale_seller_id"]) <= 3
+    for how in ("inner", "left"):
+        split = split_hot_join(sales, sellers, "sale_seller_id", "seller_id", hot["sale_seller_id"], how)
+        plain = sales.join(sellers, sales["sale_seller_id"] == sellers["seller_id"], how)
+        assert split.count() == plain.count()
+        assert split.exceptAll(plain).count() == 0

@@ -108,3 +108,11 @@ def test_matches_reference_sf001(spark, sf001, con_sf001, name):
 def test_matches_reference_odd(spark, odd, con_odd, name):
     job = getattr(jobs, f"{name}_job")
     assert_same_rows(job(spark, odd), con_odd, CASES[name], ordered=name in ORDERED)
+
+
+def test_enriched_sales_with_hot_keys_split(spark, sf001, con_sf001, monkeypatch):
+    from shardmart.operators import joins
+
+    # Treat every key with more than 30 sales as hot, so both join paths run.
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
+    assert_same_rows(jobs.valid_sales_job(spark, sf001), con_sf001, enriched.VALID_SALES_SQL)
