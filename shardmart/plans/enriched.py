@@ -144,9 +144,14 @@ def sales_rejection_summary(wh: Warehouse) -> DataFrame:
                                  .withColumnRenamed("_country_ok", "_seller_country_ok")),
                      "_seller_country_id", "left")
                .select("sale_seller_id", F.lit(True).alias("_seller_ok"), "_seller_country_ok"))
-    flagged = (sales.join(products, "sale_product_id", "left")
-               .join(customers, "sale_customer_id", "left")
-               .join(sellers, "sale_seller_id", "left"))
+    keys = ["sale_product_id", "sale_customer_id", "sale_seller_id"]
+    hot = hot_keys(wh.sales.select(*keys), keys, min_rows=joins.HOT_KEY_ROWS)
+    products = products.withColumnRenamed("sale_product_id", "_pid")
+    customers = customers.withColumnRenamed("sale_customer_id", "_cid")
+    sellers = sellers.withColumnRenamed("sale_seller_id", "_sid")
+    flagged = split_hot_join(sales, products, "sale_product_id", "_pid", hot["sale_product_id"], "left")
+    flagged = split_hot_join(flagged, customers, "sale_customer_id", "_cid", hot["sale_customer_id"], "left")
+    flagged = split_hot_join(flagged, sellers, "sale_seller_id", "_sid", hot["sale_seller_id"], "left")
     reason = (F.when(F.col("_product_ok").isNull(), "no_product")
               .when(F.col("_customer_ok").isNull(), "no_customer")
               .when(F.col("_seller_ok").isNull(), "no_seller")

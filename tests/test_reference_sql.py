@@ -116,3 +116,5 @@ def test_enriched_sales_with_hot_keys_split(spark, sf001, con_sf001, monkeypatch
     # Treat every key with more than 30 sales as hot, so both join paths run.
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
     assert_same_rows(jobs.valid_sales_job(spark, sf001), con_sf001, enriched.VALID_SALES_SQL)
+    assert_same_rows(jobs.sales_rejection_summary_job(spark, sf001), con_sf001,
+                     enriched.SALES_REJECTION_SUMMARY_SQL)
