@@ -50,13 +50,16 @@ def _lookup(name: str) -> Lookup:
     raise KeyError(name)
 
 
-def all_value_lookups(rows: DataFrame, lookups) -> dict[str, DataFrame]:
+def all_value_lookups(rows: DataFrame, lookups, store: bool = False) -> dict[str, DataFrame]:
     """Several pet or product lookups built in one pass over the rows.
 
-    The combined lookup is materialised once (it is small: distinct values),
-    so each table below is a cheap filter of it.
+    With ``store``, the combined lookup (small: distinct values) is written
+    once, so several writers can each take a cheap filter of it; otherwise
+    it stays part of the caller's plan.
     """
-    combined = materialize(build_lookups(rows, [lk.source for lk in lookups], "id"), "lookups")
+    combined = build_lookups(rows, [lk.source for lk in lookups], "id")
+    if store:
+        combined = materialize(combined, "lookups")
     return {lk.table: combined.where(F.col("source") == lk.source)
             .select(F.col("value").cast(rows.schema[lk.source].dataType).alias(lk.value),
                     F.col("id").alias(lk.key))
@@ -294,13 +297,13 @@ def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
     save("countries", dim_countries(rows))
     save("cities", dim_cities(rows))
     save("stores", dim_stores(rows, written["countries"], written["cities"]))
-    for table, lookup in all_value_lookups(rows, PET_LOOKUPS).items():
+    for table, lookup in all_value_lookups(rows, PET_LOOKUPS, store=True).items():
         save(table, lookup)
     save("customers", dim_customers(rows, written["pet_types"], written["pet_breeds"],
                                     written["pet_categories"], written["countries"]))
     save("sellers", dim_sellers(rows, written["countries"]))
     save("suppliers", dim_suppliers(rows, written["countries"], written["cities"]))
-    for table, lookup in all_value_lookups(rows, PRODUCT_LOOKUPS).items():
+    for table, lookup in all_value_lookups(rows, PRODUCT_LOOKUPS, store=True).items():
         save(table, lookup)
     save("products", dim_products(rows, {lk.table: written[lk.table] for lk in PRODUCT_LOOKUPS}))
     save("sales", fact_sales(rows))
