@@ -14,7 +14,7 @@ from shardmart import jobs
 from shardmart.operators.ids import dense_ids
 from shardmart.operators.runs import consecutive_runs
 from shardmart.operators.topk import top_k_per_group
-from shardmart.plans import analytics, marts, publish, raw_marts
+from shardmart.plans import analytics, marts, normalise, publish, raw_marts
 from shardmart.sources.shards import (StagingLoadError, StrideError, distinct_rows, global_rows,
                                       scan_with_offset, typed_staging_load)
 from shardmart.sources.tables import raw_sales
@@ -401,3 +401,12 @@ def test_split_hot_join_matches_plain_join(spark, sf001):
         plain = sales.join(sellers, sales["sale_seller_id"] == sellers["seller_id"], how)
         assert split.count() == plain.count()
         assert split.exceptAll(plain).count() == 0
+
+
+def test_lookup_ids_survive_repartitioning(spark, sf001):
+    rows = global_rows(raw_sales(spark, sf001))
+    few = normalise.dim_lookup(rows.repartition(2), "product_names")
+    many = normalise.dim_lookup(rows.repartition(23, "customer_email"), "product_names")
+    assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
+    ids = sorted(r["product_name_id"] for r in few.collect())
+    assert ids == list(range(1, len(ids) + 1))
