@@ -74,14 +74,18 @@ def _misra_gries(counters: int):
     """
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch["id"].value_counts()
             held = held.add(counts, fill_value=0).astype("int64")
             if len(held) > counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
                 held = held - cut
                 held = held[held > 0]
-        yield pd.DataFrame({"id": held.index.astype("int64"), "count": held.values.astype("int64")})
+        # The partition's row count travels as a row with a NULL id.
+        yield pd.DataFrame({"id": pd.array(list(held.index.astype("int64")) + [None], dtype="Int64"),
+                            "count": list(held.values.astype("int64")) + [rows]})
     return summarise
 
 
@@ -94,10 +98,12 @@ def approx_top_products(valid: DataFrame, share: float = 0.01, error: float = 0.
     product above ``share`` and none at or below ``share - error``.
     """
     counters = int(2 / error) + 1
-    keys = valid.where(F.col("id").isNotNull()).select("id")
-    total = valid.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    summaries = keys.mapInPandas(_misra_gries(counters), "id long, count long")
-    merged = summaries.groupBy("id").agg(F.sum("count").alias("approx_sales"))
+    # Every valid sale is one row here (NULL product ids too, as they count in N).
+    summaries = materialize(valid.select("id").mapInPandas(_misra_gries(counters), "id long, count long"),
+                            "heavy-hitter-summaries")
+    total = summaries.where(F.col("id").isNull()).agg(F.sum("count").alias("n")).first()["n"] or 0
+    merged = (summaries.where(F.col("id").isNotNull())
+              .groupBy("id").agg(F.sum("count").alias("approx_sales")))
     return merged.where(F.col("approx_sales") > F.lit((share - error / 2) * total)).select(
         "id", F.col("approx_sales").cast("bigint").alias("approx_sales"))
 
@@ -167,13 +173,14 @@ def customer_identity_clusters(rows: DataFrame) -> DataFrame:
 def customer_segments(valid: DataFrame) -> DataFrame:
     """Recency, frequency and spend scores (1-4 by quartile) and a named segment.
 
-    Quartile cut points come from one ``percentile_approx`` aggregate; the
-    nine cut points are the only values brought to the driver.
+    The per-customer table is written once; the latest purchase date and
+    the quartile cut points (one ``percentile_approx`` aggregate) are the
+    only values brought to the driver.
     """
-    per = valid.groupBy("customer_id").agg(
+    per = materialize(valid.groupBy("customer_id").agg(
         F.max("parsed_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
-        money_sum("sale_total_price").alias("monetary"))
-    as_of = valid.agg(F.max("parsed_date").alias("d")).first()["d"]
+        money_sum("sale_total_price").alias("monetary")), "customer-rfm")
+    as_of = per.agg(F.max("last_purchase").alias("d")).first()["d"]
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_purchase")))
     cuts = per.agg(
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("r"),
@@ -207,9 +214,9 @@ def monthly_revenue_forecast(time_analysis_df: DataFrame, horizon: int = 12) ->
     month's index is its mean ratio of actual to trend.  All inputs are the
     monthly aggregate, a few hundred rows at most.
     """
-    series = time_analysis_df.select(
+    series = materialize(time_analysis_df.select(
         (F.col("year") * 12 + F.col("month") - 1).cast("bigint").alias("t"), "month",
-        F.col("monthly_revenue").alias("y")).where(F.col("y").isNotNull())
+        F.col("monthly_revenue").alias("y")).where(F.col("y").isNotNull()), "monthly-series")
     # The fitted line is three numbers; they are the only values brought back.
     fit = series.agg(F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
                      F.max("t").alias("last_t")).first()
