@@ -158,3 +158,14 @@ def typed_staging_load(raw: DataFrame, date_cols: Sequence[str] = RAW_DATE_COLUM
         if counts[c]:
             raise StagingLoadError(f"column {c}: {counts[c]} value(s) are not yyyy-MM-dd dates")
     return raw.withColumns({c: iso_date(cleaned[c]) for c in date_cols})
+
+
+def load_typed_shards(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str,
+                      date_cols: Sequence[str] = RAW_DATE_COLUMNS) -> DataFrame:
+    """CSV shards into the typed staging table, all or nothing.
+
+    Values are read with the given schema in fail-fast mode (a value that
+    does not fit its column fails the read), ids are kept local, and the
+    text date columns become dates under the rules of :func:`typed_staging_load`.
+    """
+    return typed_staging_load(read_csv_shards(spark, paths, schema=schema), date_cols)

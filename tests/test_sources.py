@@ -74,3 +74,23 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24000
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_typed_csv_load_all_or_nothing(spark):
+    import pytest
+
+    from shardmart.sources.shards import StagingLoadError, load_typed_shards
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    schema = "id bigint, sale_date string, sale_total_price decimal(18,2)"
+    # Made-up shard files: one clean, one with a date in another layout.
+    with open(os.path.join(folder, "pet_sales.csv"), "w") as f:
+        f.write("id,sale_date,sale_total_price\n1,2021-03-04,10.50\n2,,3.00\n")
+    good = load_typed_shards(spark, [os.path.join(folder, "pet_sales.csv")], schema, ["sale_date"])
+    rows = sorted(good.collect(), key=lambda r: r["id"])
+    assert str(rows[0]["sale_date"]) == "2021-03-04" and rows[1]["sale_date"] is None
+    with open(os.path.join(folder, "pet_sales (1).csv"), "w") as f:
+        f.write("id,sale_date,sale_total_price\n1,3/4/2021,1.00\n")
+    with pytest.raises(StagingLoadError):
+        load_typed_shards(spark, [os.path.join(folder, "pet_sales.csv"),
+                                  os.path.join(folder, "pet_sales (1).csv")], schema, ["sale_date"])
