@@ -30,15 +30,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """Lazily bound warehouse tables under one folder."""
+    """Lazily bound warehouse tables under one folder.
+
+    ``layout`` maps a table name to its path below ``base``; by default the
+    export layout ``<name>.parquet`` is used.
+    """
 
     spark: SparkSession
     base: str
+    layout: dict | None = None
     _cache: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            if self.layout is None:
+                self._cache[name] = read_table(self.spark, self.base, name)
+            else:
+                self._cache[name] = self.spark.read.parquet(f"{self.base.rstrip('/')}/{self.layout[name]}")
         return self._cache[name]
 
     @property
@@ -69,3 +77,9 @@ def warehouse(spark: SparkSession, base: str) -> Warehouse:
 def raw_sales(spark: SparkSession, base: str) -> DataFrame:
     """The raw shard rows as exported (one row per sale, all attributes)."""
     return read_table(spark, base, RAW_SALES_TABLE)
+
+
+def snowflake_warehouse(spark: SparkSession, target: str) -> Warehouse:
+    """The tables written by the normalising job, bound under the warehouse names."""
+    layout = {name: name[len("wh_"):] for name in WAREHOUSE_TABLES}
+    return Warehouse(spark, target, layout)

@@ -410,3 +410,21 @@ def test_lookup_ids_survive_repartitioning(spark, sf001):
     assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
     ids = sorted(r["product_name_id"] for r in few.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_marts_run_over_the_built_snowflake(spark, sf001):
+    from shardmart.plans import enriched, quality
+    from shardmart.sources.tables import snowflake_warehouse
+
+    target = tempfile.mkdtemp(prefix="run-") + "/snowflake"
+    status = normalise.write_snowflake(global_rows(raw_sales(spark, sf001)), target).toPandas()
+    assert len(status) == 17
+    wh = snowflake_warehouse(spark, target)
+    assert quality.check_foreign_key(wh).count() == 0
+    assert quality.check_primary_key(wh).count() == 0
+    valid = enriched.valid_sales(wh)
+    built = publish.build_marts(valid)
+    totals = quality.revenue_reconciliation(valid, built).toPandas()
+    assert totals["matches"].all() and totals["total"].iloc[0] > 0
+    rows = global_rows(raw_sales(spark, sf001))
+    assert enriched.enriched_sales(wh).count() <= rows.count()
