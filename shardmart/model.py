@@ -83,8 +83,8 @@ WAREHOUSE_FOREIGN_KEYS = (
 DEFAULT_TEXT_LENGTH = 50
 TEXT_LENGTH_EXCEPTIONS = {("wh_products", "description"): 1024}
 
-# Columns declared as 32-bit integers (ids, ages, quantities, review counts).
-INT32_COLUMN_SUFFIXES = ("id",)
+# Columns declared as 32-bit integers besides every id column (``id``,
+# ``*_id``): ages, quantities and review counts.
 INT32_COLUMN_NAMES = ("age", "quantity", "sale_quantity", "reviews")
 
 # Text columns that must hold a yyyy-MM-dd day.
