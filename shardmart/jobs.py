@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.measures import money_double
-from .model import PET_LOOKUPS, PRODUCT_LOOKUPS
+from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
 from .plans import analytics, enriched, marts, normalise, publish, quality, raw_marts, reports
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
@@ -260,13 +260,36 @@ def revenue_reconciliation_job(spark, folder):
 
 # ------------------------------------------------------------- shard rows
 
+# Shard columns read by the supplier, store and customer-identity jobs.
+SUPPLIER_COLUMNS = ["supplier_name", "supplier_email", "supplier_country", "product_price", "product_name",
+                    "sale_total_price", "sale_quantity"]
+STORE_SALE_COLUMNS = ["store_name", "store_location", "store_state", "store_phone", "store_email",
+                      "store_country", "store_city", "sale_total_price"]
+CUSTOMER_IDENTITY_COLUMNS = ["customer_first_name", "customer_last_name", "customer_email",
+                             "customer_country", "customer_postal_code"]
+
+
 def _raw(spark, folder):
     return raw_sales(spark, folder)
 
 
-def _rows(spark, folder, stride=DEFAULT_STRIDE):
-    """Distinct shard rows with global ids (validated against the stride)."""
-    return global_rows(_raw(spark, folder), stride=stride)
+def _rows(spark, folder, columns=None, stride=DEFAULT_STRIDE):
+    """Distinct shard rows with global ids (validated against the stride).
+
+    ``columns`` names what the job reads; the de-duplicating shuffle then
+    carries only those (and the ids), not the long text columns.
+    """
+    return global_rows(_raw(spark, folder), columns=columns, stride=stride)
+
+
+def _lookup_table(spark, folder, table):
+    """A pet or product lookup built from the one shard column it reads."""
+    return normalise.dim_lookup(_rows(spark, folder, [normalise.lookup_source(table)]), table)
+
+
+def _distinct(spark, folder, columns):
+    """Distinct shard rows (local ids) carrying only ``columns``."""
+    return distinct_rows(_raw(spark, folder), columns)
 
 
 def shard_scan_with_offset_job(spark, folder, stride=DEFAULT_STRIDE):
@@ -296,69 +319,69 @@ def raw_rows_quarantine_job(spark, folder):
 
 def dim_countries_job(spark, folder):
     """Country lookup from four country columns, numbered column by column."""
-    return normalise.dim_countries(_rows(spark, folder))
+    return normalise.dim_countries(_rows(spark, folder, COUNTRY_SOURCES))
 
 
 def dim_cities_job(spark, folder):
     """City lookup from store and supplier cities, numbered column by column."""
-    return normalise.dim_cities(_rows(spark, folder))
+    return normalise.dim_cities(_rows(spark, folder, CITY_SOURCES))
 
 
 def dim_stores_job(spark, folder):
     """Store dimension: each distinct seven-column store with country and city ids."""
-    rows = _rows(spark, folder)
+    rows = _rows(spark, folder, [*normalise.STORE_COLUMNS, *COUNTRY_SOURCES, *CITY_SOURCES])
     return normalise.dim_stores(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
 
 
 def dim_pet_types_job(spark, folder):
     """Pet type lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "pet_types")
+    return _lookup_table(spark, folder, "pet_types")
 
 
 def dim_pet_breeds_job(spark, folder):
     """Pet breed lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "pet_breeds")
+    return _lookup_table(spark, folder, "pet_breeds")
 
 
 def dim_pet_categories_job(spark, folder):
     """Pet category lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "pet_categories")
+    return _lookup_table(spark, folder, "pet_categories")
 
 
 def dim_product_names_job(spark, folder):
     """Product name lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_names")
+    return _lookup_table(spark, folder, "product_names")
 
 
 def dim_product_categories_job(spark, folder):
     """Product category lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_categories")
+    return _lookup_table(spark, folder, "product_categories")
 
 
 def dim_product_sizes_job(spark, folder):
     """Product size lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_sizes")
+    return _lookup_table(spark, folder, "product_sizes")
 
 
 def dim_product_colors_job(spark, folder):
     """Product color lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_colors")
+    return _lookup_table(spark, folder, "product_colors")
 
 
 def dim_product_brands_job(spark, folder):
     """Product brand lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_brands")
+    return _lookup_table(spark, folder, "product_brands")
 
 
 def dim_product_materials_job(spark, folder):
     """Product material lookup, NULL a member, by first appearance."""
-    return normalise.dim_lookup(_rows(spark, folder), "product_materials")
+    return _lookup_table(spark, folder, "product_materials")
 
 
 def dim_customers_job(spark, folder):
     """Customer dimension: first row per global customer id, with pet and country ids."""
     checkpoint_root(spark)
-    rows = _rows(spark, folder)
+    rows = _rows(spark, folder, [*normalise.CUSTOMER_ATTRS, *COUNTRY_SOURCES])
     pets = normalise.all_value_lookups(rows, PET_LOOKUPS)
     return normalise.dim_customers(rows, pets["pet_types"], pets["pet_breeds"], pets["pet_categories"],
                                    normalise.dim_countries(rows))
@@ -366,26 +389,26 @@ def dim_customers_job(spark, folder):
 
 def dim_sellers_job(spark, folder):
     """Seller dimension: first row per global seller id, with country id."""
-    rows = _rows(spark, folder)
+    rows = _rows(spark, folder, [*normalise.SELLER_ATTRS, *COUNTRY_SOURCES])
     return normalise.dim_sellers(rows, normalise.dim_countries(rows))
 
 
 def dim_suppliers_job(spark, folder):
     """Supplier table: one row per distinct shard row, numbered by row order."""
-    rows = _rows(spark, folder)
+    rows = _rows(spark, folder, [*normalise.SUPPLIER_ATTRS, *COUNTRY_SOURCES, *CITY_SOURCES])
     return normalise.dim_suppliers(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
 
 
 def dim_products_job(spark, folder):
     """Product dimension: first row per global product id, with six lookup ids."""
     checkpoint_root(spark)
-    rows = _rows(spark, folder)
+    rows = _rows(spark, folder, normalise.PRODUCT_ATTRS)
     return normalise.dim_products(rows, normalise.all_value_lookups(rows, PRODUCT_LOOKUPS))
 
 
 def fact_sales_extract_job(spark, folder):
     """Sales fact: one row per distinct shard row with global ids."""
-    return normalise.fact_sales(_rows(spark, folder))
+    return normalise.fact_sales(_rows(spark, folder, normalise.FACT_COLUMNS))
 
 
 def snowflake_decode_consistency_job(spark, folder):
@@ -397,57 +420,57 @@ def snowflake_decode_consistency_job(spark, folder):
 
 def customer_history_scd2_job(spark, folder):
     """Version history of each customer's attributes across their rows."""
-    return normalise.customer_history_scd2(_rows(spark, folder))
+    return normalise.customer_history_scd2(_rows(spark, folder, normalise.HISTORY_ATTRS))
 
 
 def supplier_top_revenue_job(spark, folder):
     """The five suppliers whose products brought the most revenue."""
-    return raw_marts.supplier_top_revenue(distinct_rows(_raw(spark, folder)))
+    return raw_marts.supplier_top_revenue(_distinct(spark, folder, SUPPLIER_COLUMNS))
 
 
 def supplier_avg_product_price_job(spark, folder):
     """Per supplier: mean product price and distinct products."""
-    return raw_marts.supplier_avg_product_price(distinct_rows(_raw(spark, folder)))
+    return raw_marts.supplier_avg_product_price(_distinct(spark, folder, SUPPLIER_COLUMNS))
 
 
 def supplier_country_sales_job(spark, folder):
     """Sales, revenue and units by supplier country."""
-    return raw_marts.supplier_country_sales(distinct_rows(_raw(spark, folder)))
+    return raw_marts.supplier_country_sales(_distinct(spark, folder, SUPPLIER_COLUMNS))
 
 
 def store_top_revenue_job(spark, folder):
     """The five real stores with the most revenue."""
-    return raw_marts.store_top_revenue(distinct_rows(_raw(spark, folder)))
+    return raw_marts.store_top_revenue(_distinct(spark, folder, STORE_SALE_COLUMNS))
 
 
 def store_city_country_sales_job(spark, folder):
     """Sales, revenue and stores by store country and city."""
-    return raw_marts.store_city_country_sales(distinct_rows(_raw(spark, folder)))
+    return raw_marts.store_city_country_sales(_distinct(spark, folder, STORE_SALE_COLUMNS))
 
 
 def store_avg_sale_job(spark, folder):
     """Per real store: sales and mean sale amount."""
-    return raw_marts.store_avg_sale(distinct_rows(_raw(spark, folder)))
+    return raw_marts.store_avg_sale(_distinct(spark, folder, STORE_SALE_COLUMNS))
 
 
 def pet_category_revenue_job(spark, folder):
     """Per pet category: sales, revenue and distinct buyers."""
-    return raw_marts.pet_category_revenue(_rows(spark, folder))
+    return raw_marts.pet_category_revenue(_rows(spark, folder, ["pet_category", "sale_total_price"]))
 
 
 def late_sales_by_delay_job(spark, folder):
     """Sales and revenue by days between sale and file load."""
-    return raw_marts.late_sales_by_delay(distinct_rows(_raw(spark, folder)))
+    return raw_marts.late_sales_by_delay(_distinct(spark, folder, ["sale_date", "loaded_at", "sale_total_price"]))
 
 
 def repeat_customer_attribute_conflicts_job(spark, folder):
     """Customers whose rows disagree on their attributes."""
-    return raw_marts.repeat_customer_attribute_conflicts(_rows(spark, folder))
+    return raw_marts.repeat_customer_attribute_conflicts(_rows(spark, folder, CUSTOMER_IDENTITY_COLUMNS))
 
 
 def raw_valid_sales_job(spark, folder):
     """The marts' input projected straight from shard rows."""
-    return raw_marts.raw_valid_sales(_rows(spark, folder))
+    return raw_marts.raw_valid_sales(_rows(spark, folder, raw_marts.RAW_VALID_COLUMNS))
 
 
 def raw_product_sales_job(spark, folder):
@@ -475,7 +498,7 @@ def approx_top_products_job(spark, folder):
 def customer_identity_clusters_job(spark, folder):
     """Global customers of the same person, linked by email or name and postcode."""
     checkpoint_root(spark)
-    return analytics.customer_identity_clusters(_rows(spark, folder))
+    return analytics.customer_identity_clusters(_rows(spark, folder, CUSTOMER_IDENTITY_COLUMNS))
 
 
 def customer_segments_job(spark, folder):
@@ -514,7 +537,7 @@ def fact_sales_upsert_job(spark, folder):
     target = warehouse(spark, folder).sales.select(
         "id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
         money_double("sale_total_price").alias("sale_total_price")).distinct()
-    source = normalise.fact_sales(_rows(spark, folder)).withColumn(
+    source = normalise.fact_sales(_rows(spark, folder, normalise.FACT_COLUMNS)).withColumn(
         "sale_total_price", F.col("sale_total_price").cast("double"))
     merged = shard_stream.upsert_by_key(target, source, "id")
     path = scratch_dir(spark, "sales-merged")

@@ -66,6 +66,11 @@ def all_value_lookups(rows: DataFrame, lookups, store: bool = False) -> dict[str
             for lk in lookups}
 
 
+def lookup_source(table: str) -> str:
+    """Raw shard column a pet or product lookup is built from."""
+    return _lookup(table).source
+
+
 def dim_lookup(rows: DataFrame, table: str) -> DataFrame:
     """Build the pet or product lookup named ``table`` (e.g. ``product_names``)."""
     return value_lookup(rows, _lookup(table))
@@ -133,6 +138,10 @@ def dim_sellers(rows: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("sale_seller_id").alias("id"), "country_id")
 
 
+SUPPLIER_ATTRS = ["supplier_name", "supplier_contact", "supplier_email", "supplier_phone", "supplier_address",
+                  "supplier_country", "supplier_city"]
+
+
 def dim_suppliers(rows: DataFrame, countries: DataFrame, cities: DataFrame) -> DataFrame:
     """One supplier row per distinct raw row (suppliers are not de-duplicated)."""
     sup = rows.select(F.col("id").alias("_row"), "supplier_name", "supplier_contact", "supplier_email",

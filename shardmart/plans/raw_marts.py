@@ -111,6 +111,10 @@ def late_sales_by_delay(rows: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- short-route marts
 
+RAW_VALID_COLUMNS = ["sale_date", "customer_country", "seller_country", "product_name", "product_category",
+                     "product_brand", "product_rating", "product_reviews", "sale_quantity", "sale_total_price"]
+
+
 def raw_valid_sales(rows: DataFrame) -> DataFrame:
     """The marts' input straight from shard rows (global ids, the row's own values)."""
     parsed = iso_date("sale_date")
