@@ -103,7 +103,8 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     """Write each non-empty mart as a new version; return one status row per mart.
 
     ``row_count`` is counted on the written files (a footer-only scan), so
-    it is exactly what was published.
+    it is exactly what was published; a mart that wrote no rows is not
+    committed and reported as skipped.
     """
     import time
     import uuid
@@ -116,13 +117,14 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     commits: list[tuple] = []
     for name, df in marts.items():
         try:
-            if df.isEmpty():
-                status.append((name, "skipped_empty", 0, None))
-                continue
             path = f"{base}/{name}/version={version}"
             sorted_write(df, MART_SORT_KEYS.get(name, ()), path,
                          files=1 if name not in BASE_MARTS else None)
             rows = spark.read.parquet(path).count()
+            if rows == 0:
+                # Never committed, so the earlier version stays current.
+                status.append((name, "skipped_empty", 0, None))
+                continue
             commits.append((name, version, rows, datetime.now(timezone.utc)))
             status.append((name, "written", rows, None))
         except Exception as exc:  # one failing mart must not stop the others
