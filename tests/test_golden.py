@@ -155,3 +155,37 @@ def test_normaliser_golden(spark, golden_shards):
     assert cust == {1: (1, 1), 2: (None, 2), 1001: (2, 3), 1002: (1, 2)}
     assert sorted(r["id"] for r in tables["suppliers"].collect()) == [1, 2, 3, 4]
     assert sorted(r["id"] for r in tables["products"].collect()) == [1, 2, 1001, 1002]
+
+
+def test_planted_constraint_violations(spark, golden):
+    from shardmart.plans import quality
+    from shardmart.sources.tables import warehouse
+
+    # Made-up sellers: a repeated key, a NULL key, an orphan country,
+    # a NULL country (allowed), a 51-character name and a key beyond 32 bits.
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(golden):
+        if name != "wh_sellers.parquet":
+            spark.read.parquet(os.path.join(golden, name)).write.parquet(os.path.join(folder, name))
+    _write(spark, folder, "wh_sellers", [
+        ("S", "One", "s1@x", "9", 1, 2), ("S", "One", "s1@x", "9", 1, 2), ("S", "Null", "n@x", "7", None, 1),
+        ("S", "Orphan", "o@x", "6", 5, 99), ("S", "NoCountry", "c@x", "5", 6, None),
+        ("x" * 51, "Long", "l@x", "4", 7, 1), ("S", "Big", "b@x", "3", 2 ** 40, 1),
+        ("S", "Two", "s2@x", "8", 2, 1)],
+        "first_name string, last_name string, email string, postal_code string, id long, country_id long")
+    wh = warehouse(spark, folder)
+    pk = {(r["table"], r["key_value"]): r["rows"] for r in quality.check_primary_key(wh).collect()}
+    assert pk == {("wh_sellers", 1): 2}
+    nn = {(r["table"], r["column"]): r["nulls"] for r in quality.check_not_null(wh).collect()}
+    assert nn[("wh_sellers", "id")] == 1 and nn[("wh_sales", "id")] == 0
+    fk = {(r["child_table"], r["child_column"], r["value"]): r["rows"]
+          for r in quality.check_foreign_key(wh).collect()}
+    assert fk == {("wh_sellers", "country_id", 99): 1}
+    types = {(r["table"], r["column"], r["rule"]): r["violations"]
+             for r in quality.check_column_types(wh).collect()}
+    assert types[("wh_sellers", "first_name", "too_long")] == 1
+    assert types[("wh_sellers", "id", "int32_overflow")] == 1
+    assert types[("wh_sales", "sale_date", "bad_date_text")] == 1
+    audit = quality.warehouse_constraint_audit(wh)
+    failing = {(r["check"], r["table"], r["column"]) for r in audit.where(~F.col("passed")).collect()}
+    assert ("primary_key", "wh_sellers", "id") in failing and ("foreign_key", "wh_sellers", "country_id") in failing
