@@ -94,3 +94,29 @@ def test_typed_csv_load_all_or_nothing(spark):
     with pytest.raises(StagingLoadError):
         load_typed_shards(spark, [os.path.join(folder, "pet_sales.csv"),
                                   os.path.join(folder, "pet_sales (1).csv")], schema, ["sale_date"])
+
+
+def test_csv_quoting_and_bad_numbers(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up shard text with quoting edge cases.
+    text = ('id,customer_first_name,customer_postal_code,note,sale_quantity\n'
+            '1,"Smith, Jr.",01234,"He said ""hi""",2\n'
+            '2,,00077,"two\nlines",3\n'
+            '3,NA,10001,plain,\n')
+    path = os.path.join(folder, "pet_sales (4).csv")
+    with open(path, "w") as f:
+        f.write(text)
+    schema = "id bigint, customer_first_name string, customer_postal_code string, note string, sale_quantity int"
+    rows = {r["id"]: r for r in read_csv_shards(spark, [path], schema=schema).collect()}
+    assert rows[1]["customer_first_name"] == "Smith, Jr." and rows[1]["note"] == 'He said "hi"'
+    assert rows[1]["customer_postal_code"] == "01234" and rows[2]["note"] == "two\nlines"
+    assert rows[2]["customer_first_name"] is None and rows[3]["customer_first_name"] == "NA"
+    assert rows[3]["sale_quantity"] is None and rows[1]["source_file"] == "pet_sales (4).csv"
+    nulls = read_csv_shards(spark, [path], schema=schema, null_values=["NA"]).where(F.col("id") == 3)
+    assert nulls.first()["customer_first_name"] is None
+    with open(path, "a") as f:
+        f.write("4,Bad,1,x,many\n")
+    with pytest.raises(Exception):
+        read_csv_shards(spark, [path], schema=schema).collect()
