@@ -89,14 +89,15 @@ def _join_dimensions(sales: DataFrame, wh: Warehouse) -> DataFrame:
     sellers = (wh.sellers.select(F.col("id").alias("seller_id"),
                                  F.col("country_id").alias("seller_country_id"))
                .distinct())
-    customer_countries = F.broadcast(countries.select(
-        F.col("country_id").alias("customer_country_id"), F.col("country").alias("customer_country")))
-    seller_countries = F.broadcast(countries.select(
-        F.col("country_id").alias("seller_country_id"), F.col("country").alias("seller_country")))
-    # Country lookups are fixed size: resolve them on the dimension side,
-    # before the dimensions meet the fact.
-    customers = customers.join(customer_countries, "customer_country_id", "inner")
-    sellers = sellers.join(seller_countries, "seller_country_id", "inner")
+    # The country lookup is fixed size: broadcast it once (both joins share
+    # the same broadcast) and resolve it on the dimension side, before the
+    # dimensions meet the fact.
+    countries = F.broadcast(countries)
+    customers = (customers.join(countries, customers["customer_country_id"] == countries["country_id"])
+                 .select("customer_id", "customer_first_name", "customer_last_name",
+                         F.col("country").alias("customer_country")))
+    sellers = (sellers.join(countries, sellers["seller_country_id"] == countries["country_id"])
+               .select("seller_id", F.col("country").alias("seller_country")))
     products = decoded_products(wh)
     keys = ["sale_product_id", "sale_customer_id", "sale_seller_id"]
     hot = hot_keys(wh.sales.select(*keys), keys, min_rows=joins.HOT_KEY_ROWS)
