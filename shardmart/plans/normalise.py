@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ..model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS, Lookup
 from ..operators.ids import build_lookup, build_lookups, dense_ids, stacked_first_appearance
+from ..operators import joins
+from ..operators.joins import hot_keys, split_hot_join
 from ..operators.runs import consecutive_runs
 from ..session import materialize
 
@@ -259,10 +261,12 @@ def decode_consistency(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFra
         F.col("release_date").alias("p_release_date"), F.col("expiry_date").alias("p_expiry_date"),
         "p_name", "p_category", "p_size", "p_color", "p_brand", "p_material")
     fact = tables["sales"].select(*[F.col(c).alias("f_" + c) for c in FACT_COLUMNS])
-    rebuilt = (rows.join(fact, rows["id"] == fact["f_id"], "left")
-               .join(customers, F.col("f_sale_customer_id") == customers["_cid"], "left")
-               .join(sellers, F.col("f_sale_seller_id") == sellers["_sid"], "left")
-               .join(products, F.col("f_sale_product_id") == products["_pid"], "left"))
+    keys = ["sale_customer_id", "sale_seller_id", "sale_product_id"]
+    hot = hot_keys(rows.select(*keys), keys, min_rows=joins.HOT_KEY_ROWS)
+    rebuilt = rows.join(fact, rows["id"] == fact["f_id"], "left")
+    rebuilt = split_hot_join(rebuilt, customers, "f_sale_customer_id", "_cid", hot["sale_customer_id"], "left")
+    rebuilt = split_hot_join(rebuilt, sellers, "f_sale_seller_id", "_sid", hot["sale_seller_id"], "left")
+    rebuilt = split_hot_join(rebuilt, products, "f_sale_product_id", "_pid", hot["sale_product_id"], "left")
     counts = rebuilt.agg(*[F.count_if(~F.col(raw).eqNullSafe(F.col(built))).alias(raw)
                            for raw, built in DECODED_COLUMNS.items()])
     return counts.unpivot([], list(DECODED_COLUMNS), "column", "mismatches")

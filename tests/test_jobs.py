@@ -428,3 +428,13 @@ def test_marts_run_over_the_built_snowflake(spark, sf001):
     assert totals["matches"].all() and totals["total"].iloc[0] > 0
     rows = global_rows(raw_sales(spark, sf001))
     assert enriched.enriched_sales(wh).count() <= rows.count()
+
+
+def test_decode_consistency_with_hot_keys_split(spark, odd, monkeypatch):
+    from shardmart.operators import joins
+
+    plain = {r["column"]: r["mismatches"] for r in jobs.snowflake_decode_consistency_job(spark, odd).collect()}
+    # Treat every key with more than five rows as hot, so both join paths run.
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    split = {r["column"]: r["mismatches"] for r in jobs.snowflake_decode_consistency_job(spark, odd).collect()}
+    assert split == plain
