@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import money_sum
+from ..operators import joins
+from ..operators.joins import hot_keys, split_hot_join
 from ..session import materialize
 
 # ------------------------------------------------------ approximate distinct
@@ -136,11 +138,14 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     lineage stays short and a lost executor recomputes only one round.
     """
     links = materialize(links, "identity-links")
+    # Keys shared by very many customers join through a bounded broadcast.
+    hot = hot_keys(links, ["key"], min_rows=joins.HOT_KEY_ROWS)["key"]
     labels = materialize(nodes.select(F.col("customer"), F.col("customer").alias("label")), "labels")
     for _ in range(max_rounds):
         key_min = (links.join(labels, "customer").groupBy("key")
-                   .agg(F.min("label").alias("key_label")))
-        proposed = (links.join(key_min, "key").groupBy("customer")
+                   .agg(F.min("label").alias("key_label"))
+                   .withColumnRenamed("key", "_key"))
+        proposed = (split_hot_join(links, key_min, "key", "_key", hot).groupBy("customer")
                     .agg(F.min("key_label").alias("proposed")))
         stepped = (labels.join(proposed, "customer", "left")
                    .select("customer", "label",
