@@ -1,22 +1,57 @@
-"""From raw documents to token ids: the stages of a training corpus, each written before the next one reads it."""
+"""From raw documents to token ids: the stages of a training corpus, each written before the next one reads it.
+
+Rows without a ``doc_id`` can't be told apart: they are neither rejected nor
+merged, and go on to the token ids as they are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardmart.llm.bpe import encode_documents, read_vocabulary
+from shardmart.llm.host_quality import judged
 from shardmart.llm.jaccard_join import near_duplicates
+from shardmart.llm.line_templates import without_recurring_lines
+from shardmart.llm.source_mix import mixed_order
 from shardmart.session import materialize
 
 
+def documents_of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the quality rules, and those of hosts that mostly fail."""
+    rejected = judged(docs, F.col("source")).where("not kept").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+
+
+def documents_without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take out lines that recur across documents, and documents of which nothing is left."""
+    left = without_recurring_lines(docs).where("n_dropped = 0 or text rlike '[^ \\\\s]'")
+    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+def documents_in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put documents in the order of the mix; those of lifted sources come once per epoch."""
+    mixed = mixed_order(docs)
+    return mixed.repartitionByRange("slot").sortWithinPartitions("slot").select(docs.columns)
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode every document, in the order of the mix."""
+    return encode_documents(docs, read_vocabulary(), keep_ids=True)
+
+
 STAGES = [
+    ("quality rules", documents_of_quality),
+    ("line dedup", documents_without_boilerplate),
     ("near duplicates", one_of_each_group),
+    ("source mix", documents_in_mixed_order),
+    ("token ids", token_ids),
 ]
 
 

@@ -114,7 +114,8 @@ class ByteBpe:
     def learn(self, new: list[str]) -> None:
         """Add the ids of chunks that aren't known yet."""
         split = [WORDS.findall(chunk) for chunk in new]
-        words = [word.encode("utf-8", "replace") for parts in split for word in parts]
+        place_of = {word: i for i, word in enumerate(set(chain.from_iterable(split)))}
+        words = [word.encode("utf-8", "replace") for word in place_of]
         guesses = [self.guessed(word) for word in words]
         sizes = np.array([len(g) for g in guesses])
         flat = np.fromiter(chain.from_iterable(guesses), np.int64, sizes.sum())
@@ -132,9 +133,8 @@ class ByteBpe:
         failing = np.flatnonzero(~np.logical_and.reduceat(fits, np.cumsum(sizes) - sizes)).tolist()
         for i, ids in zip(failing, self.merged([words[i] for i in failing]), strict=True):
             guesses[i] = ids.tolist()
-        ends = np.cumsum([len(parts) for parts in split]).tolist()
-        for chunk, start, end in zip(new, [0, *ends], ends, strict=False):
-            self.chunks[chunk] = array("I", chain.from_iterable(guesses[start:end])).tobytes()
+        ids_of = {word: array("I", guesses[i]).tobytes() for word, i in place_of.items()}
+        self.chunks.update((chunk, b"".join(map(ids_of.__getitem__, parts))) for chunk, parts in zip(new, split, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text."""
