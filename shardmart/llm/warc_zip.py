@@ -1,8 +1,8 @@
 """WARC records packed in ZIP archives, read in place.
 
 ``write_archives`` turns web pages into archives.  Each holds two stored
-members: ``records.warc`` and ``index.txt``, which has a line with the offset
-and length of every record.  ``read_archives`` parses an archive's central
+members: ``records.warc.gz``, with every record compressed by itself, and
+``index.txt``, which has a line with the offset and length of every record.  ``read_archives`` parses an archive's central
 directory (ZIP64 included), finds both members inside the file, and reads each
 record by its byte range.  Nothing is extracted or read as a whole.
 
@@ -19,6 +19,7 @@ rows of a page are written as often as they occur.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import struct
@@ -38,7 +39,7 @@ from shardmart.session import materialize, scratch_dir
 
 MIN_SHARED = 100
 ARCHIVE_BYTES = 32 << 20
-RECORDS, INDEX = "records.warc", "index.txt"
+RECORDS, INDEX = "records.warc.gz", "index.txt"
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -139,7 +140,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for page in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "digest", "refers_to")), strict=True):
                 start = held.tell()
-                held.write(record(*(v.as_py() for v in page)))
+                held.write(gzip.compress(record(*(v.as_py() for v in page)), 6, mtime=0))
                 lines.append(f"{start} {held.tell() - start}\n")
                 if held.tell() >= ARCHIVE_BYTES:
                     yield archive()
@@ -165,7 +166,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 rows, held = [], 0
                 for line in file.read_at(length, start).decode().splitlines():
                     offset, size = map(int, line.split())
-                    rows.append(parse_record(file.read_at(size, base + offset)))
+                    rows.append(parse_record(gzip.decompress(file.read_at(size, base + offset))))
                     held += size if payloads else 0
                     if len(rows) == 1000 or held > 8 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema=out)
