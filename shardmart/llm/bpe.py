@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")  # no word reaches across these
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 40  # the rank of a pair that no merge joins
-REMEMBERED = 600_000  # chunks, and pairs, that one Python worker keeps
+REMEMBERED = 250_000  # chunks, and pairs, that one Python worker keeps
 
 
 def byte_letters() -> dict[str, int]:
