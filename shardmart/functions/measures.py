@@ -16,7 +16,7 @@ MONEY = "decimal(18,2)"
 RATING = "decimal(3,1)"
 # Wide decimal used to sum or round doubles exactly.
 EXACT = "decimal(38,10)"
-ROUNDING = "decimal(38,9)"
+ROUNDING = "decimal(38,18)"
 
 
 def _col(c) -> Column:

@@ -273,18 +273,18 @@ def _raw(spark, folder):
     return raw_sales(spark, folder)
 
 
-def _rows(spark, folder, columns=None, stride=DEFAULT_STRIDE):
-    """Distinct shard rows with global ids (validated against the stride).
+def _rows(spark, folder, columns=None, stride=DEFAULT_STRIDE, repeats=False):
+    """Shard rows with global ids (validated against the stride), distinct unless ``repeats`` is set.
 
     ``columns`` names what the job reads; the de-duplicating shuffle then
     carries only those (and the ids), not the long text columns.
     """
-    return global_rows(_raw(spark, folder), columns=columns, stride=stride)
+    return global_rows(_raw(spark, folder), columns=columns, stride=stride, repeats=repeats)
 
 
 def _lookup_table(spark, folder, table):
     """A pet or product lookup built from the one shard column it reads."""
-    return normalise.dim_lookup(_rows(spark, folder, [normalise.lookup_source(table)]), table)
+    return normalise.dim_lookup(_rows(spark, folder, [normalise.lookup_source(table)], repeats=True), table)
 
 
 def _distinct(spark, folder, columns):
@@ -319,17 +319,17 @@ def raw_rows_quarantine_job(spark, folder):
 
 def dim_countries_job(spark, folder):
     """Country lookup from four country columns, numbered column by column."""
-    return normalise.dim_countries(_rows(spark, folder, COUNTRY_SOURCES))
+    return normalise.dim_countries(_rows(spark, folder, COUNTRY_SOURCES, repeats=True))
 
 
 def dim_cities_job(spark, folder):
     """City lookup from store and supplier cities, numbered column by column."""
-    return normalise.dim_cities(_rows(spark, folder, CITY_SOURCES))
+    return normalise.dim_cities(_rows(spark, folder, CITY_SOURCES, repeats=True))
 
 
 def dim_stores_job(spark, folder):
     """Store dimension: each distinct seven-column store with country and city ids."""
-    rows = _rows(spark, folder, [*normalise.STORE_COLUMNS, *COUNTRY_SOURCES, *CITY_SOURCES])
+    rows = _rows(spark, folder, [*normalise.STORE_COLUMNS, *COUNTRY_SOURCES, *CITY_SOURCES], repeats=True)
     return normalise.dim_stores(rows, normalise.dim_countries(rows), normalise.dim_cities(rows))
 
 
@@ -381,7 +381,7 @@ def dim_product_materials_job(spark, folder):
 def dim_customers_job(spark, folder):
     """Customer dimension: first row per global customer id, with pet and country ids."""
     checkpoint_root(spark)
-    rows = _rows(spark, folder, [*normalise.CUSTOMER_ATTRS, *COUNTRY_SOURCES])
+    rows = _rows(spark, folder, [*normalise.CUSTOMER_ATTRS, *COUNTRY_SOURCES], repeats=True)
     pets = normalise.all_value_lookups(rows, PET_LOOKUPS)
     return normalise.dim_customers(rows, pets["pet_types"], pets["pet_breeds"], pets["pet_categories"],
                                    normalise.dim_countries(rows))
@@ -389,7 +389,7 @@ def dim_customers_job(spark, folder):
 
 def dim_sellers_job(spark, folder):
     """Seller dimension: first row per global seller id, with country id."""
-    rows = _rows(spark, folder, [*normalise.SELLER_ATTRS, *COUNTRY_SOURCES])
+    rows = _rows(spark, folder, [*normalise.SELLER_ATTRS, *COUNTRY_SOURCES], repeats=True)
     return normalise.dim_sellers(rows, normalise.dim_countries(rows))
 
 
@@ -402,7 +402,7 @@ def dim_suppliers_job(spark, folder):
 def dim_products_job(spark, folder):
     """Product dimension: first row per global product id, with six lookup ids."""
     checkpoint_root(spark)
-    rows = _rows(spark, folder, normalise.PRODUCT_ATTRS)
+    rows = _rows(spark, folder, normalise.PRODUCT_ATTRS, repeats=True)
     return normalise.dim_products(rows, normalise.all_value_lookups(rows, PRODUCT_LOOKUPS))
 
 

@@ -41,14 +41,6 @@ PET_LOOKUPS = (
 COUNTRY_SOURCES = ("customer_country", "seller_country", "store_country", "supplier_country")
 CITY_SOURCES = ("store_city", "supplier_city")
 
-# Snowflake tables in an order that writes every parent before its children.
-WRITE_ORDER = (
-    "countries", "cities", "stores", "pet_types", "pet_breeds", "pet_categories",
-    "customers", "sellers", "suppliers", "product_names", "product_categories",
-    "product_sizes", "product_colors", "product_brands", "product_materials",
-    "products", "sales",
-)
-
 # Warehouse export: primary key of each table.
 WAREHOUSE_KEYS = {
     "wh_sales": "id",

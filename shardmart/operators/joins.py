@@ -1,43 +1,34 @@
-"""Fact-to-dimension joins that split hot keys off before the shuffle.
+"""Fact-to-dimension joins that spread hot keys over several tasks.
 
 A fact can hold a third of its rows under one dimension key (one seller, one
-product).  In a shuffled join all those rows meet in one task.  Here the
-keys holding more than a million rows are found first with one partial
-aggregate over the key columns (the hottest ten thousand at most, so the
-list is bounded), and the join is done in two parts:
-
-* fact rows with a hot key join the matching dimension rows through a
-  broadcast hash join; that side holds at most one row per hot key, so its
-  size is bounded, and the hot fact rows are never shuffled;
-* all other rows take the usual shuffled join, where no key is hot.
-
-The parts are unioned.  Adaptive execution still re-plans the shuffled part
-(broadcasting a small dimension, splitting any remaining skew).
+product), and in a shuffled join all of them meet in one task.  Here rows with
+a hot key get a salt, the few dimension rows with such a key are repeated once
+per salt, and the join is on key and salt.  It stays a single join, so the
+fact is read once however many dimensions follow, and adaptive execution can
+still broadcast a small dimension.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more rows than this: fewer rows than this never
-# make a slow task.  At most ``MAX_HOT_KEYS`` (the hottest) are split off, so
-# the broadcast side is bounded by that many dimension rows.
+# A key is hot when it holds more rows than this and more than one part in
+# ``HOT_SHARE`` of all rows.  The second condition bounds the number of hot
+# keys by ``HOT_SHARE``; a key below it is no more than one of many tasks' work.
 HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
+HOT_SHARE = 10_000
+SALTS = 64
 
 
-def hot_keys(df: DataFrame, key_cols: Sequence[str], min_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> dict[str, list]:
-    """Per key column, the non-NULL values held by more than ``min_rows`` rows.
+def hot_keys(df: DataFrame, key_cols: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
+    """Per key column, its hot non-NULL values.
 
-    One pass: the key columns (all of one type) are stacked and counted with
-    a partial aggregate, so a hot value is combined map-side before the
-    shuffle.  Only the ``max_keys`` hottest values are returned, which
-    bounds what reaches the driver and what is later broadcast.  Hotness
-    only chooses a join path, so ``df`` may still contain repeated rows.
+    The key columns (all of one type) are stacked and counted with a partial
+    aggregate, so a hot value is combined before the shuffle.  Hotness only
+    changes how a join is dealt out, so ``df`` may still contain repeated rows.
     """
     types = {df.schema[c].dataType for c in key_cols}
     if len(types) != 1:
@@ -46,31 +37,24 @@ def hot_keys(df: DataFrame, key_cols: Sequence[str], min_rows: int = HOT_KEY_ROW
         F.struct(F.lit(i).alias("col"), F.col(c).alias("value")) for i, c in enumerate(key_cols)
     ])).alias("k")).select("k.col", "k.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
-    hottest = counts.where(F.col("n") > min_rows).orderBy(F.desc("n")).limit(max_keys).collect()
+    least = max(min_rows, df.count() // HOT_SHARE)
     out: dict[str, list] = {c: [] for c in key_cols}
-    for row in hottest:
+    for row in counts.where(F.col("n") > least).collect():
         out[key_cols[row["col"]]].append(row["value"])
     return out
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``fact_key = dim_key``, hot keys through a bounded broadcast.
+    """Join ``fact`` to ``dim`` on ``fact_key = dim_key``, spreading the ``hot`` keys by salt.
 
-    ``dim`` must hold at most one row per key.  ``how`` is ``inner`` or
-    ``left`` (fact rows without a match are kept).
+    ``how`` is ``inner`` or ``left`` (fact rows without a match are kept).
     """
-    def cond(left: DataFrame, right: DataFrame) -> Column:
-        return left[fact_key] == right[dim_key]
-
     if not hot:
-        return fact.join(dim, cond(fact, dim), how)
-    values = list(hot)
-    is_hot = F.col(fact_key).isin(values)
-    hot_fact = fact.where(is_hot)
-    hot_dim = dim.where(F.col(dim_key).isin(values))
-    cold_fact = fact.where(~is_hot | F.col(fact_key).isNull())
-    cold_dim = dim.where(~F.col(dim_key).isin(values) | F.col(dim_key).isNull())
-    hot_part = hot_fact.join(F.broadcast(hot_dim), cond(hot_fact, hot_dim), how)
-    cold_part = cold_fact.join(cold_dim, cond(cold_fact, cold_dim), how)
-    return hot_part.unionByName(cold_part)
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")
+    salted = fact.withColumn("_fact_salt", F.when(F.col(fact_key).isin(list(hot)), spread).otherwise(0))
+    salts = F.when(F.col(dim_key).isin(list(hot)), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = dim.withColumn("_dim_salt", F.explode(salts))
+    same = (salted[fact_key] == repeated[dim_key]) & (salted["_fact_salt"] == repeated["_dim_salt"])
+    return salted.join(repeated, same, how).drop("_fact_salt", "_dim_salt")

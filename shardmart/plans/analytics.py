@@ -30,26 +30,14 @@ from ..session import materialize
 
 # ------------------------------------------------------ approximate distinct
 
-EXACT_BELOW = 200
-
-
-def approx_distinct_customers_by_country(valid: DataFrame, rsd: float = 0.01,
-                                         exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_customers_by_country(valid: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per customer country.
 
-    Countries whose estimate is under ``exact_below`` get an exact count
-    instead; at most ``exact_below`` customers per such country are involved,
-    so that pass is bounded.
+    A theta sketch of 2^14 entries counts smaller groups exactly and larger
+    ones to within about one percent.
     """
-    estimates = valid.groupBy("customer_country").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < exact_below).select("customer_country")
-    exact = (valid.join(F.broadcast(small), "customer_country", "left_semi")
-             .select("customer_country", "customer_id").distinct()
-             .groupBy("customer_country").agg(F.count("customer_id").alias("_exact")))
-    return (estimates.join(exact, "customer_country", "left")
-            .select("customer_country",
-                    F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_customers")))
+    buyers = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", 14)).cast("double")
+    return valid.groupBy("customer_country").agg(buyers.alias("approx_customers"))
 
 
 # ---------------------------------------------------------------- quantiles
@@ -126,7 +114,7 @@ def identity_links(rows: DataFrame) -> DataFrame:
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Each round gives every key the smallest label among its nodes and every
@@ -141,7 +129,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     # Keys shared by very many customers join through a bounded broadcast.
     hot = hot_keys(links, ["key"], min_rows=joins.HOT_KEY_ROWS)["key"]
     labels = materialize(nodes.select(F.col("customer"), F.col("customer").alias("label")), "labels")
-    for _ in range(max_rounds):
+    while True:
         key_min = (links.join(labels, "customer").groupBy("key")
                    .agg(F.min("label").alias("key_label"))
                    .withColumnRenamed("key", "_key"))
@@ -160,7 +148,6 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def customer_identity_clusters(rows: DataFrame) -> DataFrame:
@@ -186,14 +173,14 @@ def customer_segments(valid: DataFrame) -> DataFrame:
         F.max("parsed_date").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
         money_sum("sale_total_price").alias("monetary")), "customer-rfm")
     as_of = per.agg(F.max("last_purchase").alias("d")).first()["d"]
-    per = per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_purchase")))
+    per = per.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase")))
     cuts = per.agg(
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75]).alias("r"),
         F.percentile_approx("frequency", [0.25, 0.5, 0.75]).alias("f"),
         F.percentile_approx("monetary", [0.25, 0.5, 0.75]).alias("m")).first()
 
     def score(col: str, q, higher_is_better: bool):
-        c = F.col(col)
+        c, q = F.col(col), q or [0, 0, 0]  # without sales there is nothing to score
         steps = (F.when(c <= q[0], 1).when(c <= q[1], 2).when(c <= q[2], 3).otherwise(4))
         return (F.lit(5) - steps) if not higher_is_better else steps
 
@@ -224,9 +211,9 @@ def monthly_revenue_forecast(time_analysis_df: DataFrame, horizon: int = 12) ->
         F.col("monthly_revenue").alias("y")).where(F.col("y").isNotNull()), "monthly-series")
     # The fitted line is three numbers; they are the only values brought back.
     fit = series.agg(F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
-                     F.max("t").alias("last_t")).first()
+                     F.max("t").alias("last_t"), F.avg("y").alias("mean")).first()
     slope = fit["slope"] if fit["slope"] is not None else 0.0
-    intercept = fit["intercept"] if fit["intercept"] is not None else 0.0
+    intercept = fit["intercept"] if fit["intercept"] is not None else fit["mean"] or 0.0  # one month has no trend
     trend = F.lit(intercept) + F.lit(slope) * F.col("t")
     seasonal = (series.withColumn("ratio", F.try_divide(F.col("y"), trend))
                 .groupBy("month").agg(F.avg("ratio").alias("seasonal_index")))

@@ -128,7 +128,7 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
             commits.append((name, version, rows, datetime.now(timezone.utc)))
             status.append((name, "written", rows, None))
         except Exception as exc:  # one failing mart must not stop the others
-            status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
     if commits:
         # One commit for all marts written: readers switch to the new set at once.
         (spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
@@ -156,10 +156,9 @@ class PublishBlocked(RuntimeError):
     """Raised before anything is written when the constraint audit has failures."""
 
 
-def failed_checks(audit: DataFrame, limit: int = 20) -> list[str]:
-    """Names of failing audit lines (``check table.column``), at most ``limit``."""
-    rows = (audit.where(~F.col("passed")).orderBy("check", "table", "column")
-            .limit(limit).collect())
+def failed_checks(audit: DataFrame) -> list[str]:
+    """Names of failing audit lines (``check table.column``)."""
+    rows = (audit.where(~F.col("passed")).orderBy("check", "table", "column").collect())
     return [f"{r['check']} {r['table']}.{r['column']}" for r in rows]
 
 

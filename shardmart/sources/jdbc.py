@@ -44,9 +44,3 @@ def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: Mapping[str,
     if create_table_options:
         writer = writer.option("createTableOptions", create_table_options)
     writer.save()
-
-
-def sort_key_table_options(engine: str, sort_key: tuple[str, ...]) -> str:
-    """Table options naming a storage engine ordered by ``sort_key`` (e.g. a MergeTree)."""
-    order = ", ".join(sort_key) if sort_key else "tuple()"
-    return f"ENGINE = {engine} ORDER BY ({order})"

@@ -57,16 +57,13 @@ def stride_violations(raw: DataFrame, stride: int,
             .where((F.col("min_local_id") < 1) | (F.col("max_local_id") > stride)))
 
 
-def check_stride(raw: DataFrame, stride: int, id_cols: Sequence[str] = LOCAL_ID_COLUMNS,
-                 report_limit: int = 20) -> None:
-    """Fail when a local id does not fit the stride, naming the shards at fault."""
-    bad = stride_violations(raw, stride, id_cols)
-    offenders = bad.orderBy("source_file").limit(report_limit).collect()
+def check_stride(raw: DataFrame, stride: int, id_cols: Sequence[str] = LOCAL_ID_COLUMNS) -> None:
+    """Fail when a local id does not fit the stride, naming every shard at fault."""
+    offenders = stride_violations(raw, stride, id_cols).orderBy("source_file").collect()
     if offenders:
-        total = bad.count()
         names = ", ".join(f"{r['source_file']} (ids {r['min_local_id']}..{r['max_local_id']})"
                           for r in offenders)
-        raise StrideError(f"{total} shard file(s) have local ids outside 1..{stride}: {names}")
+        raise StrideError(f"{len(offenders)} shard file(s) have local ids outside 1..{stride}: {names}")
 
 
 def with_global_ids(raw: DataFrame, stride: int,
@@ -98,13 +95,19 @@ def distinct_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def global_rows(raw: DataFrame, columns: Sequence[str] | None = None,
-                stride: int = DEFAULT_STRIDE, validate: bool = True) -> DataFrame:
-    """Distinct raw rows with global ids; ``id`` is the global row id."""
+                stride: int = DEFAULT_STRIDE, validate: bool = True, repeats: bool = False) -> DataFrame:
+    """Raw rows with global ids; ``id`` is the global row id.
+
+    Repeated rows are left out unless ``repeats`` is set.  Lookups and
+    dimensions that keep the first row of a value or id don't mind them, and
+    so save a shuffle of all rows.
+    """
     cols = list(columns or raw.columns)
     needed = list(dict.fromkeys([*cols, *[c for c in LOCAL_ID_COLUMNS if c in raw.columns]]))
     if validate:
         check_stride(raw, stride)
-    return with_global_ids(distinct_rows(raw, needed), stride)
+    rows = raw.select("source_file", "id", *[c for c in needed if c not in ("source_file", "id")]) if repeats else distinct_rows(raw, needed)
+    return with_global_ids(rows, stride)
 
 
 # --------------------------------------------------------------- CSV shards

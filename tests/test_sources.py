@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shardmart.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_scan, sort_key_table_options
+from shardmart.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_scan
 from shardmart.sources.shards import read_csv_shards, shard_csv_paths, union_shards
 from shardmart.sources.tables import raw_sales
 
@@ -50,7 +50,6 @@ def test_jdbc_round_trip_embedded(spark, sf0001):
     assert back.exceptAll(sellers).count() == 0 and back.count() == sellers.count()
     jdbc_overwrite(sellers.limit(3), url, "sellers", props)
     assert jdbc_scan(spark, url, "sellers", props).count() == 3
-    assert sort_key_table_options("MergeTree()", ("year", "month")) == "ENGINE = MergeTree() ORDER BY (year, month)"
 
 
 def test_select_by_substring_keeps_source_order(spark, sf0001):
