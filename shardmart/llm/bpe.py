@@ -71,7 +71,7 @@ class ByteBpe:
     def merged(self, words: list[bytes]) -> list[np.ndarray]:
         """Exact BPE of all words side by side: each round joins every word's pair of the lowest rank."""
         done: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
-        sizes = np.array([len(w) for w in words])
+        sizes = np.array([len(w) for w in words], np.int64)
         parts = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), sizes)
         while len(parts):
