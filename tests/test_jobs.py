@@ -394,8 +394,9 @@ def test_split_hot_join_matches_plain_join(spark, sf001):
         "id", "sale_seller_id", "sale_product_id").distinct()
     sellers = spark.read.parquet(os.path.join(sf001, "wh_sellers.parquet")).select(
         F.col("id").alias("seller_id"), "country_id").distinct()
-    hot = hot_keys(sales, ["sale_seller_id", "sale_product_id"], min_rows=50, max_keys=3)
-    assert 0 < len(hot["sale_seller_id"]) <= 3
+    hot = hot_keys(sales, ["sale_seller_id", "sale_product_id"], min_rows=50)
+    counts = sales.where("sale_seller_id is not null").groupBy("sale_seller_id").count().where("count > 50").collect()
+    assert hot["sale_seller_id"] and set(hot["sale_seller_id"]) == {r["sale_seller_id"] for r in counts}
     for how in ("inner", "left"):
         split = split_hot_join(sales, sellers, "sale_seller_id", "seller_id", hot["sale_seller_id"], how)
         plain = sales.join(sellers, sales["sale_seller_id"] == sellers["seller_id"], how)
