@@ -2,11 +2,15 @@
 
 1. Every document becomes its set of distinct word shingles; documents with
    equal sets form one class, which the smallest ``doc_id`` stands for.
-2. Sets that could be similar are brought together.  Shingles are dealt into
-   parts by hash; two similar sets differ in few shingles, so some part is the
-   same in both.  Up to ``PARTS`` parts are used as keys.  Sets of up to
-   ``PARTS`` shingles practically always share one; for longer sets exactly at
-   the threshold the chance that none is shared is about one in ten million.
+2. Sets that could be similar are brought together by a prefix filter.  Each
+   set is sampled at a rate that depends on its size only, so similar sets
+   sample the same shingles, about ``SAMPLE`` or somewhat more.  Samples are
+   ordered from rare to common by exact counts over all sets.  As similar sets
+   differ in few shingles, the first ones of both samples hold one in common.
+   Lines and passages that many documents share come last and tie nothing
+   together, unless they make up about half of a document.  Sets of up to
+   ``SAMPLE`` shingles are sampled whole and never missed; for longer ones
+   exactly at the threshold the chance of a miss is below ``MISSED``.
 3. Within each group so found, a T-occurrence search finds every link: a
    partner must occur in at least T of a set's inverted lists, so the longest
    lists are set aside, the short ones are merged by counting, and only
@@ -25,6 +29,7 @@ one document.  A NULL ``doc_id`` is never linked: its component is NULL.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +43,11 @@ from shardmart.llm.components import connected_components, local_forest
 from shardmart.llm.shingles import STEP, mixed, shingle_set
 from shardmart.session import materialize
 
-PARTS = 40
-PART_SHINGLES = 5
+SAMPLE = 64
+MISSED = 1e-7
 BAND_GROWTH = 1.5
 BLOCK_ROWS = 1000
+DESCRIBED = "doc_id bigint, n_shingles bigint, digest binary, own array<bigint>, own_spare int, larger array<bigint>, larger_spare int"
 
 
 def _bands(percent: int) -> np.ndarray:
@@ -52,29 +58,39 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def part_keys(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
-    """Keys of which two similar sets share at least one.
+@cache
+def first_needed(sampled: int, percent: int) -> int:
+    """How many of a sample's shingles to look at, so that one is practically surely in a similar set.
 
-    A set uses the parts of its own size band, and those of the next band if
-    a similar set could be that much larger.
+    A similar set lacks at most ``100 - percent`` in a hundred shingles; the
+    number of those in a sample has a thinner tail than the binomial one.
+    """
+    lacking, left = 1 - percent / 100, 1.0
+    for needed in range(sampled):
+        if left <= MISSED / 2:
+            return needed
+        left -= math.comb(sampled, needed) * lacking**needed * (1 - lacking) ** (sampled - needed)
+    return sampled
+
+
+def samples(shingles: np.ndarray, percent: int, bands: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Two samples of a set, each with the number of its commonest shingles that can be left out.
+
+    The first is for sets of its own size band, the second for those of the
+    next band; that one is empty unless a similar set could be so much larger.
     """
-    keys = [np.zeros(0, np.uint64)]
     size = len(shingles)
     own = int(np.searchsorted(bands, size, "right")) - 1
+    drawn = []
     for band in (own, own + 1):
         if not size or band > own and size * 100 < bands[band] * percent:
-            break
-        largest = int(bands[band + 1]) - 1
-        parts = max(min(largest, PARTS), largest // PART_SHINGLES)
-        part = shingles % np.uint64(parts)
-        used = part < PARTS
-        order = np.argsort(part[used], kind="stable")
-        part, members = part[used][order], shingles[used][order]
-        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(PARTS)))
-        if len(starts):
-            sums = np.add.reduceat(mixed(members), starts)
-            keys.append(mixed(sums + part[starts] * STEP + np.uint64(band)))
-    return np.concatenate(keys)
+            drawn.append((np.zeros(0, np.int64), 0))
+            continue
+        whole = bands[band] <= SAMPLE
+        sample = shingles if whole else shingles[:np.searchsorted(shingles, np.uint64(SAMPLE * 2**64 // int(bands[band])))]
+        needed = size * (100 - percent) // 100 + 1 if whole else first_needed(len(sample), percent)
+        drawn.append((mixed(sample + STEP * np.array([band], np.uint64)).view(np.int64), len(sample) - needed))
+    return drawn
 
 
 def search_links(sets: list[np.ndarray], queries: np.ndarray, indexed: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,15 +128,33 @@ def search_links(sets: list[np.ndarray], queries: np.ndarray, indexed: np.ndarra
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+def candidate_ties(sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that tie together all sets which share one of their rare shingles."""
+    sampled = sets.select("doc_id", F.explode(F.array(
+        F.struct(F.lit(0).alias("band"), F.col("own_spare").alias("spare"), F.col("own").alias("keys")),
+        F.struct(F.lit(1).alias("band"), F.col("larger_spare").alias("spare"), F.col("larger").alias("keys")))).alias("sample"))
+    keys = sampled.select("doc_id", "sample.band", "sample.spare", F.explode("sample.keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Shingles of one set only are the rarest, so what can be left out comes off the shared ones.
+    rare = (keys.join(shared, "key").groupBy("doc_id", "band", "spare").agg(F.sort_array(F.collect_set(F.struct("sets", "key"))).alias("found"))
+            .where("size(found) > spare").select("doc_id", F.explode(F.expr("slice(found, 1, size(found) - spare)")).alias("found"))
+            .select("doc_id", "found.key"))
+    rare = materialize(rare, "rare-shingles")
+    firsts = rare.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").drop("last")
+    return rare.join(firsts, "key").select(F.col("doc_id").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links."""
     bands = _bands(percent)
 
     def describe(batch: pa.RecordBatch) -> dict:
         sets = [shingle_set(text, width) for text in batch.column("text").to_pylist()]
+        own, larger = zip(*(samples(s, percent, bands) for s in sets), strict=True)
         return {"doc_id": batch.column("doc_id"), "n_shingles": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "keys": [part_keys(s, percent, bands).view(np.int64) for s in sets]}
+                "own": [s for s, _ in own], "own_spare": [n for _, n in own],
+                "larger": [s for s, _ in larger], "larger_spare": [n for _, n in larger]}
 
     def links(rows: pa.Table) -> dict:
         ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
@@ -130,15 +164,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return dict(zip("ab", local_forest(ids, a, b), strict=True))
 
     texts = docs.select("doc_id", utf8("text").alias("text"))
-    described = materialize(map_rows(texts, describe, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"), "shingles")
+    described = materialize(map_rows(texts, describe, DESCRIBED), "shingles")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classed = materialize(filled.drop("keys").join(classes, "digest").select("doc_id", "first_id").distinct(), "classes")
+    classed = materialize(filled.select("doc_id", "digest").join(classes, "digest").select("doc_id", "first_id").distinct(), "classes")
 
     firsts = classed.where("doc_id = first_id").select("doc_id")
-    keys = filled.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    groups = connected_components(keys.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
+    groups = connected_components(candidate_ties(filled.join(firsts, "doc_id", "left_semi")))
     dealt = materialize(meeting_blocks(groups, ["component"], "node", BLOCK_ROWS), "blocks")
     rows = texts.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id")
     found = map_groups(rows, ["component", "left", "right"], links, "a bigint, b bigint")
