@@ -27,14 +27,15 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import iso_date
+from ..operators.ids import dense_ids
 from ..plans.normalise import FACT_COLUMNS
 from ..session import materialize
-from ..sources.shards import DEFAULT_STRIDE, with_global_ids
+from ..sources.shards import DEFAULT_STRIDE, scan_with_offset
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -114,9 +115,10 @@ def fresh_rows(spark: SparkSession, batch: DataFrame, seen: BatchTable, batch_id
     """Rows of the batch not stored before: distinct by file and id, global ids added.
 
     ``seen`` holds the ids stored so far, partitioned by shard; only the
-    batch's shards (a handful, collected) are read.
+    batch's shards (a handful, collected) are read.  A local id that does not
+    fit the stride would become another shard's id, so it stops the load.
     """
-    rows = with_global_ids(batch.dropDuplicates(["source_file", "id"]), stride)
+    rows = scan_with_offset(batch.dropDuplicates(["source_file", "id"]), stride)
     shards = [r["shard"] for r in rows.select("shard").distinct().collect()]
     stored = seen.read(before=batch_id, where=F.col("shard").isin(shards)) if shards else None
     if stored is None:
@@ -262,35 +264,33 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_
                        max_commits: int | None = None) -> int:
     """Load shard files not yet in the load log into the fact; return files loaded.
 
-    Files go in ``loaded_at`` order, ``files_per_commit`` at a time.  Each
-    commit appends the files' rows to the fact under a new
-    ``commit_id=<run>-<n>`` folder and then appends the files to the load
-    log; the log line is the commit.  Readers (:func:`read_ingested_fact`)
-    take only logged commits, so a commit stopped half-way is invisible and
-    its files are loaded again on restart; logged files are skipped.  Nothing
-    is overwritten or deleted.
+    Files are numbered in ``loaded_at`` order and dealt to commits of
+    ``files_per_commit``; ``max_commits`` leaves the later ones for another
+    run.  All rows are written in one pass, a ``commit_id`` folder per commit,
+    and then the files are appended to the load log; the log lines are the
+    commit.  Readers (:func:`read_ingested_fact`) take only logged commits, so
+    a run stopped half-way is invisible and its files are loaded again, under
+    new commit ids; logged files are skipped.  Nothing is overwritten or
+    deleted.  A local id outside the stride stops the run before it writes.
     """
-    loaded = 0
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        logged = (spark.read.parquet(log_path).select("source_file") if _has_data(spark, log_path)
-                  else spark.createDataFrame([], "source_file string"))
-        pending = (raw.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-                   .join(logged, "source_file", "left_anti"))
-        batch_files = materialize(pending.orderBy("loaded_at", "source_file").limit(files_per_commit),
-                                  "pending-files")
-        n = batch_files.count()
-        if n == 0:
-            break
-        commit_id = f"{run_id}-{commits:06d}"
-        rows = with_global_ids(raw.join(batch_files.select("source_file"), "source_file", "left_semi")
-                               .dropDuplicates(["source_file", "id"]), stride)
-        (rows.select(*FACT_COLUMNS, "shard").withColumn("commit_id", F.lit(commit_id))
+    pending = raw.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    if _has_data(spark, log_path):
+        pending = pending.join(spark.read.parquet(log_path).select("source_file"), "source_file", "left_anti")
+    day = F.coalesce(F.to_date("loaded_at"), F.lit("0001-01-01").cast("date"))
+    in_day = F.row_number().over(Window.partitionBy("day").orderBy("loaded_at", "source_file"))
+    placed = dense_ids(pending.withColumn("day", day).withColumn("in_day", in_day), ["day", "in_day"], "place")
+    commit = F.floor((F.col("place") - 1) / files_per_commit)
+    if max_commits is not None:
+        placed = placed.where(commit < max_commits)
+    attempt = f"{run_id}-{uuid.uuid4().hex[:8]}-"
+    files = materialize(placed.select("source_file", "loaded_at", F.concat(F.lit(attempt), F.lpad(commit.cast("string"), 9, "0")).alias("commit_id")),
+                        "pending-files")
+    loaded = files.count()
+    if loaded:
+        rows = raw.join(files.select("source_file", "commit_id"), "source_file").dropDuplicates(["source_file", "id"])
+        (scan_with_offset(rows, stride).select(*FACT_COLUMNS, "shard", "commit_id").repartition("commit_id")
          .write.mode("append").partitionBy("commit_id").parquet(fact_path))
-        (batch_files.withColumn("commit_id", F.lit(commit_id)).select("source_file", "loaded_at", "commit_id")
-         .write.mode("append").parquet(log_path))
-        loaded += n
-        commits += 1
+        files.write.mode("append").parquet(log_path)
     return loaded
 
 

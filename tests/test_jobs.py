@@ -327,6 +327,16 @@ def test_incremental_ingest_restarts_without_loss(spark, sf001):
     assert loaded.exceptAll(expected).count() == 0
 
 
+def test_loads_stop_at_ids_outside_the_stride(spark, sf001):
+    raw = raw_sales(spark, sf001)
+    base = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(StrideError):
+        shard_stream.incremental_ingest(spark, raw, f"{base}/sales", f"{base}/log", "a", stride=10)
+    with pytest.raises(StrideError):
+        shard_stream.fact_ingest_batch(f"{base}/streamed", stride=10)(raw, 0)
+    assert not os.path.exists(f"{base}/sales") and not os.path.exists(f"{base}/log") and not os.path.exists(f"{base}/streamed")
+
+
 def test_upsert_is_idempotent(spark, sf001):
     merged = jobs.fact_sales_upsert_job(spark, sf001)
     source = jobs.fact_sales_extract_job(spark, sf001).withColumn(
