@@ -9,17 +9,20 @@ nothing is collected to the driver except where a job must decide something
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.measures import money_double
+from .functions.measures import exact_total, money_double
 from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
-from .plans import analytics, enriched, marts, normalise, publish, quality, raw_marts, reports
+from .plans import (analytics, buying, date_repair, enriched, marts, normalise, publish, quality, raw_marts,
+                    reports)
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
                              typed_staging_load)
-from .sources.tables import raw_sales, warehouse
+from .sources.tables import raw_sales, snowflake_warehouse, table_path, warehouse
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,38 +514,111 @@ def monthly_revenue_forecast_job(spark, folder):
     return analytics.monthly_revenue_forecast(time_analysis_job(spark, folder))
 
 
+def products_bought_together_job(spark, folder):
+    """Pairs of products that customers buy on the same day, with their lift."""
+    return buying.products_bought_together(_valid(spark, folder))
+
+
+def customer_cohort_retention_job(spark, folder):
+    """Per month of first purchase: who still buys in each later month, and how much."""
+    return buying.customer_cohort_retention(_valid(spark, folder))
+
+
+def product_abc_classes_job(spark, folder):
+    """Products ranked by revenue and classed A, B or C by running share."""
+    return buying.product_abc_classes(_valid(spark, folder))
+
+
 # --------------------------------------------------------- whole pipelines
+#
+# ``target`` is the lasting place to publish to; each run replaces what is
+# current there.  Without it, a job publishes to a new folder below the
+# checkpoint folder.
 
-def build_and_publish_marts_job(spark, folder):
-    """Build all sixteen marts and publish them below the checkpoint folder; returns status."""
-    target = scratch_dir(spark, "marts")
-    return publish.build_and_publish(spark, _valid(spark, folder), target)
+def build_and_publish_marts_job(spark, folder, target=None):
+    """Build all sixteen marts and publish them to ``target``; returns status."""
+    return publish.build_and_publish(spark, _valid(spark, folder), target or scratch_dir(spark, "marts"))
 
 
-def mart_table_stats_job(spark, folder):
+def mart_table_stats_job(spark, folder, target=None):
     """Publish the marts, then list each published mart with rows and stored size."""
-    target = scratch_dir(spark, "marts")
+    target = target or scratch_dir(spark, "marts")
     publish.build_and_publish(spark, _valid(spark, folder), target)
     return publish.mart_table_stats(spark, target)
 
 
+def reports_from_published_marts_job(spark, folder, target=None):
+    """Publish the marts, then print all reports and table sizes from the published marts alone."""
+    target = target or scratch_dir(spark, "marts")
+    publish.build_and_publish(spark, _valid(spark, folder), target)
+    return published_reports(spark, target)
+
+
+def published_reports(spark, target):
+    """Print the reports and table sizes of the marts published under ``target``; returns the reports' cells."""
+    cells = reports.print_reports(publish.read_all_published(spark, target))
+    print("\nPublished tables")
+    for row in publish.mart_table_stats(spark, target).collect():
+        print(f"  {row['table']}: {row['size']}, {row['rows']} rows")
+    return spark.createDataFrame(cells, reports.REPORT_CELLS)
+
+
+def shards_to_published_marts_job(spark, folder, target=None):
+    """From shard rows to published marts: write the snowflake, build every mart from it, publish.
+
+    Returns one row per table written, with its rows and, where it has one,
+    its revenue.
+    """
+    target = target or scratch_dir(spark, "marts")
+    snowflake = scratch_dir(spark, "snowflake")
+    written = normalise.write_snowflake(_rows(spark, folder), snowflake)
+    built = snowflake_warehouse(spark, snowflake)
+    status = publish.build_and_publish(spark, enriched.valid_sales(built), target)
+    published = publish.read_all_published(spark, target)
+    totals = [("snowflake", "sales", built.sales, "sale_total_price")]
+    totals += [("mart", mart, published[mart], column) for mart, column in quality.REVENUE_COLUMNS.items()
+               if mart in published]
+    revenue = reduce(DataFrame.unionByName, [
+        table.agg(exact_total(column).alias("revenue")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("table"), "revenue")
+        for stage, name, table, column in totals])
+    tables = (written.select(F.lit("snowflake").alias("stage"), "table", F.lit("written").alias("status"),
+                             F.col("rows").alias("row_count"))
+              .unionByName(status.select(F.lit("mart").alias("stage"), F.col("mart").alias("table"),
+                                         "status", "row_count")))
+    return tables.join(revenue, ["stage", "table"], "left")
+
+
+def recover_sale_dates_job(spark, folder, target=None):
+    """Sales without a readable date and the day recovered for each; writes the repaired fact.
+
+    The repaired fact becomes ``wh_sales.parquet`` in ``target``, which must
+    not hold one yet.
+    """
+    sales = warehouse(spark, folder).sales
+    target = target or scratch_dir(spark, "repaired")
+    date_repair.repaired_sales(sales).write.mode("errorifexists").parquet(table_path(target, "wh_sales"))
+    return date_repair.unparsed_sales(sales)
+
+
 def normalise_shards_to_snowflake_job(spark, folder):
     """Normalise the shard rows into the seventeen tables, written parents first."""
     target = scratch_dir(spark, "snowflake")
     return normalise.write_snowflake(_rows(spark, folder), target)
 
 
-def fact_sales_upsert_job(spark, folder):
-    """Merge the fact built from the shards into the warehouse fact by sale id."""
-    target = warehouse(spark, folder).sales.select(
+def fact_sales_upsert_job(spark, folder, target=None):
+    """Merge the fact built from the shards into the warehouse fact by sale id.
+
+    The merged fact becomes the current version of ``wh_sales`` under ``target``.
+    """
+    current = warehouse(spark, folder).sales.select(
         "id", "sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity",
         money_double("sale_total_price").alias("sale_total_price")).distinct()
     source = normalise.fact_sales(_rows(spark, folder, normalise.FACT_COLUMNS)).withColumn(
         "sale_total_price", F.col("sale_total_price").cast("double"))
-    merged = shard_stream.upsert_by_key(target, source, "id")
-    path = scratch_dir(spark, "sales-merged")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    merged = shard_stream.upsert_by_key(current, source, "id")
+    return publish.replace_table(merged, target or scratch_dir(spark, "sales-merged"), "wh_sales", ("id",))
 
 
 def incremental_shard_ingest_job(spark, folder):

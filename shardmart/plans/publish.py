@@ -20,6 +20,10 @@ failed.
 
 from __future__ import annotations
 
+import time
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +102,30 @@ COMMITS = "_published"
 COMMIT_SCHEMA = "mart string, version string, row_count bigint, published_at timestamp"
 
 
+def new_version() -> str:
+    """A version name; names sort by creation time (nanoseconds), then by a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, commits: list[tuple], base: str) -> None:
+    """Make the given versions current with one append to the commit log."""
+    (spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{base}/{COMMITS}"))
+
+
+def replace_table(df: DataFrame, target: str, name: str, sort_key: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the new current version of one table under ``target`` and read it back.
+
+    Unlike a mart, a table without rows replaces its earlier version too.
+    """
+    spark, base, version = df.sparkSession, target.rstrip("/"), new_version()
+    path = f"{base}/{name}/version={version}"
+    sorted_write(df, sort_key, path)
+    written = spark.read.parquet(path)
+    commit(spark, [(name, version, written.count(), datetime.now(timezone.utc))], base)
+    return written
+
+
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
                   raise_on_failure: bool = True) -> DataFrame:
     """Write each non-empty mart as a new version; return one status row per mart.
@@ -106,12 +134,7 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     it is exactly what was published; a mart that wrote no rows is not
     committed and reported as skipped.
     """
-    import time
-    import uuid
-    from datetime import datetime, timezone
-
-    # Versions sort by creation time (nanoseconds), then by a random suffix.
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     base = target.rstrip("/")
     status: list[tuple] = []
     commits: list[tuple] = []
@@ -131,8 +154,7 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
             status.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
     if commits:
         # One commit for all marts written: readers switch to the new set at once.
-        (spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{base}/{COMMITS}"))
+        commit(spark, commits, base)
     if raise_on_failure and any(s[1] == "failed" for s in status):
         raise PublishError(status)
     return spark.createDataFrame(status, STATUS_SCHEMA)
@@ -152,6 +174,12 @@ def read_published(spark: SparkSession, target: str, mart: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{mart}/version={row['version']}")
 
 
+def read_all_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The current version of every published mart, by name; all from one look at the commit log."""
+    return {row["mart"]: spark.read.parquet(f"{target.rstrip('/')}/{row['mart']}/version={row['version']}")
+            for row in current_versions(spark, target).collect()}
+
+
 class PublishBlocked(RuntimeError):
     """Raised before anything is written when the constraint audit has failures."""
 

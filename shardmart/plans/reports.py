@@ -57,6 +57,38 @@ def report_correlation(correlation_df: DataFrame) -> DataFrame:
         F.coalesce(round_half_even("rating_sales_correlation", 3), F.lit(0.0)).alias("correlation"))
 
 
+# Each report with its title, the mart it reads and the function that makes it.
+REPORTS = {
+    "report_top_products": ("Best-selling products", "top_products", report_top_products),
+    "report_top_categories": ("Categories by revenue", "category_revenue", report_top_categories),
+    "report_top_customers": ("Customers by spending", "top_customers", report_top_customers),
+    "report_top_countries": ("Seller countries by revenue", "store_geo_distribution", report_top_countries),
+    "report_recent_months": ("Latest months", "time_analysis", report_recent_months),
+    "report_correlation": ("Product rating against units sold", "rating_sales_correlation", report_correlation),
+}
+REPORT_CELLS = "report string, position int, field string, text string, number double"
+
+
+def print_reports(published: dict[str, DataFrame]) -> list[tuple]:
+    """Print every report whose mart is published; return its cells as ``REPORT_CELLS`` rows.
+
+    A report has at most five lines, so each is fetched whole.
+    """
+    cells = []
+    for name, (title, mart, report) in REPORTS.items():
+        if mart not in published:
+            continue
+        lines = report(published[mart]).collect()
+        print(f"\n{title}")
+        for position, line in enumerate(lines, start=1):
+            print("  " + ", ".join(f"{field}: {value}" for field, value in line.asDict().items()))
+            for field, value in line.asDict().items():
+                text = value if isinstance(value, str) else None
+                number = None if value is None or text is not None else float(value)
+                cells.append((name, position, field, text, number))
+    return cells
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def _round2(expr: str) -> str:
