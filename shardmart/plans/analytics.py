@@ -126,7 +126,7 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     lineage stays short and a lost executor recomputes only one round.
     """
     links = materialize(links, "identity-links")
-    # Keys shared by very many customers join through a bounded broadcast.
+    # Keys shared by very many customers are spread by salt, as are large clusters' labels below.
     hot = hot_keys(links, ["key"], min_rows=joins.HOT_KEY_ROWS)["key"]
     labels = materialize(nodes.select(F.col("customer"), F.col("customer").alias("label")), "labels")
     while True:
@@ -135,12 +135,13 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
                    .withColumnRenamed("key", "_key"))
         proposed = (split_hot_join(links, key_min, "key", "_key", hot).groupBy("customer")
                     .agg(F.min("key_label").alias("proposed")))
-        stepped = (labels.join(proposed, "customer", "left")
-                   .select("customer", "label",
-                           F.least("label", F.coalesce("proposed", "label")).alias("next")))
-        parents = stepped.select(F.col("customer").alias("next"), F.col("next").alias("jump"))
+        stepped = materialize(labels.join(proposed, "customer", "left")
+                              .select("customer", "label",
+                                      F.least("label", F.coalesce("proposed", "label")).alias("next")), "stepped")
+        parents = stepped.select(F.col("customer").alias("_parent"), F.col("next").alias("jump"))
+        large = hot_keys(stepped, ["next"], min_rows=joins.HOT_KEY_ROWS)["next"]
         updated = materialize(
-            stepped.join(parents, "next", "left")
+            split_hot_join(stepped, parents, "next", "_parent", large, "left")
             .select("customer", F.least("next", F.coalesce("jump", "next")).alias("new_label"), "label")
             .select("customer", F.col("new_label").alias("label"),
                     (F.col("new_label") < F.col("label")).alias("_changed")), "labels")
@@ -155,8 +156,9 @@ def customer_identity_clusters(rows: DataFrame) -> DataFrame:
     nodes = rows.where(F.col("sale_customer_id").isNotNull()).select(
         F.col("sale_customer_id").alias("customer")).distinct()
     labels = connected_components(identity_links(rows), nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    sizes = labels.groupBy(F.col("label").alias("_label")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    large = hot_keys(labels, ["label"], min_rows=joins.HOT_KEY_ROWS)["label"]
+    return split_hot_join(labels, sizes, "label", "_label", large).select(
         F.col("customer").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size")
 
 

@@ -7,11 +7,10 @@ the input of every mart.
 
 Plan shape: each fact and dimension is de-duplicated on its key first (the
 export repeats rows), and the fixed-size lookups are broadcast.  The fact
-meets product, customer and seller through ``operators.joins``: keys
-holding more than a small share of the sales (one seller can hold a tenth)
-join through a broadcast of just their dimension rows, and the rest take a
-shuffled join that adaptive execution may still turn into a broadcast at
-runtime.  The date filter of
+meets product, customer and seller through ``operators.joins``, which
+spreads keys holding a large share of the sales (one seller can hold a tenth)
+by salt.  Prices are returned as stored; the marts round each one to cents as
+they sum it.  The date filter of
 ``valid_sales`` only reads ``sale_date`` so Catalyst runs it on the fact
 before any join.
 """
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import in_valid_year_range, iso_date, month_or_default, year_or_default
-from ..functions.measures import money_double, money_sum, rating_double
+from ..functions.measures import money_sum, rating_double
 from ..model import PRODUCT_LOOKUPS, product_lookup_table
 from ..operators import joins
 from ..operators.joins import hot_keys, split_hot_join
@@ -73,7 +72,7 @@ def dated_sales(wh: Warehouse) -> DataFrame:
     parsed = iso_date("sale_date")
     return sales.select(
         F.col("id").alias("sale_id"), "sale_customer_id", "sale_seller_id", "sale_product_id",
-        "sale_quantity", money_double("sale_total_price").alias("sale_total_price"),
+        "sale_quantity", F.col("sale_total_price").cast("double").alias("sale_total_price"),
         parsed.alias("parsed_date"),
         year_or_default(parsed).alias("year"), month_or_default(parsed).alias("month"),
     )
@@ -180,7 +179,7 @@ SELECT d.id AS sale_id, p.id, pn.name, pc.category, pb.brand,
        CAST(CAST(p.rating AS DECIMAL(3,1)) AS DOUBLE) AS rating, p.reviews,
        c.id AS customer_id, c.first_name AS customer_first_name, c.last_name AS customer_last_name,
        cc.country AS customer_country, se.id AS seller_id, sc.country AS seller_country,
-       d.sale_quantity, CAST(CAST(d.sale_total_price AS DECIMAL(18,2)) AS DOUBLE) AS sale_total_price,
+       d.sale_quantity, CAST(d.sale_total_price AS DOUBLE) AS sale_total_price,
        d.parsed_date,
        CAST(coalesce(year(d.parsed_date), 1900) AS INTEGER) AS year,
        CAST(coalesce(month(d.parsed_date), 1) AS INTEGER) AS month

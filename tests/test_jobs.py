@@ -455,7 +455,7 @@ def test_identity_clusters_with_hot_keys_split(spark, odd, monkeypatch):
     from shardmart.operators import joins
 
     plain = {r["customer_id"]: r["cluster_id"] for r in jobs.customer_identity_clusters_job(spark, odd).collect()}
-    # Treat every identity key shared by more than one customer as hot.
+    # Treat every identity key and cluster label shared by more than one customer as hot.
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     split = {r["customer_id"]: r["cluster_id"] for r in jobs.customer_identity_clusters_job(spark, odd).collect()}
     assert split == plain
