@@ -414,6 +414,12 @@ def fact_sales_extract_job(spark, folder):
     return normalise.fact_sales(_rows(spark, folder, normalise.FACT_COLUMNS))
 
 
+def sales_fact_with_store_and_supplier_job(spark, folder, target=None):
+    """Sales fact with a store and a supplier key; writes both tables and then the fact."""
+    rows = _rows(spark, folder, [*normalise.FACT_COLUMNS, *normalise.STORE_COLUMNS, *normalise.SUPPLIER_ATTRS])
+    return normalise.write_sales_with_store_and_supplier(rows, target or scratch_dir(spark, "keyed-sales"))
+
+
 def snowflake_decode_consistency_job(spark, folder):
     """Per raw column, rows whose value rebuilt from the snowflake differs."""
     checkpoint_root(spark)

@@ -185,6 +185,36 @@ def fact_sales(rows: DataFrame) -> DataFrame:
     return rows.select(*FACT_COLUMNS)
 
 
+def with_combination_id(rows: DataFrame, columns, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct combinations of ``columns`` and give each row its combination's number.
+
+    Returns the rows and the table of combinations.  NULLs are equal, so a row
+    without any value has a number too.  Numbers follow the first row of each
+    combination.  Rows meet the table on the combination as one JSON text,
+    and texts that many rows share are spread by salt.
+    """
+    keyed = rows.withColumn("_combination", F.to_json(F.struct(*columns)))
+    firsts = rows.groupBy(*columns).agg(F.min("id").alias("_first"))
+    table = materialize(dense_ids(firsts, ["_first"], id_col).select(id_col, *columns), "combinations")
+    numbers = table.select(F.to_json(F.struct(*columns)).alias("_text"), id_col)
+    hot = hot_keys(keyed, ["_combination"], min_rows=joins.HOT_KEY_ROWS)["_combination"]
+    return split_hot_join(keyed, numbers, "_combination", "_text", hot).drop("_combination", "_text"), table
+
+
+def write_sales_with_store_and_supplier(rows: DataFrame, target: str) -> DataFrame:
+    """Write ``stores``, ``suppliers`` and then ``sales`` with a key to each; returns the sales.
+
+    A store or supplier is a distinct combination of its columns, kept as in the shards.
+    """
+    rows = materialize(rows, "shard-rows")
+    rows, stores = with_combination_id(rows, STORE_COLUMNS, "store_id")
+    rows, suppliers = with_combination_id(rows, SUPPLIER_ATTRS, "supplier_id")
+    sales = rows.select(*FACT_COLUMNS[:5], "store_id", "supplier_id", *FACT_COLUMNS[5:])
+    for name, table in (("stores", stores), ("suppliers", suppliers), ("sales", sales)):
+        table.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
+    return rows.sparkSession.read.parquet(f"{target.rstrip('/')}/sales")
+
+
 # ------------------------------------------------------------ whole schema
 
 def build_snowflake(rows: DataFrame) -> dict[str, DataFrame]:

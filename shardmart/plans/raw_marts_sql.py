@@ -155,6 +155,16 @@ SELECT store_name AS name, store_location AS location, store_state AS state, sto
        CAST(row_number() OVER (ORDER BY first_row) AS BIGINT) AS store_id
 FROM st LEFT JOIN countries co ON st.store_country = co.country LEFT JOIN cities ci ON st.store_city = ci.city"""
 
+SALES_FACT_WITH_STORE_AND_SUPPLIER_SQL = f"""WITH {GLOBAL_ROWS},
+f AS (SELECT *, min(id) OVER (PARTITION BY {_STORE}) AS first_of_store,
+             min(id) OVER (PARTITION BY supplier_name, supplier_contact, supplier_email, supplier_phone,
+                                        supplier_address, supplier_city, supplier_country) AS first_of_supplier
+      FROM rows)
+SELECT id, sale_date, sale_customer_id, sale_seller_id, sale_product_id,
+       dense_rank() OVER (ORDER BY first_of_store) AS store_id,
+       dense_rank() OVER (ORDER BY first_of_supplier) AS supplier_id, sale_quantity, sale_total_price
+FROM f"""
+
 DIM_SELLERS_SQL = f"""WITH {GLOBAL_ROWS},
 countries AS ({_COUNTRIES}),
 f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_seller_id ORDER BY id) AS rn

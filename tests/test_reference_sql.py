@@ -71,6 +71,7 @@ CASES = {
     "raw_product_sales": raw_marts_sql.RAW_PRODUCT_SALES_SQL,
     "shard_load_audit": raw_marts_sql.SHARD_LOAD_AUDIT_SQL,
     "fact_sales_extract": raw_marts_sql.FACT_SALES_EXTRACT_SQL,
+    "sales_fact_with_store_and_supplier": raw_marts_sql.SALES_FACT_WITH_STORE_AND_SUPPLIER_SQL,
     "dim_countries": raw_marts_sql.DIM_COUNTRIES_SQL,
     "dim_cities": raw_marts_sql.DIM_CITIES_SQL,
     "dim_pet_types": raw_marts_sql.DIM_PET_TYPES_SQL,

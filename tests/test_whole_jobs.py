@@ -74,3 +74,14 @@ def test_repaired_fact_keeps_only_unreadable_dates(spark, sf001):
     unreadable = lost.where("recovered_date is null")
     assert again.count() == unreadable.count() > 0
     assert again.exceptAll(unreadable).count() == 0
+
+
+def test_store_and_supplier_keys_with_hot_combinations_split(spark, odd, monkeypatch):
+    from shardmart.operators import joins
+
+    plain = jobs.sales_fact_with_store_and_supplier_job(spark, odd)
+    # Treat every store and supplier with more than one sale as hot.
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    split = jobs.sales_fact_with_store_and_supplier_job(spark, odd)
+    assert plain.count() == split.count() == jobs.fact_sales_extract_job(spark, odd).count()
+    assert plain.exceptAll(split).count() == 0
