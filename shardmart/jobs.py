@@ -246,8 +246,8 @@ def country_variant_groups_job(spark, folder):
 
 
 def revenue_reconciliation_job(spark, folder):
-    """Revenue total of each mart against the total of valid sales."""
-    valid = _valid(spark, folder)
+    """Revenue total of each mart against the total of valid sales, which are joined and written once."""
+    valid = materialize(_valid(spark, folder), "valid-sales")
     ps = marts.product_sales(valid)
     cs = marts.customer_sales(valid)
     sp = marts.store_performance(valid)
