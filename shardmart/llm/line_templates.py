@@ -1,9 +1,12 @@
 """Line de-duplication by templates, with built-in Spark functions only.
 
-A line is parsed like a log message, down a tree of fixed depth: by its number
-of tokens, then by its first ``DEPTH`` tokens.  Tokens with a digit or an at
-sign are variable fields, and so is all that follows the last level.  Lines
-that end in the same leaf share a template.
+A line is parsed like a log message.  Tokens with a digit or an at sign are
+variable fields, as long as they are at most a quarter of the line; a line
+with more of them, such as a row of a table, stands for itself.  Lines of
+``PIECES`` tokens or more are cut into that many pieces.  Two lines are alike if
+they have the same number of tokens and differ in at most two pieces, so three
+quarters of the pieces are equal.  Each line joins the template of the most
+common line that it is like; only the places that vary are generalised.
 
 A template recurs if it is found in two documents or more and its copies hold
 at least ``MIN_TOKENS`` tokens, so short lines must occur more often than long
@@ -17,36 +20,67 @@ one document; rows whose ``doc_id`` is NULL are left as they are.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardmart.session import materialize
 
-DEPTH = 8
+PIECES = 8
 MIN_TOKENS = 40
 VARIABLE = r"(?<![^ \t\r\n])[^ \t\r\n0-9@]*+[0-9@][^ \t\r\n]*+"
 
 
-def leaves(text: Column) -> Column:
-    """Per line of a text its number of tokens and the hash of its leaf."""
-    lines = F.split(F.regexp_replace(text, VARIABLE, "0"), "\n")
+def parsed_lines(text: Column) -> Column:
+    """Per line of a text its number of tokens, the hashes of its pieces and their combination, which stands for the line."""
+    def tokens(line: Column) -> Column:
+        return F.array_remove(F.split(line, r"[ \t\r]+"), "")
+
+    def choose(raw: Column, masked: Column) -> Column:
+        return F.when(F.size(F.filter(masked, lambda t: t == "0")) * 4 <= F.size(masked), masked).otherwise(tokens(raw))
+
+    def pieces(line: Column) -> Column:
+        size = F.size(line)
+
+        def piece(k: Column) -> Column:
+            start = F.floor(k * size / PIECES).cast("int")
+            return F.xxhash64(size, k, F.slice(line, start + 1, F.floor((k + 1) * size / PIECES).cast("int") - start))
+
+        cut = F.transform(F.array(*map(F.lit, range(PIECES))), piece)
+        return F.struct(size.alias("tokens"), F.when(size >= PIECES, cut).otherwise(F.array(F.xxhash64(size, line))).alias("pieces"))
+
+    def combined(line: Column) -> Column:
+        return F.struct(line["tokens"].alias("tokens"), F.aggregate(line["pieces"], F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias("line"), line["pieces"].alias("pieces"))
+
+    masked = F.transform(F.split(F.regexp_replace(text, VARIABLE, "0"), "\n"), tokens)
+    return F.transform(F.transform(F.zip_with(F.split(text, "\n"), masked, choose), pieces), combined)
 
-    def leaf(line: Column) -> Column:
-        tokens = F.split(F.trim(F.regexp_replace(line, r"[ \t\r]+", " ")), " ", -1)
-        size = F.when(F.length(F.trim(line)) == 0, 0).otherwise(F.size(tokens))
-        return F.struct(size.alias("tokens"), F.xxhash64(size, F.slice(tokens, 1, DEPTH)).alias("leaf"))
 
-    return F.transform(lines, leaf)
+def alike(lines: DataFrame) -> DataFrame:
+    """For each line that is like a more common one, that one as its ``template``."""
+    lines = materialize(lines.where(f"size(pieces) = {PIECES}").groupBy("line").agg(F.any_value("pieces").alias("pieces"), F.count(F.lit(1)).alias("docs")), "distinct-lines")
+    # two pieces that differ leave one of three parts equal, which rules out most lines
+    bounds = [k * PIECES // 3 for k in range(4)]
+    parts = lines.select("line", F.explode(F.array(*[F.xxhash64(F.lit(a), F.slice("pieces", a + 1, b - a)) for a, b in zip(bounds, bounds[1:])])).alias("part"))
+    shared = parts.groupBy("part").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("part")
+    near = lines.join(parts.join(shared, "part").select("line").distinct(), "line")
+    keys = [F.xxhash64(F.lit(i), F.lit(j), F.col("line").bitwiseXOR(F.get("pieces", F.lit(i))).bitwiseXOR(F.get("pieces", F.lit(j)))) for i, j in combinations(range(PIECES), 2)]
+    keyed = near.select("line", "docs", F.explode(F.array(*keys)).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.max(F.struct("docs", "line")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "leader")
+    return keyed.join(leaders, "key").groupBy("line").agg(F.max("leader")["line"].alias("template")).where("template <> line")
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped`` (lines before, lines taken out)."""
-    parsed = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", leaves(F.col("text")).alias("lines")), "lines")
-    places = parsed.select("doc_id", F.posexplode("lines").alias("place", "line")).select("doc_id", "place", "line.*").where("tokens > 0")
-    once = parsed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).select("doc_id", "line.*").where("tokens > 0")
-    recurring = (once.groupBy("leaf").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"))
-                 .where(f"first_id < last_id and held >= {MIN_TOKENS}").select("leaf", "first_id"))
-    dropped = places.join(recurring, "leaf").where("doc_id <> first_id").groupBy("doc_id").agg(F.collect_set("place").alias("dropped_places"))
+    parsed = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", parsed_lines(F.col("text")).alias("lines")), "lines")
+    once = parsed.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.line", "l.pieces").dropDuplicates(["doc_id", "line"])
+    places = parsed.select("doc_id", F.posexplode("lines").alias("place", "l")).select("doc_id", "place", "l.tokens", "l.line").where("tokens > 0")
+    places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
+    recurring = (places.select("doc_id", "template", "tokens").distinct().groupBy("template")
+                 .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"))
+                 .where(f"first_id < last_id and held >= {MIN_TOKENS}").select("template", "first_id"))
+    dropped = places.join(recurring, "template").where("doc_id <> first_id").groupBy("doc_id").agg(F.collect_set("place").alias("dropped_places"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, place: ~F.array_contains("dropped_places", place))
     return (docs.join(dropped, "doc_id", "left")

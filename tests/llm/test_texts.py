@@ -139,3 +139,14 @@ def test_recurring_lines_stay_once(spark, odd_docs):
     odd = without_recurring_lines(odd_docs)
     assert sorted(map(str, odd.select("doc_id", "text").collect())) == sorted(map(str, odd_docs.select("doc_id", "text").collect()))
     assert without_recurring_lines(odd_docs.limit(0)).count() == 0
+
+
+def test_only_lines_that_are_alike_share_a_template(spark):
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in "aeiou"]
+    opening = "the first eight words of these lines are equal "
+    unlike = [opening + " ".join(random.Random(i).choices(words, k=30)) for i in range(6)]
+    tables = [" ".join(str(i * 100 + k) for k in range(45)) for i in range(3)]
+    rows = without_recurring_lines(_docs(spark, unlike + tables)).collect()
+    assert all(r.n_dropped == 0 for r in rows)
+    changed = [" ".join(["x", w, *words]) for w in ("red", "green", "blue")]
+    assert {r.doc_id: r.n_dropped for r in without_recurring_lines(_docs(spark, changed)).collect()} == {0: 0, 1: 1, 2: 1}
