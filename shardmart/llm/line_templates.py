@@ -8,9 +8,12 @@ they have the same number of tokens and differ in at most two pieces, so three
 quarters of the pieces are equal.  Each line joins the template of the most
 common line that it is like; only the places that vary are generalised.
 
-A template recurs if it is found in two documents or more and its copies hold
-at least ``MIN_TOKENS`` tokens, so short lines must occur more often than long
-ones.  Recurring lines are dropped from every document but the one with the
+A template recurs if it is found in two documents or more, its copies hold at
+least ``MIN_TOKENS`` tokens, and it is either long (``LONG`` tokens) or has at
+least one token for every ``DOCS_A_TOKEN`` documents of the corpus.  So a long
+line counts as copied at its first repetition, while a short one must be in a
+share of all documents, the larger the shorter it is, at every corpus size.
+Recurring lines are dropped from every document but the one with the
 smallest ``doc_id``, which keeps one copy of what was said.
 
 Lines without tokens are never dropped.  NULL texts stay NULL.  Repetitions
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from shardmart.session import materialize
 
 PIECES = 8
-MIN_TOKENS = 40
+MIN_TOKENS, LONG, DOCS_A_TOKEN = 40, 20, 25
 VARIABLE = r"(?<![^ \t\r\n])[^ \t\r\n0-9@]*+[0-9@][^ \t\r\n]*+"
 
 
@@ -77,9 +80,10 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     once = parsed.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.line", "l.pieces").dropDuplicates(["doc_id", "line"])
     places = parsed.select("doc_id", F.posexplode("lines").alias("place", "l")).select("doc_id", "place", "l.tokens", "l.line").where("tokens > 0")
     places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
+    total = parsed.select("doc_id").distinct().count()
     recurring = (places.select("doc_id", "template", "tokens").distinct().groupBy("template")
-                 .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"))
-                 .where(f"first_id < last_id and held >= {MIN_TOKENS}").select("template", "first_id"))
+                 .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"), F.max("tokens").alias("size"))
+                 .where(f"first_id < last_id and held >= {MIN_TOKENS} and (size >= {LONG} or held * {DOCS_A_TOKEN} >= {total})").select("template", "first_id"))
     dropped = places.join(recurring, "template").where("doc_id <> first_id").groupBy("doc_id").agg(F.collect_set("place").alias("dropped_places"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, place: ~F.array_contains("dropped_places", place))

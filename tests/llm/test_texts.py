@@ -150,3 +150,10 @@ def test_only_lines_that_are_alike_share_a_template(spark):
     assert all(r.n_dropped == 0 for r in rows)
     changed = [" ".join(["x", w, *words]) for w in ("red", "green", "blue")]
     assert {r.doc_id: r.n_dropped for r in without_recurring_lines(_docs(spark, changed)).collect()} == {0: 0, 1: 1, 2: 1}
+
+
+def test_short_lines_recur_by_their_share_of_documents(spark):
+    notice, passage = "this page may be copied by anyone who names its makers", " ".join(f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    texts = [f"{'Yes.' if i < 60 else ''}\n{notice if i % 40 == 0 else ''}\n{passage if i in (7, 9) else ''}" for i in range(2000)]
+    dropped = {r.doc_id: r.n_dropped for r in without_recurring_lines(_docs(spark, texts)).collect()}
+    assert dropped == {i: int(i == 9 or (i % 40 == 0 and i > 0)) for i in range(2000)}
