@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Pfair scheduling of blocks.
 
-Each source's documents are dealt by hash into blocks of about
-``block_chars`` characters.  Block k of a source with weight w may start in
-slot floor(k / w) and is due by slot ceil((k + 1) / w); in every slot the
-released block with the earliest deadline goes next.  So after any number of
-slots each source has had its weight's share to within one block.
+Each source's documents are dealt by hash into blocks.  All blocks have about
+the same size: ``block_chars`` characters, or less if the smallest source has
+less.  What blocks still differ by is made up for by the number of slots: a
+source's share w of the slots is its weight divided by the size of its blocks.
+Block k may start in slot floor(k / w) and is due by slot ceil((k + 1) / w); in
+every slot the released block with the earliest deadline goes next.  So after
+any number of slots each source has had its share to within one block.
 
 Weights are rounded to ``PERIOD`` slots.  The schedule then repeats, so one
 period is worked out and block k's slot follows by arithmetic: documents never
@@ -77,11 +79,12 @@ def mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None,
         raise ValueError(f"sources without a positive weight: {missing}")
     plan = []
     if sources:
-        slots = shares([weights[s.source] if weights else s.chars ** exponent for s in sources], PERIOD)
+        size = min(block_chars, *(s.chars for s in sources))
+        blocks = [s.chars // size for s in sources]
+        slots = shares([(weights[s.source] if weights else s.chars ** exponent) * b / s.chars for s, b in zip(sources, blocks, strict=True)], PERIOD)
         places: list[list[int]] = [[] for _ in sources]
         for place, i in enumerate(schedule(slots)):
             places[i].append(place)
-        blocks = [-(-s.chars // block_chars) for s in sources]
         length = max((b - 1) // n * PERIOD + p[(b - 1) % n] + 1 for b, n, p in zip(blocks, slots, places, strict=True))
         totals = [length // PERIOD * n + sum(x < length % PERIOD for x in p) for n, p in zip(slots, places, strict=True)]
         plan = [(s.source, (b, n, t, p)) for s, b, n, t, p in zip(sources, blocks, slots, totals, places, strict=True)]

@@ -157,3 +157,9 @@ def test_short_lines_recur_by_their_share_of_documents(spark):
     texts = [f"{'Yes.' if i < 60 else ''}\n{notice if i % 40 == 0 else ''}\n{passage if i in (7, 9) else ''}" for i in range(2000)]
     dropped = {r.doc_id: r.n_dropped for r in without_recurring_lines(_docs(spark, texts)).collect()}
     assert dropped == {i: int(i == 9 or (i % 40 == 0 and i > 0)) for i in range(2000)}
+
+
+def test_sources_get_their_share_of_the_text(spark):
+    docs = _docs(spark, ["x" * 100] * 2000, "big").union(_docs(spark, ["y" * 100] * 150, "small"))
+    text = {r.source: r.chars for r in mixed_order(docs, {"big": 3, "small": 1}).groupBy("source").agg(F.sum(F.length("text")).alias("chars")).collect()}
+    assert abs(text["small"] / sum(text.values()) - 0.25) < 0.02
