@@ -163,3 +163,13 @@ def test_sources_get_their_share_of_the_text(spark):
     docs = _docs(spark, ["x" * 100] * 2000, "big").union(_docs(spark, ["y" * 100] * 150, "small"))
     text = {r.source: r.chars for r in mixed_order(docs, {"big": 3, "small": 1}).groupBy("source").agg(F.sum(F.length("text")).alias("chars")).collect()}
     assert abs(text["small"] / sum(text.values()) - 0.25) < 0.02
+
+
+def test_any_number_of_sources_is_mixed(spark):
+    hosts = spark.range(12_000).selectExpr("id as doc_id", "repeat('x', 100) as text", "concat('host', id) as source")
+    big = spark.range(12_000, 24_000).selectExpr("id as doc_id", "repeat('y', 100) as text", "'big' as source")
+    mix = mixed_order(hosts.union(big), {"big": 12_000, **{f"host{i}": 1 for i in range(12_000)}}, block_chars=10_000)
+    found = {r.big: (r.docs, r.chars) for r in mix.groupBy((F.col("source") == "big").alias("big")).agg(
+        F.countDistinct("doc_id").alias("docs"), F.sum(F.length("text")).alias("chars")).collect()}
+    assert found[True][0] == found[False][0] == 12_000
+    assert abs(found[True][1] / found[False][1] - 1) < 0.02
