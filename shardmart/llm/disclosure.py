@@ -118,8 +118,7 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
                                  f"base {span}, near array<struct<entity:bigint,term:bigint,line:bigint,start:bigint,end:bigint>>"), "personal-data")
     near = found.where("doc_id is not null").select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
     together = near.select("doc_id", "entity", "term", "line").distinct()
-    pairs = (together.groupBy("entity", "term", "line").agg(F.count(F.lit(1)).alias("docs"))
-             .groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("lines")).where(f"lines >= {MIN_LINES}"))
+    pairs = together.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("line").alias("lines")).where(f"lines >= {MIN_LINES}")
     terms = map_rows(texts, count_terms, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("with_term"))
     entities = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     total = F.lit(found.count())

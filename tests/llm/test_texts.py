@@ -173,3 +173,9 @@ def test_any_number_of_sources_is_mixed(spark):
         F.countDistinct("doc_id").alias("docs"), F.sum(F.length("text")).alias("chars")).collect()}
     assert found[True][0] == found[False][0] == 12_000
     assert abs(found[True][1] / found[False][1] - 1) < 0.02
+
+
+def test_many_lines_of_one_log_dont_make_a_word_telling(spark):
+    log = "\n".join(f"GET /{i} 10.1.2.3" for i in range(300))  # made up for the test
+    rows = sensitive_spans(_docs(spark, [log] + ["GET page"] * 100 + ["other"] * 100)).collect()
+    assert not any("general" in r.spans or "removed" in r.spans for r in rows)
