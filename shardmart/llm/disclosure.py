@@ -9,10 +9,12 @@ that t carries:
     disclosure = PMI(t, e) / IC(e)
                = log(N * docs(t, e) / (docs(t) * docs(e))) / log(N / docs(e))
 
-which is 1 if e is in every document with t, and 0 if t tells nothing.  A word
-on the same line as e is removed from ``REMOVE`` on, and generalised from
-``GENERALISE`` on.  Only pairs seen on ``MIN_LINES`` different lines count,
-since a single line makes all of its words look telling.
+which is 1 if e is in every document with t, and 0 if t tells nothing.  Both are
+counted once a document, over whole texts.  Few meetings may be chance, and
+copies of a text show nothing new, so the score is discounted by 1 - 2^-n, where
+n is the number of different passages (the lines with e in a document) that t
+was met with.  A word is removed everywhere in the corpus from ``REMOVE`` on, and
+generalised from ``GENERALISE`` on.
 
 NULL and empty texts hold no personal data.  Rows with the same ``doc_id``
 share their added spans; rows whose ``doc_id`` is NULL get none.
@@ -34,7 +36,7 @@ from shardmart.llm.arrow import map_rows, utf8
 from shardmart.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "removed", "general")
-REMOVE, GENERALISE, MIN_LINES = 0.9, 0.6, 3
+REMOVE, GENERALISE = 0.9, 0.6
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -83,17 +85,21 @@ def term_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(term) - (1 << 63) if term else 0
 
 
-def neighbours(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """The words that share a line with a personal item, once per item, without the items themselves."""
-    covered = [(a, b) for a, _, b in spans]
+def passages(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
+    """Each different personal item of a text, with a hash of all lines that hold it."""
+    lines: dict[str, set[str]] = {}
     for start, _, end in spans:
-        first, last = text.rfind("\n", 0, start) + 1, text.find("\n", end)
-        line = text[first:last if last >= 0 else len(text)]
-        entity, context = (xxhash.xxh3_64_intdigest(t.encode("utf-8", "replace")) - (1 << 63) for t in (text[start:end], line))
-        for word in re.finditer(r"[^\x20\x09-\x0D]+", line):
-            a, b = first + word.start(), first + word.end()
-            if (term := term_hash(word[0].encode("utf-8", "replace"))) and not any(a < y and x < b for x, y in covered):
-                yield {"entity": entity, "term": term, "line": context, "start": a, "end": b}
+        last = text.find("\n", end)
+        lines.setdefault(text[start:end], set()).add(text[text.rfind("\n", 0, start) + 1:last if last >= 0 else len(text)])
+    entity, passage = ([xxhash.xxh3_64_intdigest(t.encode("utf-8", "replace")) - (1 << 63) for t in part] for part in (lines, ["\n".join(sorted(x)) for x in lines.values()]))
+    return [{"entity": e, "passage": p} for e, p in zip(entity, passage, strict=True)]
+
+
+def marked_words(text: str, kinds: dict[int, int]) -> list[dict]:
+    """Spans of the words whose hash is in ``kinds``, except where they overlap a personal item."""
+    covered = [(a, b) for a, _, b in personal_data(text)]
+    return [{"start": w.start(), "kind": kind, "end": w.end()} for w in re.finditer(r"[^\x20\x09-\x0D]+", text)
+            if (kind := kinds.get(term_hash(w[0].encode("utf-8", "replace")))) is not None and not any(w.start() < y and x < w.end() for x, y in covered)]
 
 
 def sensitive_spans(docs: DataFrame) -> DataFrame:
@@ -105,29 +111,46 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
         return {"doc_id": batch.column("doc_id"), **{f"n_{KINDS[i]}": [k.count(i) for k in kinds] for i in range(4)},
                 "base_sha256": [hashlib.sha256(span_text(s).encode()).hexdigest() for s in spans],
                 "base": [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans],
-                "near": [list(neighbours(t, s)) for t, s in zip(texts, spans, strict=True)]}
+                "items": [passages(t, s) for t, s in zip(texts, spans, strict=True)]}
+
+    def distinct_terms(batch: pa.RecordBatch) -> list[np.ndarray]:
+        found = (np.unique(np.fromiter(map(term_hash, set(t.split())), np.int64)) for t in batch.column("text").to_pylist())
+        return [terms[terms != 0] for terms in found]
 
     def count_terms(batch: pa.RecordBatch) -> dict:
-        documents = [np.unique(np.fromiter(map(term_hash, set(t.split())), np.int64)) for t in batch.column("text").to_pylist()]
-        terms, count = np.unique(np.concatenate([np.zeros(0, np.int64), *documents]), return_counts=True)
+        terms, count = np.unique(np.concatenate([np.zeros(0, np.int64), *distinct_terms(batch)]), return_counts=True)
         return {"term": terms, "docs": count}
 
+    def list_terms(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch.column("doc_id"), "terms": distinct_terms(batch)}
+
+    def mark(batch: pa.RecordBatch) -> dict:
+        marks = ({t["term"]: t["kind"] for t in telling} for telling in batch.column("telling").to_pylist())
+        return {"doc_id": batch.column("doc_id"), "added": [marked_words(t.decode("utf-8", "replace"), m) for t, m in zip(batch.column("text").to_pylist(), marks, strict=True)]}
+
     texts = docs.select("doc_id", utf8("text").alias("text"))
     span = "array<struct<start:bigint,kind:int,end:bigint>>"
     found = materialize(map_rows(texts, find, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, "
-                                 f"base {span}, near array<struct<entity:bigint,term:bigint,line:bigint,start:bigint,end:bigint>>"), "personal-data")
-    near = found.where("doc_id is not null").select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    together = near.select("doc_id", "entity", "term", "line").distinct()
-    pairs = together.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("both"), F.countDistinct("line").alias("lines")).where(f"lines >= {MIN_LINES}")
+                                 f"base {span}, items array<struct<entity:bigint,passage:bigint>>"), "personal-data")
+    known = texts.where("doc_id is not null")
+    items = found.where("doc_id is not null").select("doc_id", F.explode("items").alias("i")).select("doc_id", "i.*").dropDuplicates(["doc_id", "entity"])
+    # in a single passage the discounted score is at most a half, which marks nothing
+    entities = items.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"), F.min("passage").alias("low"), F.max("passage").alias("high")).where("low < high")
+    holders = materialize(items.join(entities.select("entity", "with_entity"), "entity"), "repeated-items")
+    held = map_rows(known.join(holders.select("doc_id").distinct(), "doc_id"), list_terms, "doc_id bigint, terms array<bigint>")
+    together = held.select("doc_id", F.explode("terms").alias("term")).distinct().join(holders, "doc_id")
+    pairs = (together.groupBy("entity", "with_entity", "term", "passage").agg(F.count(F.lit(1)).alias("docs"))
+             .groupBy("entity", "with_entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("passages")).where("passages > 1"))
     terms = map_rows(texts, count_terms, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("with_term"))
-    entities = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     total = F.lit(found.count())
-    telling = pairs.join(terms, "term").join(entities, "entity").withColumn(
-        "disclosure", F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(total / F.col("with_entity")))
+    score = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(total / F.col("with_entity")) * (1 - F.pow(F.lit(2.0), -F.col("passages")))
     kind = F.when(F.col("disclosure") >= REMOVE, KINDS.index("removed")).when(F.col("disclosure") >= GENERALISE, KINDS.index("general"))
-    telling = telling.select("entity", "term", kind.alias("kind")).where("kind is not null")
-    added = (near.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.min("kind").alias("kind"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
+    telling = materialize(pairs.join(terms, "term").where(F.col("with_entity") < total).withColumn("disclosure", score)
+                          .select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.min("kind").alias("kind")), "telling-words")
+    marked = (map_rows(known, list_terms, "doc_id bigint, terms array<bigint>").select("doc_id", F.explode("terms").alias("term")).join(telling, "term")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("term", "kind")).alias("telling")))
+    added = (map_rows(known.join(marked, "doc_id"), mark, f"doc_id bigint, added {span}")
+             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("added"))).alias("added")))
     names = F.array(*map(F.lit, KINDS))
     spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(span))))
     written = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))

@@ -179,3 +179,10 @@ def test_many_lines_of_one_log_dont_make_a_word_telling(spark):
     log = "\n".join(f"GET /{i} 10.1.2.3" for i in range(300))  # made up for the test
     rows = sensitive_spans(_docs(spark, [log] + ["GET page"] * 100 + ["other"] * 100)).collect()
     assert not any("general" in r.spans or "removed" in r.spans for r in rows)
+
+
+def test_telling_words_are_marked_wherever_they_occur(spark):
+    # the name and the address are made up for the test
+    texts = [f"Zorblax\nwrite to z@ex.org {'abcd'[i]}" for i in range(4)] + ["seen: Zorblax"] + ["write to seen: others"] * 60
+    spans = {r.doc_id: r.spans for r in sensitive_spans(_docs(spark, texts)).collect()}
+    assert spans[0].startswith("general:0:7,email:") and spans[4] == "general:6:13" and spans[9] == ""
