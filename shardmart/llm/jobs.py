@@ -9,7 +9,9 @@ from shardmart.llm.bpe import encode_documents, read_vocabulary
 from shardmart.llm.disclosure import sensitive_spans
 from shardmart.llm.host_quality import judged
 from shardmart.llm.jaccard_join import near_duplicates
+from shardmart.llm.line_infill import infilled, restored
 from shardmart.llm.line_templates import without_recurring_lines
+from shardmart.llm.repeated_passages import without_repeated_passages
 from shardmart.llm.source_mix import mixed_order
 from shardmart.llm.token_sections import section_tokens
 from shardmart.llm.vector_links import vector_links
@@ -63,3 +65,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines whose template recurs across documents."""
     return without_recurring_lines(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and digest of every document once all copies of passages of 400 bytes or more are gone."""
+    left = without_repeated_passages(_table(spark, folder, "documents"), keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    cut = infilled(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
