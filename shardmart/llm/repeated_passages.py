@@ -28,12 +28,11 @@ with a NULL ``doc_id`` take part like all others and come first in order.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ from shardmart.session import materialize
 
 PIECE = 1 << 19        # windows looked at together; positions in a piece must fit into RANK_BITS
 RANK_BITS = 21         # three ranks fit into one 64-bit sort key
-RUN = "key bigint, run bigint, doc_id bigint, doc binary, start bigint, last bigint"
+DOC = "doc struct<doc_id:bigint,text_hash:bigint>"
 
 
 def gram_hashes(text: np.ndarray, size: int) -> np.ndarray:
@@ -119,25 +118,39 @@ def matches(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarra
     return earlier, later
 
 
-def repeated_spans(texts: DataFrame, width: int, keep_first: bool, group_runs: int) -> DataFrame:
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """Columns ``doc`` and ``packed``: texts compressed before they are shuffled."""
+    def pack(batch: pa.RecordBatch) -> dict:
+        return {"doc": batch.column("doc"), "packed": [zstandard.compress(text, 1) for text in batch.column("text").to_pylist()]}
+
+    return map_rows(docs, pack, f"{DOC}, packed binary")
+
+
+def repeated_spans(docs: DataFrame, width: int, keep_first: bool, group_runs: int) -> DataFrame:
     """Byte spans to remove, as ``doc``, ``start`` and ``end``; they may overlap."""
-    place = F.struct("doc_id", "doc", "start")
+    place = F.struct("doc", "start")
 
     def describe(batch: pa.RecordBatch) -> dict:
         found = [text_runs(text, width) for text in batch.column("text").to_pylist()]
         owner = pa.array(np.repeat(np.arange(len(found)), [f.shape[1] for f in found]))
         key, run, start, last = np.concatenate(found, axis=1)
-        return {"key": key, "run": run, "doc_id": batch.column("doc_id").take(owner), "doc": batch.column("doc").take(owner), "start": start, "last": last}
+        return {"key": key, "run": run, "doc": batch.column("doc").take(owner), "start": start, "last": last}
 
     def cut_out(batch: pa.RecordBatch) -> dict:
-        out = []
-        for text, doc_id, doc, wanted in zip(*(batch.column(c).to_pylist() for c in ("text", "doc_id", "doc", "wanted")), strict=True):
-            out += [(w["key"], w["run"], doc_id, doc, w["start"], text[w["start"]:w["last"] + width]) for w in wanted]
-        return dict(zip(("key", "run", "doc_id", "doc", "start", "text"), zip(*out), strict=True))
+        owner, out = [], []
+        for i, (packed, wanted) in enumerate(zip(batch.column("packed").to_pylist(), batch.column("wanted").to_pylist(), strict=True)):
+            text = zstandard.decompress(packed)
+            owner += [i] * len(wanted)
+            out += [(w["key"], w["run"], w["runs"], w["start"], text[w["start"]:w["last"] + width]) for w in wanted]
+        return {"doc": batch.column("doc").take(pa.array(owner, pa.int64())), **dict(zip(("key", "run", "runs", "start", "text"), zip(*out), strict=True))}
 
     def compare(rows: pa.Table) -> dict | None:
-        order = pa.compute.sort_indices(rows, [(c, "ascending") for c in ("doc_id", "doc", "start")], null_placement="at_start")
-        runs, parts = rows["run"].take(order).to_numpy(), rows["text"].take(order).to_pylist()
+        doc_id, text_hash = rows["doc"].combine_chunks().flatten()
+        placed = pa.table({"doc_id": doc_id, "text_hash": text_hash, "start": rows["start"]})
+        order = pa.compute.sort_indices(placed, [(c, "ascending") for c in placed.column_names], null_placement="at_start").to_numpy()
+        runs, texts = rows["run"].to_numpy()[order], rows["text"].to_pylist()
+        once = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))  # repeated rows of a document repeat its runs
+        runs, parts = runs[once], [texts[i] for i in order[once]]
         sizes = np.array([len(p) for p in parts])
         windows = sizes - width + 1
         owner = np.repeat(np.arange(len(parts)), windows)
@@ -157,32 +170,29 @@ def repeated_spans(texts: DataFrame, width: int, keep_first: bool, group_runs: i
         for text in batch.column("text").to_pylist():
             part = gram_hashes(np.frombuffer(text, np.uint8), size)
             out.append(mixed(part[:len(text) - width + 1] * STEP + part[width - size:]).view(np.int64))
-        return {**{c: batch.column(c) for c in ("key", "run", "doc_id", "doc", "start")}, "windows": out}
+        return {**{c: batch.column(c) for c in ("key", "run", "doc", "start")}, "windows": out}
 
-    runs = materialize(map_rows(texts, describe, RUN), "runs")
-    distinct = runs.groupBy("key", "run").agg(F.min(place).alias("first"), F.max(place).alias("final"), F.min(F.struct(place, "last"))["last"].alias("last"))
+    runs = materialize(map_rows(docs, describe, f"key bigint, run bigint, {DOC}, start bigint, last bigint"), "runs")
+    at = F.xxhash64("doc", "start")
+    shared = runs.groupBy("key").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a <> b").select("key")
+    runs = materialize(runs.join(shared, "key"), "shared-runs")
+    distinct = runs.groupBy("key", "run").agg(F.min(F.struct("doc", "start", "last")).alias("first"), (F.min(at) != F.max(at)).alias("copied"))
     distinct = materialize(distinct, "distinct-runs")
+
     groups = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
     wanted = (distinct.join(groups, "key").groupBy("first.doc")
-              .agg(F.collect_list(F.struct("key", "run", "first.start", "last", "runs")).alias("wanted")))
-    held = texts.join(wanted, "doc")
-
-    def of_groups(condition: str) -> DataFrame:
-        chosen = held.withColumn("wanted", F.expr(f"filter(wanted, w -> w.runs {condition} {group_runs})")).where("size(wanted) > 0")
-        return map_rows(chosen, cut_out, "key bigint, run bigint, doc_id bigint, doc binary, start bigint, text binary").dropDuplicates(["key", "run"])
-
-    found = map_groups(of_groups("<="), ["key"], compare, "key bigint, run bigint, low bigint, high bigint")
+              .agg(F.collect_list(F.struct("key", "run", "runs", "first.start", "first.last")).alias("wanted")))
+    compared = materialize(map_rows(packed_texts(docs).join(wanted, "doc"), cut_out, f"key bigint, run bigint, runs bigint, {DOC}, start bigint, text binary"), "compared-runs")
+    found = map_groups(compared.where(f"runs <= {group_runs}"), ["key"], compare, "key bigint, run bigint, low bigint, high bigint")
     if groups.where(f"runs > {group_runs}").limit(1).count():
-        windows = map_rows(of_groups(">"), window_hashes, "key bigint, run bigint, doc_id bigint, doc binary, start bigint, windows array<bigint>")
+        windows = map_rows(compared.where(f"runs > {group_runs}"), window_hashes, f"key bigint, run bigint, {DOC}, start bigint, windows array<bigint>")
         windows = materialize(windows.select("key", "run", place.alias("place"), F.posexplode("windows").alias("offset", "window")), "windows")
-        shared = windows.groupBy("key", "window").agg(F.min("place").alias("first"), F.max("place").alias("final")).where("first <> final")
-        hits = windows.join(shared, ["key", "window"]).where("place <> first" if keep_first else "true")
+        repeated = windows.groupBy("key", "window").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest <> latest")
+        hits = windows.join(repeated, ["key", "window"]).where("place <> earliest" if keep_first else "true")
         found = found.union(hits.groupBy("key", "run").agg(F.min("offset").cast("bigint").alias("low"), F.max("offset").cast("bigint").alias("high")))
 
-    copied = ~F.col("first").eqNullSafe(F.col("final"))
-    judged = (distinct.join(found, ["key", "run"], "left").where(copied | F.col("low").isNotNull())
-              .select("key", "run", "first", copied.alias("copied"), "low", "high"))
-    whole = ~place.eqNullSafe(F.col("first")) if keep_first else F.col("copied")
+    judged = distinct.join(found, ["key", "run"], "left").where("copied or low is not null").select("key", "run", "first", "copied", "low", "high")
+    whole = (place != F.struct("first.doc", "first.start")) if keep_first else F.col("copied")
     return (runs.join(judged, ["key", "run"]).where(whole | F.col("low").isNotNull())
             .select("doc", F.when(whole, F.col("start")).otherwise(F.col("start") + F.col("low")).alias("start"),
                     (F.when(whole, F.col("last")).otherwise(F.col("start") + F.col("high")) + width).alias("end")))
@@ -195,22 +205,22 @@ def without_repeated_passages(docs: DataFrame, width: int = 400, keep_first: boo
     anchor are compared in one task; the default is as many as fit its sort keys.
     """
     def cut(batch: pa.RecordBatch) -> dict:
-        spans, kept = [], []
-        for text, raw in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            merged: list[list[int]] = []
+        sizes, spans, kept = [], [], []
+        for packed, raw in zip(batch.column("packed").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+            text, merged = zstandard.decompress(packed), []
             for start, end in sorted((s["start"], s["end"]) for s in raw or ()):
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], end)
+                if merged and start <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(merged[-1]["end"], end)
                 else:
-                    merged.append([start, end])
-            edges = [0, *(edge for span in merged for edge in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in list(pairwise(edges))[::2]))
-            spans.append([{"start": a, "end": b} for a, b in merged])
-        return {"doc_id": batch.column("doc_id"), "n_bytes": [len(t) for t in batch.column("text").to_pylist()], "spans": spans, "kept": kept}
-
-    texts = docs.select("doc_id", utf8("text").alias("text"))
-    texts = texts.withColumn("doc", F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "text"))))
+                    merged.append({"start": start, "end": end})
+            edges = [0, *(edge for span in merged for edge in span.values()), len(text)]
+            sizes.append(len(text))
+            spans.append(merged)
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        return {"doc_id": batch.column("doc").field("doc_id"), "n_bytes": sizes, "spans": spans, "kept": kept}
+
+    texts = docs.select("doc_id", utf8("text").alias("text")).select("text", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"))
     fitting = (1 << RANK_BITS) // (2 * width)
     spans = repeated_spans(texts, width, keep_first, min(group_runs or fitting, fitting))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return map_rows(texts.join(spans, "doc", "left"), cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    return map_rows(packed_texts(texts).join(spans, "doc", "left"), cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
