@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .functions.measures import exact_total, money_double
 from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
-from .plans import (analytics, buying, date_repair, enriched, marts, normalise, publish, quality, raw_marts,
-                    reports)
+from .plans import (analytics, buying, date_repair, enriched, marts, merge, normalise, publish, quality,
+                    raw_marts, reports)
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
@@ -627,6 +627,16 @@ def fact_sales_upsert_job(spark, folder, target=None):
     return publish.replace_table(merged, target or scratch_dir(spark, "sales-merged"), "wh_sales", ("id",))
 
 
+def merge_shards_into_warehouse_job(spark, folder, target=None, current=None):
+    """Merge the shards into the whole warehouse, lookups included; returns what each table gained.
+
+    ``current`` is the warehouse to continue, by default the one in ``folder``;
+    pass :func:`plans.merge.merged_warehouse` to merge a further delivery.
+    """
+    return merge.merge_shards(_rows(spark, folder), current or warehouse(spark, folder),
+                              target or scratch_dir(spark, "merged-warehouse"))
+
+
 def incremental_shard_ingest_job(spark, folder):
     """Load every shard file into the fact once, in load order, with a load log."""
     base = scratch_dir(spark, "incremental")

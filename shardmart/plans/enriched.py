@@ -47,7 +47,7 @@ def country_lookup(wh: Warehouse) -> DataFrame:
 def decoded_products(wh: Warehouse) -> DataFrame:
     """Products whose six lookup ids all resolve, with name, category and brand.
 
-    The lookups are small and do not grow with the data, so they are broadcast.
+    Names and brands grow with the catalogue, so Spark chooses by their size whether to broadcast a lookup.
     Lookups whose value is unused become semi-joins (existence only).
     """
     # Rows with equal ids are exact copies, so a distinct over the projected
@@ -57,9 +57,9 @@ def decoded_products(wh: Warehouse) -> DataFrame:
     for lk in PRODUCT_LOOKUPS:
         table = wh.table(product_lookup_table(lk)).where(F.col(lk.key).isNotNull())
         if lk.table in _DECODED:
-            products = products.join(F.broadcast(table.select(lk.key, lk.value)), lk.key, "inner")
+            products = products.join(table.select(lk.key, lk.value), lk.key, "inner")
         else:
-            products = products.join(F.broadcast(table.select(lk.key)), lk.key, "left_semi")
+            products = products.join(table.select(lk.key), lk.key, "left_semi")
     return products.select("id", "name", "category", "brand",
                            rating_double("rating").alias("rating"), "reviews")
 

@@ -131,7 +131,8 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str], schema: T.StructT
               .option("escape", '"').option("mode", "FAILFAST" if schema is not None else "PERMISSIVE"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(list(paths))
-    name = F.url_decode(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    # a plus sign in a file name is a plus sign, not an encoded blank
+    name = F.url_decode(F.replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), F.lit("+"), F.lit("%2B")))
     df = df.withColumn("source_file", name)
     for token in null_values:
         df = df.replace(token, None)

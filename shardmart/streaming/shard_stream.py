@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +40,14 @@ from ..sources.shards import DEFAULT_STRIDE, scan_with_offset
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path`` yet; any other trouble with the storage is an error."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 class BatchTable:
@@ -141,7 +145,7 @@ def fact_ingest_batch(fact_path: str, stride: int = DEFAULT_STRIDE) -> Callable[
     return handle
 
 
-def _record_seen(seen: BatchTable, fresh: DataFrame, batch_id: int) -> None:
+def record_seen(seen: BatchTable, fresh: DataFrame, batch_id: int) -> None:
     if not seen.committed(batch_id):
         seen.write(fresh.select("id", "shard"), batch_id)
 
@@ -218,7 +222,7 @@ def monthly_revenue_batch(seen_path: str, totals_path: str,
             F.count(F.lit(1)).alias("orders"))
         VersionedTotals(spark, totals_path, ["year", "month"], ["revenue", "orders"], buckets=1).merge(
             delta, batch_id)
-        _record_seen(seen, fresh, batch_id)
+        record_seen(seen, fresh, batch_id)
     return handle
 
 
@@ -236,7 +240,7 @@ def product_totals_batch(seen_path: str, totals_path: str, stride: int = DEFAULT
                      F.count(F.lit(1)).alias("sales"), F.max("loaded_at").alias("last_loaded_at")))
         VersionedTotals(spark, totals_path, ["product_id"], ["revenue", "quantity", "sales"],
                         ["last_loaded_at"], buckets=buckets).merge(delta, batch_id)
-        _record_seen(seen, fresh, batch_id)
+        record_seen(seen, fresh, batch_id)
     return handle
 
 
@@ -288,7 +292,7 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, fact_path: str, log_
     loaded = files.count()
     if loaded:
         rows = raw.join(files.select("source_file", "commit_id"), "source_file").dropDuplicates(["source_file", "id"])
-        (scan_with_offset(rows, stride).select(*FACT_COLUMNS, "shard", "commit_id").repartition("commit_id")
+        (scan_with_offset(rows, stride).repartition("commit_id", "source_file").select(*FACT_COLUMNS, "shard", "commit_id")
          .write.mode("append").partitionBy("commit_id").parquet(fact_path))
         files.write.mode("append").parquet(log_path)
     return loaded
@@ -308,14 +312,14 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 # ------------------------------------------------------------- whole jobs
 
-def _stream_schema(spark: SparkSession, landing: str) -> T.StructType:
+def stream_schema(spark: SparkSession, landing: str) -> T.StructType:
     return spark.read.parquet(landing).schema
 
 
 def stream_into_fact(spark: SparkSession, landing: str, work: str,
                      stride: int = DEFAULT_STRIDE) -> DataFrame:
     """Ingest every landed shard file into ``work/sales``; returns the fact."""
-    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-fact",
+    run_shard_stream(spark, landing, stream_schema(spark, landing), f"{work}/checkpoint-fact",
                      fact_ingest_batch(f"{work}/sales", stride))
     return fact_table(spark, f"{work}/sales").read().select(*FACT_COLUMNS)
 
@@ -323,7 +327,7 @@ def stream_into_fact(spark: SparkSession, landing: str, work: str,
 def stream_monthly_revenue(spark: SparkSession, landing: str, work: str,
                            stride: int = DEFAULT_STRIDE) -> DataFrame:
     """Keep revenue per sale month up to date from the landed files; returns the current table."""
-    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-monthly",
+    run_shard_stream(spark, landing, stream_schema(spark, landing), f"{work}/checkpoint-monthly",
                      monthly_revenue_batch(f"{work}/monthly-seen", f"{work}/monthly", stride))
     totals = VersionedTotals(spark, f"{work}/monthly", ["year", "month"], ["revenue", "orders"], buckets=1)
     return totals.current().select("year", "month", "revenue", "orders")
@@ -332,7 +336,7 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, work: str,
 def stream_product_totals(spark: SparkSession, landing: str, work: str,
                           stride: int = DEFAULT_STRIDE) -> DataFrame:
     """Upsert per-product totals from the landed files; returns the current table."""
-    run_shard_stream(spark, landing, _stream_schema(spark, landing), f"{work}/checkpoint-products",
+    run_shard_stream(spark, landing, stream_schema(spark, landing), f"{work}/checkpoint-products",
                      product_totals_batch(f"{work}/products-seen", f"{work}/products", stride))
     totals = VersionedTotals(spark, f"{work}/products", ["product_id"], ["revenue", "quantity", "sales"],
                              ["last_loaded_at"])
