@@ -3,21 +3,22 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers in every
 whole text.  Removing them is not enough if a word near them, such as a rare
 name, points to the same person.  How much a word t tells about a protected
-value e is measured over the whole corpus, as the share of e's information
-that t carries:
-
-    disclosure = PMI(t, e) / IC(e)
-               = log(N * docs(t, e) / (docs(t) * docs(e))) / log(N / docs(e))
-
-which is 1 if e is in every document with t, and 0 if t tells nothing.  Both are
-counted once a document, over whole texts.  Few meetings may be chance, and
-copies of a text show nothing new, so the score is discounted by 1 - 2^-n, where
-n is the number of different passages (the lines with e in a document) that t
-was met with.  A word is removed everywhere in the corpus from ``REMOVE`` on, and
-generalised from ``GENERALISE`` on.
-
-NULL and empty texts hold no personal data.  Rows with the same ``doc_id``
-share their added spans; rows whose ``doc_id`` is NULL get none.
+value e is measured over the whole corpus, as their pointwise mutual information
+in relation to the most that it could be:
+
+    disclosure = log(N * docs(t, e) / (docs(t) * docs(e))) / log(N / docs(t, e))
+
+which is 1 if t and e are only found together, and 0 if t tells nothing.  N, docs(t)
+and docs(e) count documents, and docs(t, e) those with t among the ``NEAR`` words
+before or after e.  Few meetings may be chance, and copies of a text show
+nothing new, so the score is discounted by 1 - 2^-n, where n is the number of
+different surroundings of e that t was met in.  A word is removed everywhere in the
+corpus from ``REMOVE`` on, and generalised from ``GENERALISE`` on.  After a single
+meeting that takes a word which is found nowhere else.
+
+Words need a letter; numbers and signs alone name nobody.  NULL and empty texts
+hold no personal data.  Rows with the same ``doc_id`` share their added spans; rows
+whose ``doc_id`` is NULL get none.
 """
 
 from __future__ import annotations
@@ -33,16 +34,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardmart.llm.arrow import map_rows, utf8
+from shardmart.llm.shingles import mixed
 from shardmart.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "removed", "general")
-REMOVE, GENERALISE = 0.9, 0.6
+REMOVE, GENERALISE = 0.9, 0.5
+NEAR = 10
+FILTER_BITS = 1 << 24  # 2 MB, however many words there are
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARKS = b".,;:!?()[]{}<>\"'"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LETTER = re.compile(rb"[A-Za-z\x80-\xFF]")
+SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,26 +87,75 @@ def span_text(spans: list[tuple[int, int, int]]) -> str:
 
 
 def term_hash(word: bytes) -> int:
-    """A word without the marks around it and without case, as a signed 64-bit hash; 0 if nothing is left."""
+    """A word without the marks around it and without case, as a signed 64-bit hash; 0 if it has no letter."""
     term = word.strip(MARKS).lower()
-    return xxhash.xxh3_64_intdigest(term) - (1 << 63) if term else 0
-
-
-def passages(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Each different personal item of a text, with a hash of all lines that hold it."""
-    lines: dict[str, set[str]] = {}
-    for start, _, end in spans:
-        last = text.find("\n", end)
-        lines.setdefault(text[start:end], set()).add(text[text.rfind("\n", 0, start) + 1:last if last >= 0 else len(text)])
-    entity, passage = ([xxhash.xxh3_64_intdigest(t.encode("utf-8", "replace")) - (1 << 63) for t in part] for part in (lines, ["\n".join(sorted(x)) for x in lines.values()]))
-    return [{"entity": e, "passage": p} for e, p in zip(entity, passage, strict=True)]
+    return xxhash.xxh3_64_intdigest(term) - (1 << 63) if LETTER.search(term) else 0
+
+
+def distinct_terms(text: bytes) -> np.ndarray:
+    terms = np.unique(np.fromiter(map(term_hash, set(text.split())), np.int64))
+    return terms[terms != 0]
+
+
+def neighbours(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """Each different personal item with each different word near it: item, surroundings and word, all as hashes."""
+    if not spans:
+        return np.zeros((3, 0), np.int64)
+    words = np.array([w.span() for w in WORD.finditer(text)])
+    start, _, end = np.array(spans).T
+    after = np.searchsorted(words[:, 0], end)
+    reach = np.arange(NEAR)
+    near = np.concatenate([np.searchsorted(words[:, 0], start)[:, None] - 1 - reach, after[:, None] + reach], axis=1)
+    edges = np.zeros(len(words) + 1, np.int64)  # words that touch an item are part of it
+    np.add.at(edges, np.searchsorted(words[:, 1], start, "right"), 1)
+    np.add.at(edges, after, -1)
+    free = np.append(np.cumsum(edges[:-1]) == 0, False)
+    near[(near < 0) | (near > len(words))] = len(words)
+    item, place = np.nonzero(free[near])
+    used, at = np.unique(near[item, place], return_inverse=True)
+    terms = np.array([term_hash(text[a:b].encode("utf-8", "replace")) for a, b in words[used].tolist()], np.int64)[at]
+    entities = np.array([xxhash.xxh3_64_intdigest(text[a:b].encode("utf-8", "replace")) - (1 << 63) for a, _, b in spans], np.int64)[item]
+    entities, terms = np.unique(np.stack([entities, terms])[:, terms != 0], axis=1)
+    first = np.flatnonzero(np.append(True, entities[1:] != entities[:-1])[:len(entities)])
+    around = np.add.reduceat(mixed(terms.view(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+    return np.stack([entities, np.repeat(around, np.diff(np.append(first, len(entities)))).view(np.int64), terms])
+
+
+def word_filter(words: DataFrame) -> np.ndarray:
+    """Which of ``FILTER_BITS`` places the hashes in ``term`` fall on; of fixed size, so it can go to every task."""
+    places = words.selectExpr(f"int(pmod(term, {FILTER_BITS}) div 32) as at", "shiftleft(1L, int(pmod(term, 32))) as bit")
+    held = places.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[held["at"].to_numpy()] = held["bits"].to_numpy()
+    return bits
+
+
+def passing(terms: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    place = terms & (FILTER_BITS - 1)
+    return (bits[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
+
+
+def telling_words(near: DataFrame, texts: DataFrame, total: int) -> DataFrame:
+    """Words that disclose an item, as ``term`` with its highest ``disclosure``.
+
+    ``near`` has a row per document, item and word near it.
+    """
+    candidates = word_filter(near)
 
+    def count_terms(batch: pa.RecordBatch) -> dict:
+        found = [terms[passing(terms, candidates)] for terms in map(distinct_terms, batch.column("text").to_pylist())]
+        terms, count = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+        return {"term": terms, "docs": count}
 
-def marked_words(text: str, kinds: dict[int, int]) -> list[dict]:
-    """Spans of the words whose hash is in ``kinds``, except where they overlap a personal item."""
-    covered = [(a, b) for a, _, b in personal_data(text)]
-    return [{"start": w.start(), "kind": kind, "end": w.end()} for w in re.finditer(r"[^\x20\x09-\x0D]+", text)
-            if (kind := kinds.get(term_hash(w[0].encode("utf-8", "replace")))) is not None and not any(w.start() < y and x < w.end() for x, y in covered)]
+    entities = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    terms = map_rows(texts, count_terms, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("with_term"))
+    pairs = (near.groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("docs"))
+             .groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("surroundings")))
+    all_docs = F.lit(total)
+    score = F.log(all_docs * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(all_docs / F.col("both"))
+    return (pairs.join(entities, "entity").join(terms, "term").where(F.col("both") < total)
+            .withColumn("disclosure", score * (1 - F.pow(F.lit(2.0), -F.col("surroundings"))))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") > GENERALISE - 1e-9))
 
 
 def sensitive_spans(docs: DataFrame) -> DataFrame:
@@ -108,51 +164,42 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
         texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
         spans = [personal_data(t) for t in texts]
         kinds = [[kind for _, kind, _ in s] for s in spans]
+        near = [neighbours(t, s) for t, s in zip(texts, spans, strict=True)]
+        columns = pa.StructArray.from_arrays(list(np.concatenate(near, axis=1)), ["entity", "around", "term"])
         return {"doc_id": batch.column("doc_id"), **{f"n_{KINDS[i]}": [k.count(i) for k in kinds] for i in range(4)},
                 "base_sha256": [hashlib.sha256(span_text(s).encode()).hexdigest() for s in spans],
                 "base": [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans],
-                "items": [passages(t, s) for t, s in zip(texts, spans, strict=True)]}
-
-    def distinct_terms(batch: pa.RecordBatch) -> list[np.ndarray]:
-        found = (np.unique(np.fromiter(map(term_hash, set(t.split())), np.int64)) for t in batch.column("text").to_pylist())
-        return [terms[terms != 0] for terms in found]
-
-    def count_terms(batch: pa.RecordBatch) -> dict:
-        terms, count = np.unique(np.concatenate([np.zeros(0, np.int64), *distinct_terms(batch)]), return_counts=True)
-        return {"term": terms, "docs": count}
-
-    def list_terms(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column("doc_id"), "terms": distinct_terms(batch)}
-
-    def mark(batch: pa.RecordBatch) -> dict:
-        marks = ({t["term"]: t["kind"] for t in telling} for telling in batch.column("telling").to_pylist())
-        return {"doc_id": batch.column("doc_id"), "added": [marked_words(t.decode("utf-8", "replace"), m) for t, m in zip(batch.column("text").to_pylist(), marks, strict=True)]}
+                "near": pa.ListArray.from_arrays(np.cumsum([0, *(n.shape[1] for n in near)]).astype(np.int32), columns)}
+
+    def place_words(batch: pa.RecordBatch) -> dict:
+        doc_ids, found = [], []
+        for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            terms = distinct_terms(raw)
+            wanted = set(terms[passing(terms, told)].tolist())
+            if not wanted:
+                continue
+            text = raw.decode("utf-8", "replace")
+            spans, at, until = personal_data(text), 0, 0
+            for word in WORD.finditer(text):
+                while at < len(spans) and spans[at][0] < word.end():
+                    until = max(until, spans[at][2])
+                    at += 1
+                if word.start() >= until and (term := term_hash(word[0].encode("utf-8", "replace"))) in wanted:
+                    doc_ids.append(doc_id)
+                    found.append((term, word.start(), word.end()))
+        return dict(zip(("doc_id", "term", "start", "end"), (doc_ids, *zip(*found)) if found else ([],) * 4, strict=True))
 
     texts = docs.select("doc_id", utf8("text").alias("text"))
-    span = "array<struct<start:bigint,kind:int,end:bigint>>"
     found = materialize(map_rows(texts, find, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, "
-                                 f"base {span}, items array<struct<entity:bigint,passage:bigint>>"), "personal-data")
-    known = texts.where("doc_id is not null")
-    items = found.where("doc_id is not null").select("doc_id", F.explode("items").alias("i")).select("doc_id", "i.*").dropDuplicates(["doc_id", "entity"])
-    # in a single passage the discounted score is at most a half, which marks nothing
-    entities = items.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"), F.min("passage").alias("low"), F.max("passage").alias("high")).where("low < high")
-    holders = materialize(items.join(entities.select("entity", "with_entity"), "entity"), "repeated-items")
-    held = map_rows(known.join(holders.select("doc_id").distinct(), "doc_id"), list_terms, "doc_id bigint, terms array<bigint>")
-    together = held.select("doc_id", F.explode("terms").alias("term")).distinct().join(holders, "doc_id")
-    pairs = (together.groupBy("entity", "with_entity", "term", "passage").agg(F.count(F.lit(1)).alias("docs"))
-             .groupBy("entity", "with_entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("passages")).where("passages > 1"))
-    terms = map_rows(texts, count_terms, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("with_term"))
-    total = F.lit(found.count())
-    score = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(total / F.col("with_entity")) * (1 - F.pow(F.lit(2.0), -F.col("passages")))
-    kind = F.when(F.col("disclosure") >= REMOVE, KINDS.index("removed")).when(F.col("disclosure") >= GENERALISE, KINDS.index("general"))
-    telling = materialize(pairs.join(terms, "term").where(F.col("with_entity") < total).withColumn("disclosure", score)
-                          .select("term", kind.alias("kind")).where("kind is not null").groupBy("term").agg(F.min("kind").alias("kind")), "telling-words")
-    marked = (map_rows(known, list_terms, "doc_id bigint, terms array<bigint>").select("doc_id", F.explode("terms").alias("term")).join(telling, "term")
-              .groupBy("doc_id").agg(F.collect_set(F.struct("term", "kind")).alias("telling")))
-    added = (map_rows(known.join(marked, "doc_id"), mark, f"doc_id bigint, added {span}")
-             .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("added"))).alias("added")))
+                                 f"base {SPANS}, near array<struct<entity:bigint,around:bigint,term:bigint>>"), "personal-data")
+    near = materialize(found.where("doc_id is not null").select("doc_id", F.inline("near")).distinct(), "words-near-items")
+    kind = F.when(F.col("disclosure") >= REMOVE, KINDS.index("removed")).otherwise(KINDS.index("general"))
+    telling = materialize(telling_words(near, texts, found.count()).select("term", kind.alias("kind")), "telling-words")
+    told = word_filter(telling)
+    marks = map_rows(texts.where("doc_id is not null"), place_words, "doc_id bigint, term bigint, start bigint, end bigint").join(telling, "term")
+    added = marks.groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     names = F.array(*map(F.lit, KINDS))
-    spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(span))))
+    spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPANS))))
     written = F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
     return found.join(added, "doc_id", "left").select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", F.array_join(written, ",").alias("spans"))
 

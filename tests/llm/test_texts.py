@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shardmart.llm.bpe import encode_documents
-from shardmart.llm.disclosure import personal_data, sanitised, sensitive_spans
+from shardmart.llm.disclosure import neighbours, personal_data, sanitised, sensitive_spans
 from shardmart.llm.host_quality import judged, measures
 from shardmart.llm.jaccard_join import near_duplicates
 from shardmart.llm.line_templates import without_recurring_lines
@@ -186,3 +188,50 @@ def test_telling_words_are_marked_wherever_they_occur(spark):
     texts = [f"Zorblax\nwrite to z@ex.org {'abcd'[i]}" for i in range(4)] + ["seen: Zorblax"] + ["write to seen: others"] * 60
     spans = {r.doc_id: r.spans for r in sensitive_spans(_docs(spark, texts)).collect()}
     assert spans[0].startswith("general:0:7,email:") and spans[4] == "general:6:13" and spans[9] == ""
+
+
+def test_disclosure_equals_brute_force(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(9)
+    people = [(f"name{'abcdefgh'[i]}", f"u{i}@ex{i}.org") for i in range(8)]
+    texts = []
+    for _ in range(300):
+        words = [rng.choice("the of and to in is it on by as".split()) for _ in range(30)]
+        if rng.random() < 0.4:
+            name, address = people[min(rng.randrange(8), rng.randrange(8))]
+            words[rng.randrange(8, 22)] = address
+            words[rng.randrange(30)] = name
+        elif rng.random() < 0.1:
+            words[3] = rng.choice(people)[0]
+        texts.append(" ".join(words))
+    texts += texts[:20]
+    total, split = len(texts), [t.split() for t in texts]
+    near, holders, entities = {}, {}, {}
+    for doc, words in enumerate(split):
+        for w in {w for w in words if "@" not in w}:
+            holders.setdefault(w, set()).add(doc)
+        for at, e in enumerate(words):
+            if "@" in e:
+                entities.setdefault(e, set()).add(doc)
+                around = frozenset(words[max(0, at - 10):at] + words[at + 1:at + 11])
+                for w in around:
+                    near.setdefault((w, e), []).append((doc, around))
+    best: dict = {}
+    for (w, e), met in near.items():
+        both = len(met)
+        score = math.log(total * both / (len(holders[w]) * len(entities[e]))) / math.log(total / both) * (1 - 0.5 ** len({a for _, a in met}))
+        best[w] = max(score, best.get(w, 0))
+    kinds = {w: "removed" if s >= 0.9 else "general" for w, s in best.items() if s >= 0.5}
+    assert len(kinds) > 2
+    for row in sensitive_spans(_docs(spark, texts)).collect():
+        wanted = [f"{kinds.get(m[0], 'email')}:{m.start()}:{m.end()}" for m in re.finditer(r"\S+", texts[row.doc_id]) if m[0] in kinds or "@" in m[0]]
+        assert row.spans == ",".join(wanted)
+
+
+def test_many_items_on_one_long_line_fit_into_little_memory():
+    line = "addresses of the test network:\n" + " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))  # made up for the test
+    tracemalloc.start()
+    spans = personal_data(line)
+    pairs = neighbours(line, spans)
+    assert len(spans) == 100_000 and pairs.shape[0] == 3 and tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
