@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 import zipfile
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shardmart.llm import warc_zip
-from shardmart.llm.quote_threads import reply_threads
+from shardmart.llm.quote_threads import formatted_threads, reply_threads
 from shardmart.llm.vector_links import vector_links
 
 
@@ -57,12 +59,56 @@ def test_zip64_directories_are_read(monkeypatch):
     assert {name: raw[at:at + size] for name, (at, size) in found.items()} == {"first": b"a" * 50, "second": b"b" * 70}
 
 
+def _threads(spark, rows):
+    return reply_threads(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, 0, "user", "First question here"), (1, 1, "user", "Second question there"), (1, 2, "assistant", ">  first QUESTION here\nAn answer"),
             (1, 3, "assistant", "> Second question there\nOther answer"), (1, 4, "user", "> > First question here\n> An answer\nThanks"),
             (1, 5, "user", "> found nowhere\nNew"), (2, 0, None, None), (None, 1, "user", "> x"), (2, 0, None, None)]
-    found = reply_threads(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    found = _threads(spark, rows)
     assert len(found) == len(rows)
     one = {r.turn: (r.thread, r.reply_to, r.text) for r in found if r.conv_id == 1}
     assert one == {0: (0, None, "First question here"), 1: (1, None, "Second question there"), 2: (0, 0, "An answer"), 3: (1, 1, "Other answer"),
-                   4: (0, 2, "Thanks"), 5: (5, None, "New")}
+                   4: (0, 2, "Thanks"), 5: (5, None, "> found nowhere\nNew")}
+
+
+def test_quotes_are_found_however_they_are_wrapped_and_nested(spark):
+    long = "The tower was built in the year of the flood.\nIt stood for nine hundred winters, and fell in one night."
+    rows = [(1, 0, "user", long), (1, 1, "user", "Try this:\n>>> print(1)"), (1, 2, "user", "> it stood for nine\n> hundred winters,\n> and fell in\nWhich night?"),
+            (1, 3, "user", "> > in the year of the flood. It\nWhich flood?"), (1, 4, "user", "Yes."), (1, 5, "user", "Yes."), (1, 6, "user", "> yes\n>\n> nine hundred summers were long\nOK"),
+            (1, 7, "user", "> Yes.\nfirst"), (2, 0, "user", "> The tower was built in the year\nother conversation")]
+    found = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.text) for r in _threads(spark, rows)}
+    assert found == {(1, 0): (None, 0, long), (1, 1): (None, 1, rows[1][3]), (1, 2): (0, 0, "Which night?"), (1, 3): (0, 0, "Which flood?"), (1, 4): (None, 4, "Yes."),
+                     (1, 5): (None, 5, "Yes."), (1, 6): (5, 5, "> nine hundred summers were long\nOK"), (1, 7): (5, 5, "first"), (2, 0): (None, 0, rows[8][3])}
+
+
+def test_threads_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("shardmart.llm.quote_threads.SLICE_TURNS", 7)
+    rng, rows = random.Random(6), []
+    for conv in range(6):
+        said: list[str] = []
+        for turn in range(40):
+            own = " ".join(rng.choices("ab cd ef gh ij".split(), k=rng.randrange(5, 9)))
+            quoted = rng.choice(said).split() if said and rng.random() < 0.7 else []
+            cut = quoted[rng.randrange(len(quoted) - 3):] if quoted else []
+            rows.append((conv, turn, "user", (f"> {' '.join(cut[:3])}\n> {' '.join(cut[3:])}\n" if cut else "") + own))
+            said.append(own)
+    wanted = {}
+    for conv, turn, _, text in rows:
+        quote = " ".join(line[2:].strip() for line in text.split("\n")[:-1]).strip()
+        sources = [t for t in range(turn) if quote and f" {quote} " in f" {rows[conv * 40 + t][3].rsplit(chr(10))[-1]} " and (len(quote.split()) > 3)]
+        above = max(sources, default=None)
+        wanted[conv, turn] = (above, turn if above is None else wanted[conv, above][1], text.split("\n")[-1] if sources else text)
+    found = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.text) for r in _threads(spark, rows)}
+    assert found == wanted and sum(w[0] is not None for w in wanted.values()) > 50
+    whole: dict = {}
+    for (conv, turn), (_, thread, text) in sorted(wanted.items()):
+        whole[conv, thread] = whole.get((conv, thread), "") + f"<|user|>\n{text}\n<|end|>\n"
+    parts = formatted_threads(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").withColumn("thread", F.lit("clash"))).orderBy("part").collect()
+    joined: dict = {}
+    for r in parts:
+        joined[r.conv_id, r.thread] = joined.get((r.conv_id, r.thread), "") + r.conversation
+    assert joined == whole
+    assert formatted_threads(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).count() == 0
