@@ -74,21 +74,29 @@ def alike(lines: DataFrame) -> DataFrame:
     return keyed.join(leaders, "key").groupBy("line").agg(F.max("leader")["line"].alias("template")).where("template <> line")
 
 
+def _flags(places: Column) -> Column:
+    """Places as one byte per line, 1 for those given, so that looking up a line takes no search."""
+    ordered = F.sort_array(places)
+    gaps = F.zip_with(ordered, F.slice(F.concat(F.array(F.lit(-1)), ordered), 1, F.size(places)), lambda place, before: F.concat(F.repeat(F.lit("0"), place - before - 1), F.lit("1")))
+    return F.array_join(gaps, "").cast("binary")
+
+
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped`` (lines before, lines taken out)."""
-    parsed = materialize(docs.where("doc_id is not null and text is not null").select("doc_id", parsed_lines(F.col("text")).alias("lines")), "lines")
-    once = parsed.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.line", "l.pieces").dropDuplicates(["doc_id", "line"])
-    places = parsed.select("doc_id", F.posexplode("lines").alias("place", "l")).select("doc_id", "place", "l.tokens", "l.line").where("tokens > 0")
+    # a row per line, as all tokens of a very long text would not fit into memory together
+    lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    lines = materialize(lines.select("doc_id", "place", F.get(parsed_lines(F.col("raw")), F.lit(0)).alias("l")).select("doc_id", "place", "l.*"), "lines")
+    once = lines.select("doc_id", "line", "pieces").dropDuplicates(["doc_id", "line"])
+    places = lines.where("tokens > 0").select("doc_id", "place", "tokens", "line")
     places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
-    total = parsed.select("doc_id").distinct().count()
+    total = lines.select("doc_id").distinct().count()
     recurring = (places.select("doc_id", "template", "tokens").distinct().groupBy("template")
                  .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"), F.max("tokens").alias("size"))
                  .where(f"first_id < last_id and held >= {MIN_TOKENS} and (size >= {LONG} or held * {DOCS_A_TOKEN} >= {total})").select("template", "first_id"))
-    dropped = places.join(recurring, "template").where("doc_id <> first_id").groupBy("doc_id").agg(F.collect_set("place").alias("dropped_places"))
+    dropped = places.join(recurring, "template").where("doc_id <> first_id").groupBy("doc_id").agg(_flags(F.collect_set("place")).alias("flags"), F.countDistinct("place").alias("gone"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, place: ~F.array_contains("dropped_places", place))
-    return (docs.join(dropped, "doc_id", "left")
-            .withColumns({"text": F.when(F.col("dropped_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+    kept = F.filter(lines, lambda _, place: F.substring("flags", place + 1, F.lit(1)) != F.lit("1").cast("binary"))
+    return (docs.select([F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]).join(dropped, "doc_id", "left")
+            .withColumns({"text": F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
                           "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("bigint"),
-                          "n_dropped": F.coalesce(F.array_size("dropped_places"), F.lit(0)).cast("bigint")})
-            .select(*[F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
+                          "n_dropped": F.coalesce("gone", F.lit(0).cast("bigint"))}).drop("flags", "gone"))
