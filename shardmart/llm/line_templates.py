@@ -1,12 +1,14 @@
 """Line de-duplication by templates, with built-in Spark functions only.
 
-A line is parsed like a log message.  Tokens with a digit or an at sign are
-variable fields, as long as they are at most a quarter of the line; a line
-with more of them, such as a row of a table, stands for itself.  Lines of
-``PIECES`` tokens or more are cut into that many pieces.  Two lines are alike if
-they have the same number of tokens and differ in at most two pieces, so three
-quarters of the pieces are equal.  Each line joins the template of the most
-common line that it is like; only the places that vary are generalised.
+A line is parsed like a log message, down a tree of fixed depth: first by its
+number of tokens, then by its ``LEADING`` first tokens, which end in a leaf.
+Tokens with a digit or an at sign are variable fields, as long as they are at most
+a quarter of the line; a line with more of them, such as a row of a table, stands
+for itself.  Within a leaf whole lines are compared.  Lines of ``PIECES`` tokens or
+more are cut into that many pieces, and two are alike if at most two pieces differ, so
+three quarters of them are equal.  Where one of the leading tokens varies, the
+comparison takes the tree's path for any token there.  Each line joins the template of
+the most common line that it is like; only the places that vary are generalised.
 
 A template recurs if it is found in two documents or more, its copies hold at
 least ``MIN_TOKENS`` tokens, and it is either long (``LONG`` tokens) or has at
@@ -30,13 +32,13 @@ from pyspark.sql import functions as F
 
 from shardmart.session import materialize
 
-PIECES = 8
+PIECES, LEADING = 8, 3
 MIN_TOKENS, LONG, DOCS_A_TOKEN = 40, 20, 25
 VARIABLE = r"(?<![^ \t\r\n])[^ \t\r\n0-9@]*+[0-9@][^ \t\r\n]*+"
 
 
 def parsed_lines(text: Column) -> Column:
-    """Per line of a text its number of tokens, the hashes of its pieces and their combination, which stands for the line."""
+    """Per line of a text its number of tokens, its leaf, the hashes of its pieces and their combination, which stands for the line."""
     def tokens(line: Column) -> Column:
         return F.array_remove(F.split(line, r"[ \t\r]+"), "")
 
@@ -51,10 +53,10 @@ def parsed_lines(text: Column) -> Column:
             return F.xxhash64(size, k, F.slice(line, start + 1, F.floor((k + 1) * size / PIECES).cast("int") - start))
 
         cut = F.transform(F.array(*map(F.lit, range(PIECES))), piece)
-        return F.struct(size.alias("tokens"), F.when(size >= PIECES, cut).otherwise(F.array(F.xxhash64(size, line))).alias("pieces"))
+        return F.struct(size.alias("tokens"), F.xxhash64(size, F.slice(line, 1, LEADING)).alias("leaf"), F.when(size >= PIECES, cut).otherwise(F.array(F.xxhash64(size, line))).alias("pieces"))
 
     def combined(line: Column) -> Column:
-        return F.struct(line["tokens"].alias("tokens"), F.aggregate(line["pieces"], F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias("line"), line["pieces"].alias("pieces"))
+        return F.struct(line["tokens"].alias("tokens"), line["leaf"].alias("leaf"), F.aggregate(line["pieces"], F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias("line"), line["pieces"].alias("pieces"))
 
     masked = F.transform(F.split(F.regexp_replace(text, VARIABLE, "0"), "\n"), tokens)
     return F.transform(F.transform(F.zip_with(F.split(text, "\n"), masked, choose), pieces), combined)
@@ -62,13 +64,19 @@ def parsed_lines(text: Column) -> Column:
 
 def alike(lines: DataFrame) -> DataFrame:
     """For each line that is like a more common one, that one as its ``template``."""
-    lines = materialize(lines.where(f"size(pieces) = {PIECES}").groupBy("line").agg(F.any_value("pieces").alias("pieces"), F.count(F.lit(1)).alias("docs")), "distinct-lines")
+    lines = materialize(lines.where(f"size(pieces) = {PIECES}").groupBy("line").agg(F.any_value(F.struct("tokens", "leaf", "pieces")).alias("l"), F.count(F.lit(1)).alias("docs"))
+                        .select("line", "docs", "l.*"), "distinct-lines")
     # two pieces that differ leave one of three parts equal, which rules out most lines
     bounds = [k * PIECES // 3 for k in range(4)]
     parts = lines.select("line", F.explode(F.array(*[F.xxhash64(F.lit(a), F.slice("pieces", a + 1, b - a)) for a, b in zip(bounds, bounds[1:])])).alias("part"))
     shared = parts.groupBy("part").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("part")
     near = lines.join(parts.join(shared, "part").select("line").distinct(), "line")
-    keys = [F.xxhash64(F.lit(i), F.lit(j), F.col("line").bitwiseXOR(F.get("pieces", F.lit(i))).bitwiseXOR(F.get("pieces", F.lit(j)))) for i, j in combinations(range(PIECES), 2)]
+
+    def path(changed: int) -> Column:
+        """The leaf, or the path for any leading token if the piece that may differ begins among them."""
+        return F.when(F.floor(F.col("tokens") * changed / PIECES) < LEADING, F.col("tokens").cast("bigint")).otherwise(F.col("leaf"))
+
+    keys = [F.xxhash64(path(i), F.lit(i), F.lit(j), F.col("line").bitwiseXOR(F.get("pieces", F.lit(i))).bitwiseXOR(F.get("pieces", F.lit(j)))) for i, j in combinations(range(PIECES), 2)]
     keyed = near.select("line", "docs", F.explode(F.array(*keys)).alias("key"))
     leaders = keyed.groupBy("key").agg(F.max(F.struct("docs", "line")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "leader")
     return keyed.join(leaders, "key").groupBy("line").agg(F.max("leader")["line"].alias("template")).where("template <> line")
@@ -86,7 +94,7 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     # a row per line, as all tokens of a very long text would not fit into memory together
     lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
     lines = materialize(lines.select("doc_id", "place", F.get(parsed_lines(F.col("raw")), F.lit(0)).alias("l")).select("doc_id", "place", "l.*"), "lines")
-    once = lines.select("doc_id", "line", "pieces").dropDuplicates(["doc_id", "line"])
+    once = lines.select("doc_id", "line", "tokens", "leaf", "pieces").dropDuplicates(["doc_id", "line"])
     places = lines.where("tokens > 0").select("doc_id", "place", "tokens", "line")
     places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
     total = lines.select("doc_id").distinct().count()

@@ -235,3 +235,31 @@ def test_many_items_on_one_long_line_fit_into_little_memory():
     pairs = neighbours(line, spans)
     assert len(spans) == 100_000 and pairs.shape[0] == 3 and tracemalloc.get_traced_memory()[1] < 500e6
     tracemalloc.stop()
+
+
+def test_recurring_lines_equal_brute_force(spark):
+    # made-up lines of 16 tokens, so pieces of two; copies change up to three tokens
+    rng = random.Random(12)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrs"]
+    originals = [rng.choices(words, k=16) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        line = list(rng.choice(originals))
+        for place in rng.sample(range(16), rng.choice([0, 0, 1, 2, 3])):
+            line[place] = rng.choice(words)
+        texts.append(" ".join(line))
+    docs = {line: texts.count(line) for line in texts}
+    pieces = {line: [tuple(line.split()[i:i + 2]) for i in range(0, 16, 2)] for line in docs}
+    groups: dict = {}
+    for line in docs:
+        like = [other for other in docs if sum(a != b for a, b in zip(pieces[line], pieces[other], strict=True)) <= 2]
+        top = max(docs[other] for other in like)
+        groups[line] = {other for other in like if docs[other] == top}
+    found = {r.doc_id: r.n_dropped for r in without_recurring_lines(_docs(spark, texts)).collect()}
+    for doc, line in enumerate(texts):
+        if len(groups[line]) == 1:  # ties between equally common lines go either way
+            template = next(iter(groups[line]))
+            sure = [d for d, other in enumerate(texts) if groups[other] == {template}]
+            if len(sure) > 2:  # 40 tokens
+                assert found[doc] or doc == sure[0] or any(template in groups[texts[d]] for d in range(doc) if d not in sure)
+    assert sum(found.values()) > 20
