@@ -3,7 +3,7 @@
 Each whole text is measured once.  A document fails by itself if it has fewer
 than ``MIN_WORDS`` words or if too many of its words lie in repeated passages.
 Failures are then counted per host.  As a small host's rate says little, it is
-shrunk towards the rate of all hosts by a beta prior fitted to them (method of
+shrunk towards the rate of all hosts by a beta prior fitted to them (beta-binomial
 moments).  A host whose shrunk rate is over ``HOST_LIMIT`` is rejected with
 all its documents, since most of what it serves fails.
 
@@ -27,6 +27,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 HOST_LIMIT = 0.5
+MIN_SHARE = 0.005  # of the variance that hosts account for; the prior weighs no more than 199 documents
 BLANKS = b" \t\n\x0b\x0c\r"
 
 
@@ -55,12 +56,18 @@ def measures(text: bytes) -> dict[str, int]:
 
 
 def host_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The beta distribution whose mean and variance are those of the hosts' failure rates."""
+    """The beta distribution of the hosts' own failure rates, without the chance in how few documents each has.
+
+    The rates that are seen vary by mean * (1 - mean) / docs from chance alone;
+    only what they vary beyond that is laid to the hosts (beta-binomial moments).
+    """
     rate = F.col("failed") / F.col("docs")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
+    mean, seen, chance, n = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("docs")), F.count(F.lit(1))).first()
     if mean is None or not 0 < mean < 1:
         return (mean or 0.0) + 0.01, 1.01 - (mean or 0.0)
-    strength = max(1.0, mean * (1 - mean) / variance - 1) if variance else 100.0
+    most = mean * (1 - mean) * (1 - 1 / n)
+    share = (seen / most - chance) / (1 - chance) if chance < 1 else 0.0
+    strength = 1 / min(max(share, MIN_SHARE), 0.5) - 1
     return mean * strength, (1 - mean) * strength
 
 

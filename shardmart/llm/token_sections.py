@@ -54,12 +54,12 @@ def section_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     ``docs`` may have a column ``sections``, an array of ``start`` and ``end``
     in characters (end exclusive), sorted and without overlap; ``section`` is
-    the place in that array.  Without the column, or where it is NULL, the
+    the place in that array.  Without such a column, or where it is NULL, the
     sections are the lines of the text.  Sections without tokens have a row
     with 0.  Empty and NULL texts have no lines and so no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    given = F.col("sections") if "sections" in docs.columns else F.lit(None)
+    given = F.col("sections") if dict(docs.dtypes).get("sections", "").startswith("array<struct<start:") else F.lit(None)
 
     def run(batch: pa.RecordBatch) -> dict:
         bpe = encoder(shared.value)

@@ -7,9 +7,10 @@ cells of some table.  Vectors that meet in a table are compared exactly, in
 double precision and in blocks, so a bucket of any size is handled without
 listing its pairs.  A pair counts in the first table where it meets.
 
-With the defaults a pair at cosine 0.9 is missed about once in 1,500 times,
-one at 0.95 less than once in 100,000 times.  Far larger collections want
-more projections, and more tables to keep that rate.
+A pair at the wanted cosine is missed about once in 1,500 times, whatever the
+number of vectors: more vectors get more projections, so that unrelated ones meet
+more rarely, and as many more tables as that takes.  The pairs compared then grow
+with about the 1.3th power of the vectors.
 
 Vectors that are NULL, of zero length, or hold NULL or non-finite components
 link with nothing, nor do vectors of different dimensions.  Rows that repeat
@@ -18,6 +19,8 @@ a ``vec_id`` count once; a vector whose ``vec_id`` is NULL links with nothing.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,13 +32,26 @@ from shardmart.llm.components import connected_components, local_forest
 from shardmart.llm.shingles import STEP, mixed
 from shardmart.session import materialize
 
-TABLES = 20
 PROJECTIONS = 6
+MET_BY_CHANCE = 660   # unrelated vectors that one may meet in a table before a further projection is due
+MISSED = 1 / 1500
 CELL = 2.0
 BLOCK_ROWS = 2000
 
 
-def buckets(unit: np.ndarray, tables: int = TABLES, projections: int = PROJECTIONS, cell: float = CELL) -> np.ndarray:
+def same_cell(cosine: float) -> float:
+    """How often two unit vectors fall into the same cell of one projection."""
+    width = CELL / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-width * width / 2))
+
+
+def table_plan(vectors: int, cosine: float) -> tuple[int, int]:
+    """Tables and projections for a number of vectors."""
+    projections = max(PROJECTIONS, math.ceil(math.log(max(vectors, 1) / MET_BY_CHANCE) / -math.log(same_cell(0))))
+    return math.ceil(math.log(MISSED) / math.log1p(-same_cell(cosine) ** projections)), projections
+
+
+def buckets(unit: np.ndarray, tables: int, projections: int, cell: float = CELL) -> np.ndarray:
     """One 32-bit bucket per vector (row of ``unit``) and table."""
     rng = np.random.default_rng(unit.shape[1])
     directions = rng.standard_normal((unit.shape[1], tables * projections))
@@ -62,7 +78,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             out["vec_id"] += batch.column("vec_id").take(pa.array(np.array(rows)[sound])).to_pylist()
             out["vector"] += [v.tobytes() for v in unit]
-            out["buckets"] += list(buckets(unit)) if len(unit) else []
+            out["buckets"] += list(buckets(unit, tables, projections)) if len(unit) else []
         return out
 
     def compare(rows: pa.Table) -> dict | None:
@@ -86,6 +102,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         linked = np.flatnonzero(links)
         return {"vec_id": ids[linked], "links": links[linked], "parent": [parent.get(i, i) for i in ids[linked].tolist()]}
 
+    tables, projections = table_plan(vectors.count(), cosine)
     distinct = vectors.select("vec_id", "embedding").dropDuplicates(["vec_id"])
     described = materialize(map_rows(distinct.where("vec_id is not null"), describe, "vec_id bigint, vector binary, buckets array<int>"), "vectors")
     members = described.select("vec_id", F.posexplode("buckets").alias("table", "bucket"))

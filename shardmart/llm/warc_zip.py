@@ -40,7 +40,7 @@ from shardmart.session import materialize, scratch_dir
 MIN_SHARED = 100
 ARCHIVE_BYTES = 32 << 20
 RECORDS, INDEX = "records.warc.gz", "index.txt"
-
+SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs", "abfss": "abfs"}
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record: the page as an HTTP response, or only its headers if it repeats another page."""
@@ -113,8 +113,14 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Arrow names it; Spark's clusters also know object stores under older schemes."""
+    scheme, found, rest = path.partition("://")
+    return SCHEMES.get(scheme, scheme) + found + rest
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    return fs.FileSystem.from_uri(arrow_uri(path)) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
 def write_archives(pages: DataFrame) -> DataFrame:

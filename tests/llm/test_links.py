@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shardmart.llm import warc_zip
 from shardmart.llm.quote_threads import formatted_threads, reply_threads
-from shardmart.llm.vector_links import vector_links
+from shardmart.llm.vector_links import buckets, table_plan, vector_links
 
 
 def test_vector_links_equal_brute_force(spark):
@@ -112,3 +112,24 @@ def test_threads_equal_brute_force(spark, monkeypatch):
         joined[r.conv_id, r.thread] = joined.get((r.conv_id, r.thread), "") + r.conversation
     assert joined == whole
     assert formatted_threads(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).count() == 0
+
+
+def test_more_vectors_get_more_projections_at_the_same_recall():
+    rng = np.random.default_rng(5)
+    assert table_plan(50_000, 0.9) == (20, 6)
+    unit = rng.standard_normal((4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    other = rng.standard_normal((4000, 64))
+    other -= (other * unit).sum(axis=1, keepdims=True) * unit
+    near = 0.9 * unit + np.sqrt(1 - 0.81) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    compared = []
+    for vectors in (50_000, 1_000_000, 50_000_000):
+        tables, projections = table_plan(vectors, 0.9)
+        met = buckets(unit, tables, projections)
+        assert (met == buckets(near, tables, projections)).any(axis=1).mean() > 0.99
+        compared.append((met == met[rng.permutation(4000)]).any(axis=1).mean())
+    assert compared[0] > 5 * compared[1] > 25 * compared[2]
+
+
+def test_archives_open_under_the_schemes_of_spark():
+    assert [warc_zip.arrow_uri(p) for p in ("s3a://b/x", "hdfs://n/x", "file:/tmp/x", "/tmp/x")] == ["s3://b/x", "hdfs://n/x", "file:/tmp/x", "/tmp/x"]

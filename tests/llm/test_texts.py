@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from shardmart.llm.bpe import encode_documents
 from shardmart.llm.disclosure import neighbours, personal_data, sanitised, sensitive_spans
-from shardmart.llm.host_quality import judged, measures
+from shardmart.llm.host_quality import host_prior, judged, measures
 from shardmart.llm.jaccard_join import near_duplicates
 from shardmart.llm.line_templates import without_recurring_lines
 from shardmart.llm.source_mix import mixed_order, schedule, shares
@@ -263,3 +263,18 @@ def test_recurring_lines_equal_brute_force(spark):
             if len(sure) > 2:  # 40 tokens
                 assert found[doc] or doc == sure[0] or any(template in groups[texts[d]] for d in range(doc) if d not in sure)
     assert sum(found.values()) > 20
+
+
+def test_small_hosts_dont_weaken_the_prior(spark):
+    # every host fails a tenth of the time, so what differs between hosts of three documents is chance
+    rng = random.Random(3)
+    hosts = spark.createDataFrame([(f"h{i}", 3, sum(rng.random() < 0.1 for _ in range(3))) for i in range(3000)], "host string, docs bigint, failed bigint")
+    alpha, beta = host_prior(hosts)
+    assert alpha + beta > 20 and abs(alpha / (alpha + beta) - 0.1) < 0.02 and (2 + alpha) / (3 + alpha + beta) < 0.5
+    mixed = spark.createDataFrame([(f"h{i}", 50, 50 * (i % 2)) for i in range(100)], "host string, docs bigint, failed bigint")
+    assert sum(host_prior(mixed)) < 2
+
+
+def test_an_unrelated_column_of_sections_is_left_alone(spark, vocabulary):
+    docs = _docs(spark, ["one two"]).withColumn("sections", F.lit("a, b"))
+    assert [tuple(r) for r in section_tokens(docs, vocabulary).collect()] == [(0, 0, 2)]
