@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from shardmart.session import materialize
 
 PIECES, LEADING = 8, 3
+PART_LINES = 5000
 MIN_TOKENS, LONG, DOCS_A_TOKEN = 40, 20, 25
 VARIABLE = r"(?<![^ \t\r\n])[^ \t\r\n0-9@]*+[0-9@][^ \t\r\n]*+"
 
@@ -53,7 +54,7 @@ def parsed_lines(text: Column) -> Column:
             return F.xxhash64(size, k, F.slice(line, start + 1, F.floor((k + 1) * size / PIECES).cast("int") - start))
 
         cut = F.transform(F.array(*map(F.lit, range(PIECES))), piece)
-        return F.struct(size.alias("tokens"), F.xxhash64(size, F.slice(line, 1, LEADING)).alias("leaf"), F.when(size >= PIECES, cut).otherwise(F.array(F.xxhash64(size, line))).alias("pieces"))
+        return F.struct(size.alias("tokens"), F.hash(size, F.slice(line, 1, LEADING)).alias("leaf"), F.when(size >= PIECES, cut).otherwise(F.array(F.xxhash64(size, line))).alias("pieces"))
 
     def combined(line: Column) -> Column:
         return F.struct(line["tokens"].alias("tokens"), line["leaf"].alias("leaf"), F.aggregate(line["pieces"], F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias("line"), line["pieces"].alias("pieces"))
@@ -74,7 +75,7 @@ def alike(lines: DataFrame) -> DataFrame:
 
     def path(changed: int) -> Column:
         """The leaf, or the path for any leading token if the piece that may differ begins among them."""
-        return F.when(F.floor(F.col("tokens") * changed / PIECES) < LEADING, F.col("tokens").cast("bigint")).otherwise(F.col("leaf"))
+        return F.when(F.floor(F.col("tokens") * changed / PIECES) < LEADING, F.col("tokens")).otherwise(F.col("leaf"))
 
     keys = [F.xxhash64(path(i), F.lit(i), F.lit(j), F.col("line").bitwiseXOR(F.get("pieces", F.lit(i))).bitwiseXOR(F.get("pieces", F.lit(j)))) for i, j in combinations(range(PIECES), 2)]
     keyed = near.select("line", "docs", F.explode(F.array(*keys)).alias("key"))
@@ -82,6 +83,13 @@ def alike(lines: DataFrame) -> DataFrame:
     return keyed.join(leaders, "key").groupBy("line").agg(F.max("leader")["line"].alias("template")).where("template <> line")
 
 
+def _parts(text: str) -> Column:
+    """A text in parts of ``PART_LINES`` lines, as all tokens of a very long one would not fit into memory together."""
+    lines = F.split(text, "\n")
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(lines) - 1) / PART_LINES).cast("int")), lambda i: F.array_join(F.slice(lines, i * PART_LINES + 1, PART_LINES), "\n"))
+    return F.when(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"), F.lit(""))) < PART_LINES, F.array(F.col(text))).otherwise(cut)
+
+
 def _flags(places: Column) -> Column:
     """Places as one byte per line, 1 for those given, so that looking up a line takes no search."""
     ordered = F.sort_array(places)
@@ -91,13 +99,13 @@ def _flags(places: Column) -> Column:
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped`` (lines before, lines taken out)."""
-    # a row per line, as all tokens of a very long text would not fit into memory together
-    lines = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    lines = materialize(lines.select("doc_id", "place", F.get(parsed_lines(F.col("raw")), F.lit(0)).alias("l")).select("doc_id", "place", "l.*"), "lines")
-    once = lines.select("doc_id", "line", "tokens", "leaf", "pieces").dropDuplicates(["doc_id", "line"])
-    places = lines.where("tokens > 0").select("doc_id", "place", "tokens", "line")
+    parts = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(_parts("text")).alias("part", "lines"))
+    parsed = materialize(parts.select("doc_id", "part", parsed_lines(F.col("lines")).alias("lines")), "lines")
+    once = parsed.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.line", "l.tokens", "l.leaf", "l.pieces").dropDuplicates(["doc_id", "line"])
+    places = (parsed.select("doc_id", "part", F.posexplode("lines").alias("place", "l")).where("l.tokens > 0")
+              .select("doc_id", (F.col("part") * PART_LINES + F.col("place")).alias("place"), "l.tokens", "l.line"))
     places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
-    total = lines.select("doc_id").distinct().count()
+    total = parsed.select("doc_id").distinct().count()
     recurring = (places.select("doc_id", "template", "tokens").distinct().groupBy("template")
                  .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"), F.max("tokens").alias("size"))
                  .where(f"first_id < last_id and held >= {MIN_TOKENS} and (size >= {LONG} or held * {DOCS_A_TOKEN} >= {total})").select("template", "first_id"))
