@@ -34,10 +34,22 @@ from shardmart.session import materialize
 
 PIECES, LEADING = 8, 3
 PART_LINES = 5000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIN_TOKENS, LONG, DOCS_A_TOKEN = 40, 20, 25
 VARIABLE = r"(?<![^ \t\r\n])[^ \t\r\n0-9@]*+[0-9@][^ \t\r\n]*+"
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that later steps read, and free the shuffles behind it at once; until Spark's driver collects garbage, they would fill the disks."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return materialize(df, purpose)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def parsed_lines(text: Column) -> Column:
     """Per line of a text its number of tokens, its leaf, the hashes of its pieces and their combination, which stands for the line."""
     def tokens(line: Column) -> Column:
@@ -65,7 +77,7 @@ def parsed_lines(text: Column) -> Column:
 
 def alike(lines: DataFrame) -> DataFrame:
     """For each line that is like a more common one, that one as its ``template``."""
-    lines = materialize(lines.where(f"size(pieces) = {PIECES}").groupBy("line").agg(F.any_value(F.struct("tokens", "leaf", "pieces")).alias("l"), F.count(F.lit(1)).alias("docs"))
+    lines = _stored(lines.where(f"size(pieces) = {PIECES}").groupBy("line").agg(F.any_value(F.struct("tokens", "leaf", "pieces")).alias("l"), F.count(F.lit(1)).alias("docs"))
                         .select("line", "docs", "l.*"), "distinct-lines")
     # two pieces that differ leave one of three parts equal, which rules out most lines
     bounds = [k * PIECES // 3 for k in range(4)]
@@ -100,11 +112,11 @@ def _flags(places: Column) -> Column:
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, plus ``n_lines`` and ``n_dropped`` (lines before, lines taken out)."""
     parts = docs.where("doc_id is not null and text is not null").select("doc_id", F.posexplode(_parts("text")).alias("part", "lines"))
-    parsed = materialize(parts.select("doc_id", "part", parsed_lines(F.col("lines")).alias("lines")), "lines")
+    parsed = _stored(parts.select("doc_id", "part", parsed_lines(F.col("lines")).alias("lines")), "lines")
     once = parsed.select("doc_id", F.explode("lines").alias("l")).select("doc_id", "l.line", "l.tokens", "l.leaf", "l.pieces").dropDuplicates(["doc_id", "line"])
     places = (parsed.select("doc_id", "part", F.posexplode("lines").alias("place", "l")).where("l.tokens > 0")
               .select("doc_id", (F.col("part") * PART_LINES + F.col("place")).alias("place"), "l.tokens", "l.line"))
-    places = materialize(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
+    places = _stored(places.join(alike(once), "line", "left").select("doc_id", "place", "tokens", F.coalesce("template", "line").alias("template")), "line-places")
     total = parsed.select("doc_id").distinct().count()
     recurring = (places.select("doc_id", "template", "tokens").distinct().groupBy("template")
                  .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.sum("tokens").alias("held"), F.max("tokens").alias("size"))
