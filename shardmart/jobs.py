@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .functions.measures import exact_total, money_double
 from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
 from .plans import (analytics, buying, date_repair, enriched, marts, merge, normalise, publish, quality,
-                    raw_marts, reports)
+                    raw_marts, refresh, reports)
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
@@ -637,6 +637,18 @@ def merge_shards_into_warehouse_job(spark, folder, target=None, current=None):
                               target or scratch_dir(spark, "merged-warehouse"))
 
 
+def refreshed_marts_job(spark, folder, target=None, merged=None):
+    """Publish the marts, merge the shards into the warehouse, and recompute only the mart rows that they affect.
+
+    Returns the rows added, removed and changed per mart.  The merged warehouse is left under ``merged``.
+    """
+    before = warehouse(spark, folder)
+    target, merged = target or scratch_dir(spark, "marts"), merged or scratch_dir(spark, "merged-warehouse")
+    publish.build_and_publish(spark, enriched.valid_sales(before), target)
+    merge.merge_shards(_rows(spark, folder), before, merged)
+    return refresh.refresh_marts(before, merge.merged_warehouse(spark, merged), target)
+
+
 def incremental_shard_ingest_job(spark, folder):
     """Load every shard file into the fact once, in load order, with a load log."""
     base = scratch_dir(spark, "incremental")

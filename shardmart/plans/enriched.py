@@ -78,42 +78,45 @@ def dated_sales(wh: Warehouse) -> DataFrame:
     )
 
 
-def _join_dimensions(sales: DataFrame, wh: Warehouse) -> DataFrame:
-    countries = country_lookup(wh)
-    customers = (wh.customers.select(F.col("id").alias("customer_id"),
-                                     F.col("first_name").alias("customer_first_name"),
-                                     F.col("last_name").alias("customer_last_name"),
-                                     F.col("country_id").alias("customer_country_id"))
-                 .distinct())
-    sellers = (wh.sellers.select(F.col("id").alias("seller_id"),
-                                 F.col("country_id").alias("seller_country_id"))
-               .distinct())
-    # The country lookup is fixed size: broadcast it once (both joins share
-    # the same broadcast) and resolve it on the dimension side, before the
-    # dimensions meet the fact.
-    countries = F.broadcast(countries)
-    customers = (customers.join(countries, customers["customer_country_id"] == countries["country_id"])
-                 .select("customer_id", "customer_first_name", "customer_last_name",
-                         F.col("country").alias("customer_country")))
-    sellers = (sellers.join(countries, sellers["seller_country_id"] == countries["country_id"])
-               .select("seller_id", F.col("country").alias("seller_country")))
-    products = decoded_products(wh)
+def dated_in_range(wh: Warehouse) -> DataFrame:
+    """Distinct sales dated strictly between 1900 and 2100."""
+    return dated_sales(wh).where(in_valid_year_range(F.col("year")))
+
+
+def decoded_customers(wh: Warehouse) -> DataFrame:
+    """Customers whose country resolves, with their name and country."""
+    customers = wh.customers.select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_first_name"),
+                                    F.col("last_name").alias("customer_last_name"), "country_id").distinct()
+    # fixed size: customers and sellers share one broadcast, before they meet the fact
+    return (customers.join(F.broadcast(country_lookup(wh)), "country_id")
+            .select("customer_id", "customer_first_name", "customer_last_name", F.col("country").alias("customer_country")))
+
+
+def decoded_sellers(wh: Warehouse) -> DataFrame:
+    """Sellers whose country resolves, with that country."""
+    sellers = wh.sellers.select(F.col("id").alias("seller_id"), "country_id").distinct()
+    return (sellers.join(F.broadcast(country_lookup(wh)), "country_id")
+            .select("seller_id", F.col("country").alias("seller_country")))
+
+
+def join_dimensions(sales: DataFrame, wh: Warehouse) -> DataFrame:
+    """Dated sales whose product, customer and seller resolve, with their attributes."""
     keys = ["sale_product_id", "sale_customer_id", "sale_seller_id"]
     hot = hot_keys(wh.sales.select(*keys), keys, min_rows=joins.HOT_KEY_ROWS)
-    joined = split_hot_join(sales, products, "sale_product_id", "id", hot["sale_product_id"])
-    joined = split_hot_join(joined, customers, "sale_customer_id", "customer_id", hot["sale_customer_id"])
-    joined = split_hot_join(joined, sellers, "sale_seller_id", "seller_id", hot["sale_seller_id"])
+    joined = split_hot_join(sales, decoded_products(wh), "sale_product_id", "id", hot["sale_product_id"])
+    joined = split_hot_join(joined, decoded_customers(wh), "sale_customer_id", "customer_id", hot["sale_customer_id"])
+    joined = split_hot_join(joined, decoded_sellers(wh), "sale_seller_id", "seller_id", hot["sale_seller_id"])
     return joined.select(*ENRICHED_COLUMNS)
 
 
 def enriched_sales(wh: Warehouse) -> DataFrame:
     """Every sale whose product, customer, seller and both countries resolve."""
-    return _join_dimensions(dated_sales(wh), wh)
+    return join_dimensions(dated_sales(wh), wh)
 
 
 def valid_sales(wh: Warehouse) -> DataFrame:
     """Enriched sales dated strictly between 1900 and 2100 (the marts' input)."""
-    return _join_dimensions(dated_sales(wh).where(in_valid_year_range(F.col("year"))), wh)
+    return join_dimensions(dated_in_range(wh), wh)
 
 
 REJECTION_REASONS = ("no_product", "no_customer", "no_seller", "no_customer_country",

@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +57,16 @@ BASE_MARTS = ("product_sales", "customer_sales", "time_analysis", "store_perform
               "product_quality")
 
 
-def build_marts(valid: DataFrame) -> dict[str, DataFrame]:
-    """All sixteen marts as lazy plans, in publish order."""
-    ps, cs, ta = m.product_sales(valid), m.customer_sales(valid), m.time_analysis(valid)
-    sp, pq = m.store_performance(valid), m.product_quality(valid)
+def build_base_marts(valid: DataFrame) -> dict[str, DataFrame]:
+    """The five marts that read the sales themselves."""
+    return {"product_sales": m.product_sales(valid), "customer_sales": m.customer_sales(valid),
+            "time_analysis": m.time_analysis(valid), "store_performance": m.store_performance(valid),
+            "product_quality": m.product_quality(valid)}
+
+
+def marts_from_base(base: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All sixteen marts, given the five base marts, in publish order."""
+    ps, cs, ta, sp, pq = (base[name] for name in BASE_MARTS)
     return {
         "product_sales": ps, "top_products": m.top_products(ps),
         "category_revenue": m.category_revenue(ps),
@@ -74,8 +82,17 @@ def build_marts(valid: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def sorted_write(df: DataFrame, sort_key: tuple[str, ...], path: str, files: int | None = None) -> None:
-    """Write ``df`` whole to the new folder ``path``, ordered by ``sort_key``."""
+def build_marts(valid: DataFrame) -> dict[str, DataFrame]:
+    """All sixteen marts as lazy plans, in publish order."""
+    return marts_from_base(build_base_marts(valid))
+
+
+def sorted_write(df: DataFrame, sort_key: tuple[str, ...], path: str, files: int | None = None,
+                 observe: Callable[[DataFrame], DataFrame] = lambda written: written) -> None:
+    """Write ``df`` whole to the new folder ``path``, ordered by ``sort_key``.
+
+    ``observe`` sees the rows in the stage that writes them, after the sort.
+    """
     missing = [c for c in sort_key if c not in df.columns]
     if missing:
         raise ValueError(f"sort key {missing} not in columns {df.columns}")
@@ -83,7 +100,7 @@ def sorted_write(df: DataFrame, sort_key: tuple[str, ...], path: str, files: int
     if sort_key:
         parts = files or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
         out = df.repartitionByRange(int(parts), *sort_key).sortWithinPartitions(*sort_key)
-    out.write.mode("errorifexists").parquet(path)
+    observe(out).write.mode("errorifexists").parquet(path)
 
 
 class PublishError(RuntimeError):
@@ -127,12 +144,12 @@ def replace_table(df: DataFrame, target: str, name: str, sort_key: tuple[str, ..
 
 
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
-                  raise_on_failure: bool = True) -> DataFrame:
+                  raise_on_failure: bool = True, keep_if_empty: bool = True) -> DataFrame:
     """Write each non-empty mart as a new version; return one status row per mart.
 
     ``row_count`` is counted on the written files (a footer-only scan), so
     it is exactly what was published; a mart that wrote no rows is not
-    committed and reported as skipped.
+    committed and reported as skipped, unless ``keep_if_empty`` is off.
     """
     version = new_version()
     base = target.rstrip("/")
@@ -144,7 +161,7 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
             sorted_write(df, MART_SORT_KEYS.get(name, ()), path,
                          files=1 if name not in BASE_MARTS else None)
             rows = spark.read.parquet(path).count()
-            if rows == 0:
+            if rows == 0 and keep_if_empty:
                 # Never committed, so the earlier version stays current.
                 status.append((name, "skipped_empty", 0, None))
                 continue
@@ -190,6 +207,18 @@ def failed_checks(audit: DataFrame) -> list[str]:
     return [f"{r['check']} {r['table']}.{r['column']}" for r in rows]
 
 
+@contextmanager
+def marts_over_cached_base(base: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """All sixteen marts, with the base marts cached while they are written."""
+    for mart in base.values():
+        mart.persist()
+    try:
+        yield marts_from_base(base)
+    finally:
+        for mart in base.values():
+            mart.unpersist()
+
+
 def build_and_publish(spark: SparkSession, valid: DataFrame, target: str,
                       raise_on_failure: bool = True, audit: DataFrame | None = None) -> DataFrame:
     """Materialise valid sales, build the sixteen marts and publish them.
@@ -201,15 +230,8 @@ def build_and_publish(spark: SparkSession, valid: DataFrame, target: str,
         failing = failed_checks(audit)
         if failing:
             raise PublishBlocked("constraint checks failed: " + "; ".join(failing))
-    narrow = materialize(valid, "valid-sales")
-    marts = build_marts(narrow)
-    for name in BASE_MARTS:
-        marts[name].persist()
-    try:
+    with marts_over_cached_base(build_base_marts(materialize(valid, "valid-sales"))) as marts:
         return publish_marts(spark, marts, target, raise_on_failure)
-    finally:
-        for name in BASE_MARTS:
-            marts[name].unpersist()
 
 
 def mart_table_stats(spark: SparkSession, target: str) -> DataFrame:
