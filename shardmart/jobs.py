@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .functions.measures import exact_total, money_double
 from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
 from .plans import (analytics, buying, date_repair, enriched, marts, merge, normalise, publish, quality,
-                    raw_marts, refresh, reports)
+                    raw_marts, refresh, reports, spelling)
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
@@ -432,6 +432,20 @@ def customer_history_scd2_job(spark, folder):
     return normalise.customer_history_scd2(_rows(spark, folder, normalise.HISTORY_ATTRS))
 
 
+def sales_by_customer_version_job(spark, folder, target=None):
+    """Each sale with the customer version that applied to it; writes the customer history and the fact."""
+    rows = _rows(spark, folder, [*normalise.FACT_COLUMNS, *normalise.HISTORY_ATTRS])
+    sales = normalise.write_sales_by_version(rows, target or scratch_dir(spark, "versioned-sales"))
+    return sales.select("id", F.col("sale_customer_id").alias("customer_id"), "version", "email", "country", "is_current", "sale_total_price")
+
+
+def lookup_spelling_variants_job(spark, folder):
+    """Pairs of lookup entries that may be one value, spelled with up to two typing errors or other case."""
+    sources = [lookup.source for lookup in (*PET_LOOKUPS, *PRODUCT_LOOKUPS)]
+    rows = _rows(spark, folder, [*COUNTRY_SOURCES, *CITY_SOURCES, *sources], repeats=True)
+    return spelling.spelling_variants(spelling.lookup_entries(rows))
+
+
 def supplier_top_revenue_job(spark, folder):
     """The five suppliers whose products brought the most revenue."""
     return raw_marts.supplier_top_revenue(_distinct(spark, folder, SUPPLIER_COLUMNS))

@@ -23,6 +23,7 @@ from ..operators.ids import build_lookup, build_lookups, dense_ids, stacked_firs
 from ..operators import joins
 from ..operators.joins import hot_keys, split_hot_join
 from ..operators.runs import consecutive_runs
+from ..operators.validity import with_valid_version
 from ..session import materialize
 
 STORE_COLUMNS = ("store_name", "store_location", "store_state", "store_phone", "store_email",
@@ -320,6 +321,21 @@ def customer_history_scd2(rows: DataFrame) -> DataFrame:
         F.col("first_id").alias("first_row_id"), F.col("last_id").alias("last_row_id"), "is_current")
 
 
+def write_sales_by_version(rows: DataFrame, target: str) -> DataFrame:
+    """Write ``customer_history`` and then ``sales`` with the customer version that applied to each; returns the sales.
+
+    A sale carries the version's number, e-mail address and country, as reports of that time need them.
+    """
+    spark, base = rows.sparkSession, target.rstrip("/")
+    rows = materialize(rows, "shard-rows")
+    customer_history_scd2(rows).write.mode("errorifexists").parquet(f"{base}/customer_history")
+    history = spark.read.parquet(f"{base}/customer_history")
+    sales = with_valid_version(fact_sales(rows), "sale_customer_id", "id", history, "customer_id", "first_row_id", "last_row_id",
+                               ["version", "email", "country", "is_current"])
+    sales.write.mode("errorifexists").parquet(f"{base}/sales")
+    return spark.read.parquet(f"{base}/sales")
+
+
 def write_snowflake(rows: DataFrame, target: str) -> DataFrame:
     """Write the seventeen tables to ``target/<table>``, every parent before its children.
 
