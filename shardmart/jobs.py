@@ -560,6 +560,13 @@ def build_and_publish_marts_job(spark, folder, target=None):
     return publish.build_and_publish(spark, _valid(spark, folder), target or scratch_dir(spark, "marts"))
 
 
+def publish_with_observed_checks_job(spark, folder, target=None):
+    """Publish each mart whose rows pass their checks while they are written; the others keep their earlier copy."""
+    valid = materialize(_valid(spark, folder), "valid-sales")
+    with publish.marts_over_cached_base(publish.build_base_marts(valid)) as built:
+        return publish.publish_checked(spark, built, target or scratch_dir(spark, "marts"))
+
+
 def mart_table_stats_job(spark, folder, target=None):
     """Publish the marts, then list each published mart with rows and stored size."""
     target = target or scratch_dir(spark, "marts")

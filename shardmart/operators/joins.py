@@ -21,25 +21,33 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 HOT_SHARE = 10_000
 SALTS = 64
+SAMPLED = 1000
 
 
 def hot_keys(df: DataFrame, key_cols: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
     """Per key column, its hot non-NULL values.
 
-    The key columns (all of one type) are stacked and counted with a partial
-    aggregate, so a hot value is combined before the shuffle.  Hotness only
-    changes how a join is dealt out, so ``df`` may still contain repeated rows.
+    Hotness only changes how a join is dealt out, never its result, so keys are
+    counted in a sample in which the least of them has about ``SAMPLED`` rows.
+    The sample holds at most ``SAMPLED * HOT_SHARE`` rows, however large ``df``
+    is.  A table too small to have hot keys is not read.  ``df`` may contain
+    repeated rows; its key columns must share one type.
     """
     types = {df.schema[c].dataType for c in key_cols}
     if len(types) != 1:
         raise ValueError(f"key columns must share one type, got {types}")
-    stacked = df.select(F.explode(F.array(*[
+    out: dict[str, list] = {c: [] for c in key_cols}
+    total = df.count()
+    least = max(min_rows, total // HOT_SHARE)
+    if total <= least:
+        return out
+    share = min(1.0, SAMPLED / least)
+    rows = df.sample(share, seed=1) if share < 1 else df
+    stacked = rows.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("col"), F.col(c).alias("value")) for i, c in enumerate(key_cols)
     ])).alias("k")).select("k.col", "k.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
-    least = max(min_rows, df.count() // HOT_SHARE)
-    out: dict[str, list] = {c: [] for c in key_cols}
-    for row in counts.where(F.col("n") > least).collect():
+    for row in counts.where(F.col("n") > least * share).collect():
         out[key_cols[row["col"]]].append(row["value"])
     return out
 

@@ -25,11 +25,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.measures import readable_size
+from ..model import DEFAULT_TEXT_LENGTH
 from ..session import materialize
 from . import marts as m
 
@@ -177,6 +179,37 @@ def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str,
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
 
+CHECKED_SCHEMA = "mart string, status string, row_count bigint, null_keys bigint, long_texts bigint"
+
+
+def publish_checked(spark: SparkSession, marts: dict[str, DataFrame], target: str) -> DataFrame:
+    """Write each mart, and make it current only if its rows have whole keys and texts of the declared length.
+
+    The rows are counted and checked by the stage that writes them, so there is no
+    second pass, and the counts describe just what was written.  A mart that is
+    rejected or empty is never committed: readers keep its earlier version.
+    Returns the status and counts of each mart; an error while writing ends the job
+    before anything is committed.
+    """
+    version, base = new_version(), target.rstrip("/")
+    status: list[tuple] = []
+    for name, df in marts.items():
+        key = MART_SORT_KEYS[name]
+        texts = [F.count_if(F.char_length(c) > DEFAULT_TEXT_LENGTH) for c, kind in df.dtypes if kind == "string"]
+        counts = {"row_count": F.count(F.lit(1)),
+                  "null_keys": F.count_if(reduce(Column.__or__, [F.col(c).isNull() for c in key], F.lit(False))),
+                  "long_texts": reduce(Column.__add__, texts, F.lit(0).cast("bigint"))}
+        seen = Observation()
+        sorted_write(df, key, f"{base}/{name}/version={version}", None if name in BASE_MARTS else 1,
+                     observe=lambda out: out.observe(seen, *[count.alias(c) for c, count in counts.items()]))
+        rows, null_keys, long_texts = (seen.get.get(c, 0) for c in counts)
+        status.append((name, "skipped_empty" if not rows else "rejected" if null_keys or long_texts else "written", rows, null_keys, long_texts))
+    commits = [(name, version, rows, datetime.now(timezone.utc)) for name, outcome, rows, *_ in status if outcome == "written"]
+    if commits:
+        commit(spark, commits, base)
+    return spark.createDataFrame(status, CHECKED_SCHEMA)
+
+
 def current_versions(spark: SparkSession, target: str) -> DataFrame:
     """The latest committed version of each published mart."""
     commits = spark.read.parquet(f"{target.rstrip('/')}/{COMMITS}")

@@ -13,12 +13,14 @@ failing files (bounded by the number of files) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import is_bad_date_text, iso_date
+from ..session import materialize
 
 # Stride of the original loader, and the one these exports need (product
 # ids run past 1000).
@@ -28,6 +30,24 @@ DEFAULT_STRIDE = 10000
 # Columns that hold ids local to a shard file.
 LOCAL_ID_COLUMNS = ("id", "sale_customer_id", "sale_seller_id", "sale_product_id")
 
+# Columns of a shard file.
+RAW_SCHEMA = """
+    id bigint, customer_first_name string, customer_last_name string, customer_age int, customer_email string,
+    customer_country string, customer_postal_code string, customer_pet_type string, customer_pet_name string,
+    customer_pet_breed string, seller_first_name string, seller_last_name string, seller_email string,
+    seller_country string, seller_postal_code string, product_name string, product_category string,
+    product_price decimal(18,2), product_quantity int, sale_date string, sale_customer_id bigint,
+    sale_seller_id bigint, sale_product_id bigint, sale_quantity int, sale_total_price decimal(18,2),
+    store_name string, store_location string, store_city string, store_state string, store_country string,
+    store_phone string, store_email string, pet_category string, product_weight decimal(18,2),
+    product_color string, product_size string, product_brand string, product_material string,
+    product_description string, product_rating decimal(3,1), product_reviews int, product_release_date string,
+    product_expiry_date string, supplier_name string, supplier_contact string, supplier_email string,
+    supplier_phone string, supplier_address string, supplier_city string, supplier_country string"""
+
+# Files whose header is read at the same time.
+HEADER_READERS = 16
+
 # Text date columns of the raw rows.
 RAW_DATE_COLUMNS = ("sale_date", "product_release_date", "product_expiry_date")
 
@@ -139,6 +159,43 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str], schema: T.StructT
     return df
 
 
+def shard_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the CSV files in ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path")
+    return sorted(row["path"] for row in files.collect())
+
+
+def read_shards_by_name(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """CSV shards as one table whose columns follow ``schema`` by header name, whatever their order in each file.
+
+    Files with the same header are read in one scan.  Further columns are left
+    out; a file that lacks one is an error.  An empty text is NULL.
+    """
+    def header(path: str) -> tuple[str, ...]:
+        return tuple(spark.read.option("header", True).option("escape", '"').csv(path).columns)
+
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = dict(zip(paths, readers.map(header, paths), strict=True))
+    for path, names in headers.items():
+        if missing := [c for c in schema.names if c not in names]:
+            raise StagingLoadError(f"{path} has no column {', '.join(missing)}")
+    types = {field.name: field.dataType for field in schema}
+    shards = [read_csv_shards(spark, [p for p in paths if headers[p] == names],
+                              schema=T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names]))
+              .select(*schema.names, "source_file") for names in dict.fromkeys(headers.values())]
+    return union_shards(shards)
+
+
+def wide_table(spark: SparkSession, folder: str, stride: int = DEFAULT_STRIDE) -> DataFrame:
+    """All CSV shard files of ``folder`` as one typed table with global ids, repeats kept.
+
+    The files are parsed once, into a table in the checkpoint folder; the ids are checked there.
+    """
+    schema = T.StructType.fromDDL(RAW_SCHEMA)
+    raw = materialize(read_shards_by_name(spark, shard_files(spark, folder), schema), "csv-shards")
+    return scan_with_offset(raw, stride).select(*schema.names, "source_file")
+
+
 def union_shards(frames: Sequence[DataFrame]) -> DataFrame:
     """Union-all of shard frames aligned by column name."""
     out = frames[0]
