@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from .functions.measures import exact_total, money_double
 from .model import CITY_SOURCES, COUNTRY_SOURCES, PET_LOOKUPS, PRODUCT_LOOKUPS
-from .plans import (analytics, buying, date_repair, enriched, marts, merge, normalise, publish, quality,
-                    raw_marts, refresh, reports, spelling)
+from .plans import (analytics, buying, date_repair, enriched, marts, merge, normalise, persons, publish, quality,
+                    raw_marts, refresh, repair, reports, spelling, stock)
 from .session import checkpoint_root, materialize, scratch_dir
 from .streaming import shard_stream
 from .sources.shards import (DEFAULT_STRIDE, distinct_rows, global_rows, scan_with_offset,
@@ -524,6 +524,13 @@ def customer_identity_clusters_job(spark, folder):
     return analytics.customer_identity_clusters(_rows(spark, folder, CUSTOMER_IDENTITY_COLUMNS))
 
 
+def unified_customers_job(spark, folder, target=None):
+    """One record per real person with all purchases; writes the persons and the way from customer ids to them."""
+    columns = dict.fromkeys([*CUSTOMER_IDENTITY_COLUMNS, *raw_marts.RAW_VALID_COLUMNS, "loaded_at"])
+    rows = materialize(_rows(spark, folder, list(columns)), "shard-rows")
+    return persons.write_persons(rows, target or scratch_dir(spark, "persons"))
+
+
 def customer_segments_job(spark, folder):
     """Recency, frequency and spend scores with a marketing segment per buyer."""
     return analytics.customer_segments(_valid(spark, folder))
@@ -549,6 +556,11 @@ def product_abc_classes_job(spark, folder):
     return buying.product_abc_classes(_valid(spark, folder))
 
 
+def stock_outlook_job(spark, folder):
+    """Per product: how long its stock lasts, and what will be left when it expires."""
+    return stock.stock_outlook(warehouse(spark, folder).products, _valid(spark, folder))
+
+
 # --------------------------------------------------------- whole pipelines
 #
 # ``target`` is the lasting place to publish to; each run replaces what is
@@ -658,6 +670,11 @@ def merge_shards_into_warehouse_job(spark, folder, target=None, current=None):
                               target or scratch_dir(spark, "merged-warehouse"))
 
 
+def warehouse_repair_job(spark, folder, target=None):
+    """Write the warehouse with one row per key and a placeholder for every missing parent; returns the counts per table."""
+    return repair.repair_warehouse(warehouse(spark, folder), target or scratch_dir(spark, "repaired-warehouse"))
+
+
 def refreshed_marts_job(spark, folder, target=None, merged=None):
     """Publish the marts, merge the shards into the warehouse, and recompute only the mart rows that they affect.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from shardmart import jobs
-from shardmart.plans import buying, date_repair, enriched, marts, quality, raw_marts_sql, reports
+from shardmart.plans import buying, date_repair, enriched, marts, quality, raw_marts_sql, reports, stock
 
 from compare import assert_same_rows, duckdb_over
 
@@ -46,6 +46,7 @@ CASES = {
     "products_bought_together": buying.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_cohort_retention": buying.CUSTOMER_COHORT_RETENTION_SQL,
     "product_abc_classes": buying.PRODUCT_ABC_CLASSES_SQL,
+    "stock_outlook": stock.STOCK_OUTLOOK_SQL,
     "recover_sale_dates": date_repair.RECOVER_SALE_DATES_SQL,
     "report_top_products": reports.REPORT_TOP_PRODUCTS_SQL,
     "report_top_categories": reports.REPORT_TOP_CATEGORIES_SQL,
