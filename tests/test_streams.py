@@ -80,6 +80,16 @@ def test_restated_months_dont_depend_on_the_grouping_of_files(spark):
     assert _found(restatements.stream_restated_months(spark, f"{work}/landing", work, files_per_batch=5)) == _expected(shards)
 
 
+def test_a_backlog_costs_one_batch_and_few_files(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    shards = [_shard(n) for n in range(7)]
+    _land(spark, f"{work}/landing", dict(enumerate(shards)))
+    assert _found(restatements.stream_restated_months(spark, f"{work}/landing", work, files_per_batch=7)) == _expected(shards)
+    seen = shard_stream.BatchTable(spark, f"{work}/restated-seen")
+    # the ids of all shards lie together, not in a folder per shard
+    assert os.listdir(f"{work}/restated-seen/data/batch_id=0") and seen.read().count() == 42 and seen.commits().count() == 1
+
+
 def test_an_unreadable_commit_log_stops_the_batch(spark):
     work = tempfile.mkdtemp(prefix="run-")
     table = shard_stream.BatchTable(spark, f"{work}/table")
