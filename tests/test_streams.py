@@ -90,6 +90,25 @@ def test_a_backlog_costs_one_batch_and_few_files(spark):
     assert os.listdir(f"{work}/restated-seen/data/batch_id=0") and seen.read().count() == 42 and seen.commits().count() == 1
 
 
+def test_monthly_revenue_has_a_version_after_each_file(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    shards = [_shard(n) for n in range(7)]
+    _land(spark, f"{work}/landing", dict(enumerate(shards)))
+    got = shard_stream.stream_monthly_revenue(spark, f"{work}/landing", work, files_per_batch=4)
+    want: dict = {}
+    running: dict = {}
+    for rows in shards:
+        for month in {row[2][5:7] for row in rows if row[2] != "2021-02-30"}:
+            sales = [row for row in set(rows) if row[2][5:7] == month and row[2] != "2021-02-30"]
+            prices = [row[7] for row in sales if row[7] is not None]
+            revenue, orders = running.get(month, (None, 0))
+            running[month] = ((revenue or 0) + sum(prices) if prices else revenue, orders + len(sales))
+            want[rows[0][0], int(month)] = running[month]
+    versions = shard_stream.VersionedTotals(spark, f"{work}/monthly", ["year", "month"], ["revenue", "orders"]).versions()
+    assert {(r["source_file"], r["month"]): (r["revenue"], r["orders"]) for r in versions.collect()} == want
+    assert {r["month"]: (r["revenue"], r["orders"]) for r in got.collect()} == {int(m): total for m, total in running.items()}
+
+
 def test_an_unreadable_commit_log_stops_the_batch(spark):
     work = tempfile.mkdtemp(prefix="run-")
     table = shard_stream.BatchTable(spark, f"{work}/table")
