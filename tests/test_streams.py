@@ -109,6 +109,16 @@ def test_monthly_revenue_has_a_version_after_each_file(spark):
     assert {r["month"]: (r["revenue"], r["orders"]) for r in got.collect()} == {int(m): total for m, total in running.items()}
 
 
+def test_product_totals_dont_depend_on_the_grouping_of_files(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    shards = [_shard(n) for n in range(5)]
+    # each file comes in two parts, and the first one lands again at the end
+    _land(spark, f"{work}/landing", {2 * i + k: rows[k::2] for i, rows in enumerate(shards) for k in (0, 1)} | {10: shards[0]})
+    found = [{tuple(r) for r in shard_stream.stream_product_totals(spark, f"{work}/landing", f"{work}/{n}", files_per_batch=n).collect()} for n in (3, 11)]
+    want = {(n * 10000 + 1, sum(row[7] or 0 for row in set(rows)), 6, 6, rows[0][-1]) for n, rows in enumerate(shards)}
+    assert found == [want, want]
+
+
 def test_an_unreadable_commit_log_stops_the_batch(spark):
     work = tempfile.mkdtemp(prefix="run-")
     table = shard_stream.BatchTable(spark, f"{work}/table")
