@@ -119,6 +119,14 @@ def test_product_totals_dont_depend_on_the_grouping_of_files(spark):
     assert found == [want, want]
 
 
+def test_a_backlog_enters_the_fact_once(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    shards = [_shard(n) for n in range(5)]
+    _land(spark, f"{work}/landing", dict(enumerate([*shards, shards[1]])))
+    fact = shard_stream.stream_into_fact(spark, f"{work}/landing", work, files_per_batch=4)
+    assert sorted(r["id"] for r in fact.collect()) == [n * 10000 + i for n in range(5) for i in range(1, 7)]
+
+
 def test_an_unreadable_commit_log_stops_the_batch(spark):
     work = tempfile.mkdtemp(prefix="run-")
     table = shard_stream.BatchTable(spark, f"{work}/table")
