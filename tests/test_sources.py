@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shardmart.sources.jdbc import jdbc_append, jdbc_overwrite, jdbc_scan
-from shardmart.sources.shards import read_csv_shards, shard_csv_paths, union_shards
+from shardmart.sources.shards import files_by_header, read_csv_shards, shard_csv_paths, shard_files, union_shards
 from shardmart.sources.tables import raw_sales
 
 
@@ -28,6 +28,17 @@ def test_csv_shards_round_trip(spark, sf0001):
     assert back.select(*want.columns).exceptAll(want).count() == 0
 
 
+def test_files_are_grouped_by_header_in_one_scan(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    texts = {"a (1).csv": 'id,"b c"\n1,2\n', "a+2.csv": '\nid,"b c"\n3,4\n', "a.csv": "b c,id\n5,6\n", "quoted.csv": '"id",b c\n7,8\n', "empty.csv": ""}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    paths = [*shard_files(spark, folder), f"{folder}/empty.csv"]  # files without a byte are not listed
+    found = {names: sorted(os.path.basename(p) for p in files) for names, files in files_by_header(spark, paths).items()}
+    assert found == {("id", "b c"): ["a (1).csv", "a+2.csv", "quoted.csv"], ("b c", "id"): ["a.csv"], (): ["empty.csv"]}
+
+
 def test_shard_paths_and_union(spark):
     assert shard_csv_paths("/d", "pet_sales", 3) == ["/d/pet_sales.csv", "/d/pet_sales (1).csv",
                                                       "/d/pet_sales (2).csv"]
