@@ -272,12 +272,12 @@ def test_revenue_reconciliation_all_match(spark, sf001):
     assert len(got) == 8 and got["matches"].all()
 
 
-def test_publish_reports_each_mart(spark, sf001):
+def test_publish_reports_each_mart(spark, sf001, monkeypatch):
     valid = jobs.valid_sales_job(spark, sf001)
     built = publish.build_marts(valid)
     built["empty_mart"] = built["product_sales"].where(F.lit(False))
     built["broken_mart"] = built["product_sales"].select(F.col("id").alias("other"))
-    publish.MART_SORT_KEYS.setdefault("broken_mart", ("id",))
+    monkeypatch.setitem(publish.MART_SORT_KEYS, "broken_mart", ("id",))
     target = tempfile.mkdtemp(prefix="run-")
     with pytest.raises(publish.PublishError) as err:
         publish.publish_marts(spark, built, target)
