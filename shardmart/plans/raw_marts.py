@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date, utc_date
 from ..functions.measures import money_mean, money_sum_decimal
-from ..sources.shards import LOCAL_ID_COLUMNS, REFERENCE_STRIDE, shard_number
+from ..sources.shards import LOCAL_ID_COLUMNS, REFERENCE_STRIDE, distinct_rows, shard_number
 from .normalise import STORE_COLUMNS
 
 # ---------------------------------------------------------------- suppliers
@@ -187,12 +187,17 @@ def changed_customer_flags(rows: DataFrame) -> DataFrame:
     return flagged.select("source_file", "id", changed.alias("changed"))
 
 
-def classify_raw_rows(rows: DataFrame, stride: int = REFERENCE_STRIDE,
+def classify_raw_rows(raw: DataFrame, stride: int = REFERENCE_STRIDE,
                       name_limit: int = 50) -> DataFrame:
-    """Distinct raw rows (local ids) with ``accepted`` and the rules each row breaks."""
+    """Distinct raw rows (local ids) with ``accepted`` and the rules each row breaks.
+
+    Whole rows are shuffled once, by file and id, which serves both to drop
+    repeats and to join the flags of changed customers.
+    """
     parsed = iso_date("sale_date")
     year = F.year(parsed)
-    rows = rows.join(changed_customer_flags(rows), ["source_file", "id"], "left")
+    flags = changed_customer_flags(distinct_rows(raw, ["sale_customer_id", "customer_email"])).where("changed")
+    rows = raw.repartition("source_file", "id").distinct().join(flags, ["source_file", "id"], "left")
     changed = F.coalesce(F.col("changed"), F.lit(False))
     too_long = F.lit(False)
     for c in ("customer_first_name", "customer_last_name", "seller_first_name", "seller_last_name"):
