@@ -29,6 +29,11 @@ def rows(raw):
     return global_rows(raw, repeats=True)
 
 
+def test_snowflake_holds_each_sale_once(rows):
+    written = {r["table"]: r["rows"] for r in normalise.write_snowflake(rows, tempfile.mkdtemp(prefix="run-")).collect()}
+    assert (written["sales"], written["suppliers"], written["customers"]) == (3, 3, 1)
+
+
 def test_quarantine_shuffles_whole_rows_once(raw):
     classified = raw_marts.classify_raw_rows(raw)
     assert {r["id"]: r["reasons"] for r in classified.collect()} == {1: [], 2: ["changed_customer"], 3: ["changed_customer"]}
