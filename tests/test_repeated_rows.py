@@ -34,6 +34,12 @@ def test_snowflake_holds_each_sale_once(rows):
     assert (written["sales"], written["suppliers"], written["customers"]) == (3, 3, 1)
 
 
+def test_decode_check_counts_each_sale_once(rows):
+    found = {r["column"]: r["mismatches"] for r in normalise.decode_consistency(rows, normalise.build_snowflake(rows)).collect()}
+    assert set(found) == set(normalise.DECODED_COLUMNS)
+    assert {c: n for c, n in found.items() if n} == {"customer_email": 1}
+
+
 def test_quarantine_shuffles_whole_rows_once(raw):
     classified = raw_marts.classify_raw_rows(raw)
     assert {r["id"]: r["reasons"] for r in classified.collect()} == {1: [], 2: ["changed_customer"], 3: ["changed_customer"]}
