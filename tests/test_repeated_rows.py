@@ -40,6 +40,13 @@ def test_decode_check_counts_each_sale_once(rows):
     assert {c: n for c, n in found.items() if n} == {"customer_email": 1}
 
 
+def test_merge_adds_each_sale_once(spark, sf0001, rows):
+    target = tempfile.mkdtemp(prefix="run-")
+    merge.merge_shards(rows, warehouse(spark, sf0001), target)
+    ids = [r["id"] for r in rows.select("id").distinct().collect()]
+    assert merge.merged_warehouse(spark, target).sales.where(F.col("id").isin(ids)).count() == 3
+
+
 def test_quarantine_shuffles_whole_rows_once(raw):
     classified = raw_marts.classify_raw_rows(raw)
     assert {r["id"]: r["reasons"] for r in classified.collect()} == {1: [], 2: ["changed_customer"], 3: ["changed_customer"]}
