@@ -115,12 +115,16 @@ RAW_VALID_COLUMNS = ["sale_date", "customer_country", "seller_country", "product
                      "product_brand", "product_rating", "product_reviews", "sale_quantity", "sale_total_price"]
 
 
+def valid_rows(rows: DataFrame) -> DataFrame:
+    """Shard rows that the marts count: both countries known, and a readable date in range."""
+    return rows.where(F.col("customer_country").isNotNull() & F.col("seller_country").isNotNull()
+                      & F.year(iso_date("sale_date")).between(1901, 2099))
+
+
 def raw_valid_sales(rows: DataFrame) -> DataFrame:
     """The marts' input straight from shard rows (global ids, the row's own values)."""
     parsed = iso_date("sale_date")
-    valid = rows.where(F.col("customer_country").isNotNull() & F.col("seller_country").isNotNull()
-                       & F.year(parsed).between(1901, 2099))
-    return valid.select(
+    return valid_rows(rows).select(
         F.col("id").alias("sale_id"), F.col("sale_product_id").alias("id"),
         F.col("product_name").alias("name"), F.col("product_category").alias("category"),
         F.col("product_brand").alias("brand"), F.col("product_rating").alias("rating"),

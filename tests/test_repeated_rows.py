@@ -47,6 +47,11 @@ def test_merge_adds_each_sale_once(spark, sf0001, rows):
     assert merge.merged_warehouse(spark, target).sales.where(F.col("id").isin(ids)).count() == 3
 
 
+def test_person_has_each_purchase_once(rows):
+    person = persons.write_persons(rows, tempfile.mkdtemp(prefix="run-")).first()
+    assert (person["customer_ids"], person["purchase_count"]) == (1, 3)
+
+
 def test_quarantine_shuffles_whole_rows_once(raw):
     classified = raw_marts.classify_raw_rows(raw)
     assert {r["id"]: r["reasons"] for r in classified.collect()} == {1: [], 2: ["changed_customer"], 3: ["changed_customer"]}
