@@ -132,14 +132,14 @@ def commit(spark: SparkSession, commits: list[tuple], base: str) -> None:
      .write.mode("append").parquet(f"{base}/{COMMITS}"))
 
 
-def replace_table(df: DataFrame, target: str, name: str, sort_key: tuple[str, ...] = ()) -> DataFrame:
+def replace_table(df: DataFrame, target: str, name: str, sort_key: tuple[str, ...] = (), files: int | None = None) -> DataFrame:
     """Write ``df`` as the new current version of one table under ``target`` and read it back.
 
     Unlike a mart, a table without rows replaces its earlier version too.
     """
     spark, base, version = df.sparkSession, target.rstrip("/"), new_version()
     path = f"{base}/{name}/version={version}"
-    sorted_write(df, sort_key, path)
+    sorted_write(df, sort_key, path, files)
     written = spark.read.parquet(path)
     commit(spark, [(name, version, written.count(), datetime.now(timezone.utc))], base)
     return written

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from shardmart import jobs
 from shardmart.plans import enriched, merge
+from shardmart.session import partitions_for
 from shardmart.sources.tables import WAREHOUSE_TABLES, warehouse
+from shardmart.streaming.shard_stream import upsert_by_key
 
 
 def test_new_texts_continue_the_numbering(spark):
@@ -56,3 +58,16 @@ def test_merged_rows_refer_to_the_merged_lookups(spark, sf0001):
     for row in after.products.join(after.table("wh_product_brands"), "product_brand_id").select("id", "brand").collect():
         if row["id"] in firsts:
             assert row["brand"] == firsts[row["id"]]["first"]["product_brand"]
+
+
+def test_known_ids_are_not_broadcast(spark):
+    target = spark.createDataFrame([(1, "old"), (2, "old")], "id bigint, text string")
+    merged = upsert_by_key(target, spark.createDataFrame([(2, "new"), (3, "new")], target.schema), "id")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {tuple(r) for r in merged.collect()} == {(1, "old"), (2, "new"), (3, "new")}
+
+
+def test_partitions_follow_the_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(spark, 10) == least and partitions_for(spark, 100_000_001) == 201
