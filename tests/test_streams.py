@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -127,6 +128,28 @@ def test_a_backlog_enters_the_fact_once(spark):
     assert sorted(r["id"] for r in fact.collect()) == [n * 10000 + i for n in range(5) for i in range(1, 7)]
 
 
+def test_files_of_a_backlog_are_looked_up_in_few_tasks(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    # more files than are looked up without tasks; most repeat the first one
+    _land(spark, f"{work}/parts", {0: _shard(0)})
+    part = next(name for name in os.listdir(f"{work}/parts/part=0") if name.endswith(".parquet"))
+    os.makedirs(f"{work}/landing")
+    for place in range(40):
+        shutil.copy(f"{work}/parts/part=0/{part}", f"{work}/landing/{place}.parquet")
+    tasks, rows = [], []
+
+    def handle(batch, batch_id):
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(spark.streams.active[0].runId))]
+        tasks.extend(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+        rows.append(batch.count())
+
+    before = spark.conf.get(shard_stream.LISTING_TASKS)
+    shard_stream.run_shard_stream(spark, f"{work}/landing", shard_stream.stream_schema(spark, f"{work}/landing"), f"{work}/checkpoint", handle, 40)
+    assert rows == [40 * 7] and tasks and max(tasks) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(shard_stream.LISTING_TASKS) == before
+
+
 def test_an_unreadable_commit_log_stops_the_batch(spark):
     work = tempfile.mkdtemp(prefix="run-")
     table = shard_stream.BatchTable(spark, f"{work}/table")
