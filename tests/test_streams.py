@@ -120,6 +120,15 @@ def test_product_totals_dont_depend_on_the_grouping_of_files(spark):
     assert found == [want, want]
 
 
+def test_product_totals_look_up_the_shards_of_a_batch_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-")
+    batch = spark.createDataFrame([row for n in range(3) for row in _shard(n)], SCHEMA)
+    real, looked_up = type(batch).collect, []
+    monkeypatch.setattr(type(batch), "collect", lambda self: looked_up.append(self.columns) or real(self))
+    shard_stream.product_totals_batch(f"{work}/seen", f"{work}/totals")(batch, 0)
+    assert looked_up == [["shard"]]
+
+
 def test_a_backlog_enters_the_fact_once(spark):
     work = tempfile.mkdtemp(prefix="run-")
     shards = [_shard(n) for n in range(5)]
